@@ -165,13 +165,23 @@ def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str],
 
 # ------------------------------------------------------------- MLlib members
 
+def right_size(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
+    """Coalesce a small table to one partition per ``rows_per_partition`` rows.
+
+    Iterative trainers run one distributed job per iteration; on a table of
+    station profiles, many near-empty partitions cost more in scheduling than
+    they save in parallelism.
+    """
+    return df.coalesce(max(1, -(-rows // rows_per_partition)))
+
+
 def assemble(df: DataFrame, features: list[str] = FEATURES, out: str = "features") -> DataFrame:
     """Unscaled feature vector of the climate measures."""
     return VectorAssembler(inputCols=features, outputCol=out).transform(df)
 
 
 def linear_svm_fit(train: DataFrame, c: float = 0.1, features: list[str] = FEATURES,
-                   label: str = LABEL, max_iter: int = 2000):
+                   label: str = LABEL, max_iter: int = 100, tol: float = 1e-6):
     """Soft-margin linear SVM minimising 0.5 |w|^2 + C sum hinge, unscaled features.
 
     MLlib minimises mean hinge + regParam/2 |w|^2, the same objective divided
@@ -180,7 +190,7 @@ def linear_svm_fit(train: DataFrame, c: float = 0.1, features: list[str] = FEATU
     n = train.count()
     data = assemble(train, features).withColumn("_y", F.col(label).cast("double"))
     svc = LinearSVC(featuresCol="features", labelCol="_y", regParam=1.0 / (c * max(n, 1)),
-                    standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10)
+                    standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     return svc.fit(data)
 
 
@@ -215,7 +225,11 @@ def tree_predict(df: DataFrame, model, out: str, leaf_out: str | None = None,
                  features: list[str] = FEATURES) -> DataFrame:
     """Add the tree's prediction (and optionally its leaf id)."""
     scored = model.transform(assemble(df, features))
-    scored = scored.withColumn(out, F.col("prediction") > 0.5)
+    pred = F.col("prediction") > 0.5
+    leaf = F.col("leaf").cast("int")
+    scored = scored.withColumn("_pred", pred).withColumn("_leaf", leaf).drop(
+        "features", "rawPrediction", "probability", "prediction", "leaf")
+    scored = scored.withColumnRenamed("_pred", out)
     if leaf_out:
-        scored = scored.withColumn(leaf_out, F.col("leaf").cast("int"))
-    return scored.drop("features", "rawPrediction", "probability", "prediction", "leaf")
+        return scored.withColumnRenamed("_leaf", leaf_out)
+    return scored.drop("_leaf")

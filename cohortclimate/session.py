@@ -8,6 +8,7 @@ every executor reaches, never a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +39,21 @@ def build_session(master: str | None = None, app_name: str = "cohortclimate",
 
 
 def work_root(spark: SparkSession) -> str:
-    """Root folder for job outputs, read from the session settings."""
+    """Root folder for job outputs, read from the session settings.
+
+    Without either setting, a session with a ``local`` master (one machine,
+    no cluster) gets a fresh folder of its own, recorded as its checkpoint
+    folder; any other master must name shared storage.
+    """
     root = spark.conf.get(WORK_DIR_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        if checkpoint:
-            root = checkpoint
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"set {WORK_DIR_KEY} or {CHECKPOINT_KEY} to a shared folder for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"set {WORK_DIR_KEY} or {CHECKPOINT_KEY} to a shared folder for job outputs")
+        root = tempfile.mkdtemp(prefix="cohortclimate-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
