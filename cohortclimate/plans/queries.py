@@ -235,11 +235,13 @@ def histogram_cohort(spark: SparkSession, root: str) -> DataFrame:
     return dist.histogram(inputs.cohort_long(spark, root), ["cohort", "measure"], 10)
 
 
-RANDOM_BINS = F.when(F.col("measure").isin("avg_tmax", "avg_tmin"), 30).otherwise(10)
+def random_bins():
+    """30 bins for the temperatures of the random cohort, 10 for precipitation."""
+    return F.when(F.col("measure").isin("avg_tmax", "avg_tmin"), 30).otherwise(10)
 
 
 def histogram_random(spark: SparkSession, root: str) -> DataFrame:
-    return dist.histogram(_random_long(spark, root), ["measure"], RANDOM_BINS)
+    return dist.histogram(_random_long(spark, root), ["measure"], random_bins())
 
 
 def _labelled_long(spark: SparkSession, root: str) -> DataFrame:
