@@ -6,6 +6,12 @@ the month ends. That rule depends on the row alone. Per (station, element,
 month) the running counts live in Spark's state store; a month is emitted
 once, when the watermark on arrival time passes its closing time, and its
 state is dropped. Rows arriving too late are counted, not used.
+
+Which rows count never depends on the watermark. If rows of a month arrive
+after its closing time has already passed the watermark (arrivals out of
+order by more than the watermark delay), their counts are emitted at once as
+a correction; :func:`closed_months` adds up all emissions of a month, so the
+result stays exact and only the emission is repeated.
 """
 
 from __future__ import annotations
@@ -24,7 +30,7 @@ from cohortclimate.functions.dates import compact_date
 from cohortclimate.schemas import FEED_SCHEMA
 
 OUTPUT_SCHEMA = ("station string, observation string, month date, rows long, n_values long, "
-                 "mean_value double, late_rows long")
+                 "total long, late_rows long")
 STATE_SCHEMA = "rows long, n_values long, total long, late long, close_ms long"
 # Months are complete 30 days after their last day.
 ALLOWANCE_DAYS = 30
@@ -41,15 +47,18 @@ def monthly_rows(readings: DataFrame, first: str = "00000101", last: str = "9999
                     close.alias("close_at")))
 
 
+def _emit(station, observation, month, rows, n_values, total, late) -> pd.DataFrame:
+    return pd.DataFrame({"station": [station], "observation": [observation], "month": [month],
+                         "rows": [rows], "n_values": [n_values], "total": [total],
+                         "late_rows": [late]})
+
+
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     station, observation, month = key
     if state.hasTimedOut:
         rows, n_values, total, late, _ = state.get
         state.remove()
-        mean = total / n_values if n_values else None
-        yield pd.DataFrame({"station": [station], "observation": [observation], "month": [month],
-                            "rows": [rows], "n_values": [n_values], "mean_value": [mean],
-                            "late_rows": [late]})
+        yield _emit(station, observation, month, rows, n_values, total, late)
         return
     rows, n_values, total, late, close_ms = state.get if state.exists else (0, 0, 0, 0, None)
     for pdf in batches:
@@ -61,12 +70,12 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         total += int(kept.fillna(0).astype("int64").sum())
         if close_ms is None and len(pdf):
             close_ms = int(pd.Timestamp(pdf["close_at"].iloc[0]).value // 1_000_000)
-    if rows == 0 and not state.exists:
-        # Only late rows for a month not open here: report them without opening it.
-        if late:
-            yield pd.DataFrame({"station": [station], "observation": [observation],
-                                "month": [month], "rows": [0], "n_values": [0],
-                                "mean_value": [None], "late_rows": [late]})
+    if close_ms <= state.getCurrentWatermarkMs():
+        # The month already closed: report what arrived now as a correction.
+        if state.exists:
+            state.remove()
+        if rows or late:
+            yield _emit(station, observation, month, rows, n_values, total, late)
         return
     state.update((rows, n_values, total, late, close_ms))
     state.setTimeoutTimestamp(close_ms)
@@ -99,14 +108,22 @@ def stream_monthly_means(spark: SparkSession, source: str, out_dir: str, checkpo
     return writer.start()
 
 
+def _monthly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    return (spark.read.schema(OUTPUT_SCHEMA).parquet(out_dir)
+            .groupBy("station", "observation", "month")
+            .agg(F.sum("rows").alias("rows"), F.sum("n_values").alias("n_values"),
+                 F.sum("total").alias("total"), F.sum("late_rows").alias("late_rows")))
+
+
 def closed_months(spark: SparkSession, out_dir: str) -> DataFrame:
     """Emitted months with at least one counted row, in the result columns."""
-    return (spark.read.schema(OUTPUT_SCHEMA).parquet(out_dir).where(F.col("rows") > 0)
-            .select("station", "observation", "month", "rows", "n_values", "mean_value"))
+    mean = F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values"))
+    return (_monthly_totals(spark, out_dir).where(F.col("rows") > 0)
+            .select("station", "observation", "month", "rows", "n_values",
+                    mean.alias("mean_value")))
 
 
 def late_rows_dropped(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows dropped as too late, per station, element and month."""
-    return (spark.read.schema(OUTPUT_SCHEMA).parquet(out_dir)
-            .groupBy("station", "observation", "month").agg(F.sum("late_rows").alias("late_rows"))
-            .where(F.col("late_rows") > 0))
+    return (_monthly_totals(spark, out_dir).where(F.col("late_rows") > 0)
+            .select("station", "observation", "month", "late_rows"))
