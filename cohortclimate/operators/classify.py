@@ -2,16 +2,17 @@
 
 Five members are fitted on the same training rows: Gaussian naive Bayes,
 5-nearest-neighbour vote, a linear soft-margin SVM and two Gini decision
-trees. Their hard vote is the ensemble prediction. Naive Bayes and the
-neighbour search are written as DataFrame aggregates and joins; the SVM and
-the trees use Spark MLlib's distributed trainers.
+trees. Their hard vote is the ensemble prediction. Naive Bayes, the
+neighbour search and the SVM's Newton steps are DataFrame aggregates and
+joins; the trees use Spark MLlib's distributed trainer.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,9 +125,10 @@ def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str],
                      *[F.col(f).alias(f"tf_{f}") for f in features],
                      F.col(label).cast("int").alias("_lab"))
     pending = queries.select(*query_keys, *features)
+    n_pending = pending.count()
     results = []
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    while True:
+    while n_pending > 0:
         last = size >= span
         tc = t
         for f in features:
@@ -145,18 +147,25 @@ def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str],
         summary = (top.groupBy(*query_keys)
                    .agg(F.count(F.lit(1)).alias("taken"), F.sum("_lab").alias("votes"),
                         F.max("_d2").alias("_kth")))
-        done = (F.col("taken") == take) & (F.col("_kth") <= F.lit(size * size))
-        if last:
-            done = F.col("taken") == take
+        full = F.col("taken") == take
+        done = full if last else full & (F.col("_kth") <= F.lit(size * size))
         summary = summary.withColumn("_done", done).persist()
+        stats = summary.agg(F.count(F.lit(1)).alias("found"),
+                            F.count(F.when(F.col("_done"), 1)).alias("resolved"),
+                            F.count(F.when(~full, 1)).alias("short"),
+                            F.max(F.when(~F.col("_done"), F.col("_kth"))).alias("need")).collect()[0]
         results.append(summary.where("_done").select(*query_keys, "taken",
                                                      F.col("votes").cast("int").alias("votes")))
-        unresolved = pending.join(summary.where("_done").select(*query_keys), query_keys,
-                                  "left_anti").persist()
-        if last or unresolved.limit(1).count() == 0:
+        if last or stats["resolved"] == n_pending:
             break
-        pending = unresolved
-        size *= 2
+        pending = (pending.join(summary.where("_done").select(*query_keys), query_keys, "left_anti")
+                   .persist())
+        # Queries with k candidates need a radius of their k-th distance; the
+        # others (too few candidates, or none) need a wider search.
+        short = stats["short"] + (n_pending - stats["found"]) > 0
+        need = math.sqrt(stats["need"]) if stats["need"] is not None else 0.0
+        size = max(size * 2 if short else size, need * (1 + 1e-9), size * (1 + 1e-9))
+        n_pending -= stats["resolved"]
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -180,18 +189,137 @@ def assemble(df: DataFrame, features: list[str] = FEATURES, out: str = "features
     return VectorAssembler(inputCols=features, outputCol=out).transform(df)
 
 
+def _margin(theta: np.ndarray, nfeat: int):
+    xs = [F.col(f"_x{j}") for j in range(nfeat)]
+    return F.col("_y") * (sum((F.lit(float(theta[j])) * xs[j] for j in range(nfeat)), F.lit(0.0))
+                          + F.lit(float(theta[nfeat])))
+
+
+def _huber_hinge(z, h: float):
+    quad = (z < 1) & (z > 1 - h)
+    return quad, F.when(z >= 1, 0.0).when(quad, (1 - z) * (1 - z) / (2 * h)).otherwise(1 - z - h / 2)
+
+
+def _reg(nfeat: int) -> np.ndarray:
+    reg = np.ones(nfeat + 1)
+    reg[-1] = 0.0
+    return reg
+
+
+def _terms_aggs(theta: np.ndarray, h: float, nfeat: int, tag: str) -> list:
+    z = _margin(theta, nfeat)
+    quad, loss = _huber_hinge(z, h)
+    dz = F.when(z >= 1, 0.0).when(quad, -(1 - z) / h).otherwise(-1.0)
+    xs = [F.col(f"_x{j}") for j in range(nfeat)] + [F.lit(1.0)]
+    curv = F.when(quad, 1.0 / h).otherwise(0.0)
+    aggs = [F.sum(loss).alias(f"{tag}l")]
+    aggs += [F.sum(dz * F.col("_y") * xs[j]).alias(f"{tag}g{j}") for j in range(nfeat + 1)]
+    aggs += [F.sum(curv * xs[j] * xs[k]).alias(f"{tag}h{j}_{k}")
+             for j in range(nfeat + 1) for k in range(j, nfeat + 1)]
+    return aggs
+
+
+def _terms_from(row, theta: np.ndarray, c: float, nfeat: int, tag: str):
+    reg = _reg(nfeat)
+    obj = 0.5 * float(np.sum(reg * theta * theta)) + c * float(row[f"{tag}l"] or 0.0)
+    grad = reg * theta + c * np.array([float(row[f"{tag}g{j}"] or 0.0) for j in range(nfeat + 1)])
+    hess = np.diag(reg)
+    for j in range(nfeat + 1):
+        for k in range(j, nfeat + 1):
+            v = c * float(row[f"{tag}h{j}_{k}"] or 0.0)
+            hess[j, k] += v
+            if j != k:
+                hess[k, j] += v
+    return obj, grad, hess
+
+
+def _newton_terms(data: DataFrame, theta: np.ndarray, h: float, c: float, nfeat: int):
+    """Smoothed objective, gradient and Hessian at theta, in one aggregation."""
+    row = data.agg(*_terms_aggs(theta, h, nfeat, "t")).collect()[0]
+    return _terms_from(row, theta, c, nfeat, "t")
+
+
+def _line_search(data: DataFrame, points: list[np.ndarray], h: float, c: float, nfeat: int):
+    """Smoothed and exact hinge objectives at each point, plus Newton terms at the first.
+
+    One aggregation; the first point is the full Newton step, accepted most
+    of the time, which then needs no further pass.
+    """
+    aggs = _terms_aggs(points[0], h, nfeat, "t")
+    for i, p in enumerate(points):
+        z = _margin(p, nfeat)
+        aggs += [F.sum(_huber_hinge(z, h)[1]).alias(f"l{i}"),
+                 F.sum(F.greatest(F.lit(0.0), 1 - z)).alias(f"e{i}")]
+    row = data.agg(*aggs).collect()[0]
+    reg = _reg(nfeat)
+    out = []
+    for i, p in enumerate(points):
+        penalty = 0.5 * float(np.sum(reg * p * p))
+        out.append((penalty + c * float(row[f"l{i}"] or 0.0),
+                    penalty + c * float(row[f"e{i}"] or 0.0)))
+    return out, _terms_from(row, points[0], c, nfeat, "t")
+
+
+class LinearSvmModel:
+    """Weights and intercept of a fitted linear SVM."""
+
+    def __init__(self, coefficients: np.ndarray, intercept: float):
+        self.coefficients = coefficients
+        self.intercept = intercept
+
+
 def linear_svm_fit(train: DataFrame, c: float = 0.1, features: list[str] = FEATURES,
-                   label: str = LABEL, max_iter: int = 100, tol: float = 1e-6):
+                   label: str = LABEL,
+                   smoothing: tuple[float, ...] = (2.0, 0.3, 0.05, 1e-2, 2e-3, 5e-4, 1e-4, 2e-5),
+                   max_newton: int = 20) -> LinearSvmModel:
     """Soft-margin linear SVM minimising 0.5 |w|^2 + C sum hinge, unscaled features.
 
-    MLlib minimises mean hinge + regParam/2 |w|^2, the same objective divided
-    by C n, so regParam = 1 / (C n). The intercept is not regularised.
+    The hinge is replaced by a Huber-smoothed hinge whose quadratic zone
+    shrinks step by step (continuation), and each stage is solved by damped
+    Newton steps. A step costs two distributed aggregations: the objective at
+    a few candidate step lengths, then objective, gradient and the 4 x 4
+    Hessian at the accepted point, so the driver only ever holds a few
+    numbers. The intercept is not
+    regularised. The smoothed objective never exceeds the hinge objective and
+    falls short of it by at most C n h / 2, so the minimiser of the last stage
+    is within C n h / 2 of the hinge minimum; the point returned is the one
+    with the lowest exact hinge objective among all accepted steps.
     """
-    n = train.count()
-    data = assemble(train, features).withColumn("_y", F.col(label).cast("double"))
-    svc = LinearSVC(featuresCol="features", labelCol="_y", regParam=1.0 / (c * max(n, 1)),
-                    standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
-    return svc.fit(data)
+    nfeat = len(features)
+    data = train.select(*[F.col(f).cast("double").alias(f"_x{j}") for j, f in enumerate(features)],
+                        F.when(F.col(label), 1.0).otherwise(-1.0).alias("_y"))
+    theta = np.zeros(nfeat + 1)
+    steps = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 3e-3, 1e-3, 1e-4, 1e-5)
+    best = (c * float(data.count()), theta)
+    for h in smoothing:
+        obj, grad, hess = _newton_terms(data, theta, h, c, nfeat)
+        for _ in range(max_newton):
+            damping = 1e-9 * max(1.0, float(np.max(np.abs(np.diag(hess)))))
+            try:
+                direction = -np.linalg.solve(hess + damping * np.eye(nfeat + 1), grad)
+            except np.linalg.LinAlgError:
+                direction = -grad
+            if float(grad @ direction) >= 0:
+                direction = -grad
+            decrease = float(grad @ direction)
+            if -decrease <= 1e-13 * max(1.0, abs(obj)):
+                break
+            trials, full_step = _line_search(data, [theta + t * direction for t in steps],
+                                             h, c, nfeat)
+            accepted = [(t, exact) for t, (o, exact) in zip(steps, trials)
+                        if o <= obj + 1e-4 * t * decrease]
+            if not accepted:
+                break
+            t, exact = accepted[0]
+            theta = theta + t * direction
+            if exact < best[0]:
+                best = (exact, theta)
+            previous = obj
+            obj, grad, hess = full_step if t == steps[0] else _newton_terms(data, theta, h, c, nfeat)
+            if previous - obj <= 1e-12 * max(1.0, abs(obj)):
+                break
+    theta = best[1]
+    return LinearSvmModel(theta[:nfeat], float(theta[nfeat]))
 
 
 def svm_weights(model, features: list[str] = FEATURES) -> list[tuple[str, float]]:

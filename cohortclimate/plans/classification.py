@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortclimate.functions.numeric import round_half_even
 from cohortclimate.operators import classify as C
+from cohortclimate.operators import cohorts
+from cohortclimate.operators.sampling import seeded_sample
 from cohortclimate.operators.sampling import exact_split
 from cohortclimate.plans import inputs
 from cohortclimate.schemas import MEASURES, PROFILE_KEY
@@ -90,9 +92,31 @@ def fit_ensemble(labelled: DataFrame, unlabelled: DataFrame) -> Ensemble:
     return Ensemble(split, nb_model, weights, scored)
 
 
+@dataclass
+class ProfileSets:
+    """Station profiles computed once, and the sets the classifier uses."""
+    profiles: DataFrame
+    labelled: DataFrame
+    unlabelled: DataFrame
+
+
+def profile_sets(spark: SparkSession, root: str) -> ProfileSets:
+    """Profiles checkpointed once (one row per station), then split by label.
+
+    Every later step reads the saved profiles instead of the raw readings.
+    """
+    ensure_checkpoint_dir(spark)
+    prof = inputs.station_profiles(spark, root).checkpoint()
+    members = inputs.members(spark, root)
+    labelled = (cohorts.cohort_profiles(prof, members)
+                .select(*KEYS, *MEASURES, (F.col("cohort") == "popular").alias("is_popular")))
+    return ProfileSets(prof, labelled, cohorts.unlabelled_profiles(prof, members))
+
+
 def ensemble_for(spark: SparkSession, root: str) -> Ensemble:
     """Fit the ensemble on the tables in ``root``."""
-    return fit_ensemble(inputs.labelled_profiles(spark, root), inputs.unlabelled_profiles(spark, root))
+    sets = profile_sets(spark, root)
+    return fit_ensemble(sets.labelled, sets.unlabelled)
 
 
 def with_truth(ens: Ensemble) -> DataFrame:
@@ -149,33 +173,35 @@ def score_profiles(ens: Ensemble, profiles: DataFrame) -> DataFrame:
 # --------------------------------------------------------- named queries
 
 def train_valid_split(spark: SparkSession, root: str) -> DataFrame:
-    return split_profiles(inputs.labelled_profiles(spark, root))
+    return split_profiles(profile_sets(spark, root).labelled)
 
 
 def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
-    split = split_profiles(inputs.labelled_profiles(spark, root))
+    split = split_profiles(profile_sets(spark, root).labelled)
     return C.gaussian_nb_fit(_training_rows(split))
 
 
 def knn_classify(spark: SparkSession, root: str) -> DataFrame:
-    split = split_profiles(inputs.labelled_profiles(spark, root))
+    sets = profile_sets(spark, root)
+    split = split_profiles(sets.labelled)
     train = _training_rows(split)
-    queries = C.complete_rows(inputs.unlabelled_profiles(spark, root))
+    queries = C.complete_rows(sets.unlabelled)
     votes = C.knn_vote(queries.select(*KEYS, *MEASURES), train, KEYS, KEYS, k=5)
     return votes.select(*KEYS, "votes", (F.col("votes") * 2 > F.col("taken")).alias("is_popular"))
 
 
 def linear_svm(spark: SparkSession, root: str) -> DataFrame:
-    split = split_profiles(inputs.labelled_profiles(spark, root))
+    split = split_profiles(profile_sets(spark, root).labelled)
     weights = _svm(_training_rows(split))
     return spark.createDataFrame(weights, "feature string, weight double")
 
 
 def _tree_query(spark: SparkSession, root: str, depth: int, min_leaf: int) -> DataFrame:
-    split = split_profiles(inputs.labelled_profiles(spark, root))
+    sets = profile_sets(spark, root)
+    split = split_profiles(sets.labelled)
     train = _training_rows(split)
     rows = (C.complete_rows(split).select(*KEYS, *MEASURES, "split")
-            .unionByName(C.complete_rows(inputs.unlabelled_profiles(spark, root))
+            .unionByName(C.complete_rows(sets.unlabelled)
                          .select(*KEYS, *MEASURES).withColumn("split", F.lit("score"))))
     out = _tree(train, rows, depth, min_leaf, "is_popular", "leaf")
     return out.select(*KEYS, "split", "leaf", "is_popular")
@@ -207,13 +233,16 @@ def classify_stations(spark: SparkSession, root: str) -> DataFrame:
     Writes prediction records, accuracy, class counts and the scored random
     cohort under one run folder; returns the predictions.
     """
-    ens = ensemble_for(spark, root)
+    sets = profile_sets(spark, root)
+    ens = fit_ensemble(sets.labelled, sets.unlabelled)
     out = new_run_dir(spark, "classify_stations")
     preds = predictions(ens)
     prediction_records(preds, f"{out}/predictions")
     write_json(accuracy(ens), f"{out}/accuracy")
     write_json(class_counts(ens), f"{out}/class_counts")
-    random_scored = score_profiles(ens, inputs.random_profiles(spark, root))
+    random_cohort = seeded_sample(sets.profiles, KEYS, inputs.RANDOM_RATE, inputs.RANDOM_SEED,
+                                  inputs.RANDOM_CAP)
+    random_scored = score_profiles(ens, random_cohort)
     prediction_records(random_scored, f"{out}/random_predictions")
     schema = ("name string, station string, avg_tmax double, avg_tmin double, avg_prcp double, "
               "is_popular boolean")

@@ -85,3 +85,24 @@ def test_trees_obey_their_laws(spark):
             assert (g["pred"] == majority).all()
         acc = (out["pred"] == out["is_popular"]).mean()
         assert acc >= max(y.mean(), 1 - y.mean())
+
+
+def test_linear_svm_objective_not_above_mllib(spark):
+    from pyspark.ml.classification import LinearSVC
+    rng = np.random.default_rng(11)
+    n = 120
+    x = rng.normal(size=(n, 3)) * [6, 5, 20] + [18, 6, 35]
+    y = (x[:, 0] - 0.05 * x[:, 2] + rng.normal(0, 4, n)) > 16
+    df = spark.createDataFrame([(*map(float, x[i]), bool(y[i])) for i in range(n)],
+                               "avg_tmax double, avg_tmin double, avg_prcp double, is_popular boolean")
+    s = np.where(y, 1.0, -1.0)
+
+    def objective(w, b):
+        return 0.5 * w @ w + 0.1 * np.maximum(0, 1 - s * (x @ w + b)).sum()
+
+    ours = C.linear_svm_fit(df, 0.1)
+    data = C.assemble(df).withColumn("_y", F.col("is_popular").cast("double"))
+    ref = LinearSVC(labelCol="_y", regParam=1 / (0.1 * n), standardization=False, maxIter=500,
+                    tol=1e-12).fit(data)
+    assert objective(np.asarray(ours.coefficients), ours.intercept) <= \
+        1.01 * objective(ref.coefficients.toArray(), ref.intercept)
