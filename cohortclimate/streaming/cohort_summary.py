@@ -19,7 +19,7 @@ from cohortclimate.operators.describe import summary, to_long
 from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.operators.readings import kept_condition
 from cohortclimate.schemas import FEED_SCHEMA, MEASURE_DIVISOR, MEASURE_ELEMENT, MEASURES
-from cohortclimate.streaming.observations import VERSION_PREFIX, read_table_version
+from cohortclimate.streaming.observations import VERSION_PREFIX, committed_versions
 
 
 def profiles_from_totals(totals: DataFrame, stations: DataFrame) -> DataFrame:
@@ -81,4 +81,7 @@ def stream_cohort_summary(spark: SparkSession, source: str, stations: DataFrame,
 
 def current_summary(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The newest complete summary version."""
-    return read_table_version(spark, out_dir)
+    versions = committed_versions(spark, out_dir)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{out_dir}/{VERSION_PREFIX}{versions[-1]:012d}")

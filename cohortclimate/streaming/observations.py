@@ -1,12 +1,17 @@
 """Stream readings into a keyed table where the latest delivery wins.
 
-Each micro-batch is merged into the stored table with
-:func:`cohortclimate.operators.upsert.merge_batch`, a reduction that does not
-depend on batch boundaries or order. The merged table is written as a new
-version folder named by the batch id; readers take the newest complete
-version. A batch replayed after a failure rewrites its own version from the
-same previous version, so replays change nothing. Rows with an invalid date
-go to a quarantine folder per batch, which a replay overwrites.
+The table is split into partitions by month of the reading's date and a hash
+bucket of its station. A micro-batch touches only some partitions: for each
+of them it reads the newest committed version, merges the batch rows into it
+with :func:`cohortclimate.operators.upsert.merge_batch` (a reduction that
+does not depend on batch boundaries or order) and writes the merged
+partitions as a new version folder named by the batch id. The live table is
+the newest committed version of every partition, so a batch costs the size
+of the partitions it touches, not of the whole table.
+
+A batch replayed after a failure rewrites its own version from the same
+older versions, so replays change nothing. Rows with an invalid date go to a
+quarantine folder per batch, which a replay overwrites.
 """
 
 from __future__ import annotations
@@ -14,11 +19,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortclimate.functions.dates import is_compact_date
-from cohortclimate.operators.upsert import merge_batch
+from cohortclimate.functions.dates import compact_date, is_compact_date
+from cohortclimate.operators.upsert import TABLE_COLUMNS, merge_batch
 from cohortclimate.schemas import FEED_SCHEMA
 
 VERSION_PREFIX = "version="
+_STORED_SCHEMA = ("station string, date date, observation string, value int, mflag string, "
+                  "qflag string, sflag string, obstime string, received_at timestamp")
+PART_COL = "part"
+# Station hash buckets per month; raise for large tables so one partition
+# stays a few hundred MB.
+DEFAULT_BUCKETS = 4
+
+
+def partition_key(date: F.Column, station: F.Column, buckets: int) -> F.Column:
+    """Partition of a row: month of its date and a hash bucket of its station."""
+    return F.concat(F.date_format(date, "yyyy-MM"), F.lit("-"),
+                    F.lpad(F.pmod(F.xxhash64(station), F.lit(buckets)).cast("string"), 4, "0"))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,7 +45,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of complete table versions, ascending."""
+    """Batch ids of complete version folders, ascending."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -41,17 +58,61 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
-def read_table_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version (older than batch ``before`` if given), or None."""
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
+def _version_dir(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/{VERSION_PREFIX}{batch_id:012d}"
+
+
+def live_partitions(spark: SparkSession, table_dir: str,
+                    before: int | None = None) -> dict[str, str]:
+    """Partition -> folder of its newest committed version (older than ``before``)."""
+    fs, _ = _fs(spark, table_dir)
+    live: dict[str, str] = {}
+    for v in committed_versions(spark, table_dir):
+        if before is not None and v >= before:
+            continue
+        vdir = spark._jvm.org.apache.hadoop.fs.Path(_version_dir(table_dir, v))
+        for status in fs.listStatus(vdir):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{PART_COL}="):
+                live[name[len(PART_COL) + 1:]] = status.getPath().toString()
+    return live
+
+
+def _read_parts(spark: SparkSession, paths: dict[str, str]) -> DataFrame | None:
+    """All given partition folders in one scan."""
+    if not paths:
         return None
-    return spark.read.parquet(f"{table_dir}/{VERSION_PREFIX}{versions[-1]:012d}")
+    return spark.read.schema(_STORED_SCHEMA).parquet(*paths.values())
+
+
+def read_table_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The live keyed table (as of batches older than ``before`` if given), or None."""
+    parts = _read_parts(spark, live_partitions(spark, table_dir, before))
+    return None if parts is None else parts.select(*TABLE_COLUMNS)
+
+
+def merge_into_table(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str,
+                     buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge raw readings into the partitioned table as version ``batch_id``."""
+    valid = batch.where(is_compact_date(F.col("date")))
+    keyed = valid.withColumn(PART_COL, partition_key(compact_date(F.col("date")), F.col("station"),
+                                                     buckets))
+    touched = {r[0] for r in keyed.select(PART_COL).distinct().collect()}
+    if not touched:
+        return
+    live = live_partitions(spark, table_dir, before=batch_id)
+    previous = _read_parts(spark, {k: v for k, v in live.items() if k in touched})
+    merged = merge_batch(None if previous is None else previous.select(*TABLE_COLUMNS),
+                         valid.select(*FEED_SCHEMA.fieldNames()))
+    merged = merged.withColumn(PART_COL, partition_key(F.col("date"), F.col("station"), buckets))
+    (merged.repartition(PART_COL).write.mode("overwrite").partitionBy(PART_COL)
+     .parquet(_version_dir(table_dir, batch_id)))
 
 
 def stream_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                   quarantine_dir: str, glob: str | None = None,
-                  max_files_per_trigger: int | None = None, available_now: bool = True):
+                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                  buckets: int = DEFAULT_BUCKETS):
     """Start the streaming merge; returns the running StreamingQuery."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if glob:
@@ -63,9 +124,7 @@ def stream_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint_d
     def merge(batch: DataFrame, batch_id: int) -> None:
         bad = batch.where(~is_compact_date(F.col("date")))
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id:012d}")
-        previous = read_table_version(spark, table_dir, before=batch_id)
-        merged = merge_batch(previous, batch)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/{VERSION_PREFIX}{batch_id:012d}")
+        merge_into_table(spark, batch, batch_id, table_dir, buckets)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
