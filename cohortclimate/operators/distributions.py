@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortclimate.operators.joins import bounded_broadcast
+from cohortclimate.operators.quantiles import exact_quantiles
 
 # Per-group statistics tables have one row per group; groups come from
 # small fixed lists (cohort x measure, label x measure).
@@ -96,14 +97,9 @@ def kernel_density(long: DataFrame, groups: list[str], range_groups: list[str],
 
 
 def _quartiles(long: DataFrame, groups: list[str]) -> DataFrame:
-    q = (long.where(F.col("value").isNotNull()).groupBy(*groups)
-         .agg(F.count("value").alias("n"),
-              F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-              .alias("_q")))
+    q = exact_quantiles(long, groups, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    return (q.select(*groups, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3"))
-            .withColumn("lo_fence", F.col("q1") - 1.5 * iqr)
+    return (q.withColumn("lo_fence", F.col("q1") - 1.5 * iqr)
             .withColumn("hi_fence", F.col("q3") + 1.5 * iqr))
 
 
@@ -112,8 +108,8 @@ def box_summary(long: DataFrame, groups: list[str]) -> DataFrame:
 
     Quartiles interpolate linearly at position p (n - 1). Each whisker is the
     most extreme value inside its fence but never inside the box; outliers
-    lie strictly outside the fences. Exact quartiles hold a group's distinct
-    values in one task: suited to groups of station profiles.
+    lie strictly outside the fences. Quartiles are exact without holding a
+    large group in one task (see :mod:`cohortclimate.operators.quantiles`).
     """
     q = bounded_broadcast(_quartiles(long, groups), _GROUP_ROWS)
     v = F.col("value")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortclimate.functions.tails import f_upper_tail, t_two_sided
 from cohortclimate.operators.joins import bounded_broadcast
+from cohortclimate.operators.quantiles import exact_quantiles
 
 ALPHA = 0.05
 _GROUP_ROWS = 100_000
@@ -110,7 +111,7 @@ def levene(long: DataFrame, tests: list[str], group: str, levels: int = 2) -> Da
     vals = long.where(F.col("value").isNotNull() & F.col(group).isNotNull())
     keys = [*tests, group]
     medians = bounded_broadcast(
-        vals.groupBy(*keys).agg(F.median("value").alias("_median")), _GROUP_ROWS)
+        exact_quantiles(vals, keys, "value", {"_median": 0.5}).drop("n"), _GROUP_ROWS)
     z = F.abs(F.col("value") - F.col("_median"))
     per_group = (vals.join(medians, keys, "inner").withColumn("z", z)
                  .groupBy(*keys)
