@@ -60,3 +60,43 @@ def compare_cohorts(raw_readings: DataFrame, stations: DataFrame, member_rows: D
     stats = summary(to_long(labelled, ["name", "station", "cohort"]), ["cohort", "measure"],
                     digits=None)
     return stats.select("cohort", "measure", F.col("n").alias("stations"), "mean", "std")
+
+
+def describe_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
+    """Summaries, histograms and box tables of the labelled and random cohorts, written as JSON."""
+    from cohortclimate.plans import queries as q
+    tables = {
+        "summary": q.describe_cohorts(spark, root),
+        "random_summary": q.describe_random_cohort(spark, root),
+        "histogram": q.histogram_cohort(spark, root),
+        "random_histogram": q.histogram_random(spark, root),
+        "box": q.box_summary(spark, root),
+        "random_box": box_random(spark, root),
+        "outliers": q.box_outliers(spark, root),
+    }
+    for name, df in tables.items():
+        files.write_json(df, f"{out_dir}/{name}", keep_nulls=True)
+    return tables
+
+
+def box_random(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot table of the random cohort."""
+    from cohortclimate.operators.distributions import box_summary
+    from cohortclimate.plans import inputs
+    return box_summary(to_long(inputs.random_profiles(spark, root), ["name", "station"]),
+                       ["measure"])
+
+
+def infer_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
+    """All test results plus the histogram and density tables, written as JSON."""
+    from cohortclimate.plans import queries as q
+    tables = {
+        "tests": q.infer_cohorts(spark, root),
+        "random_normality": q.normality_random(spark, root),
+        "histogram_shared": q.histogram_shared(spark, root),
+        "random_histogram": q.histogram_random(spark, root),
+        "density": q.kernel_density(spark, root),
+    }
+    for name, df in tables.items():
+        files.write_json(df, f"{out_dir}/{name}", keep_nulls=True)
+    return tables

@@ -24,6 +24,7 @@ from cohortclimate.sources import files
 from cohortclimate.sources.pages import extract_ranking_cells as page_cells
 from cohortclimate.sources.stations import station_line_rejects as line_rejects
 from cohortclimate.sources.tables import read_table
+from cohortclimate.streaming.observations import merge_into_table, read_table_version
 
 EXTRACTED_SCHEMA = T.StructType([
     T.StructField("station", T.StringType()),
@@ -164,6 +165,9 @@ def write_cohorts(spark: SparkSession, root: str) -> tuple[str, dict[str, tuple[
         shape = table_shape(rows).collect()[0]
         shapes[cohort] = (shape["rows"], shape["columns"])
     table.unpersist()
+    spark.createDataFrame([(k, r, c) for k, (r, c) in shapes.items()],
+                          "cohort string, rows long, columns long").write.mode("overwrite").json(
+        f"{out}/_shapes")
     return out, shapes
 
 
@@ -347,9 +351,8 @@ def late_reading_counts(spark: SparkSession, root: str) -> DataFrame:
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into a stored keyed table and return the stored table."""
     out = new_run_dir(spark, "upsert_observations")
-    table = upsert.merge_batch(None, inputs.feed(spark, root))
-    table.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    merge_into_table(spark, inputs.feed(spark, root), 0, out)
+    return read_table_version(spark, out)
 
 
 def approx_reading_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -393,12 +396,14 @@ def extract_ranking_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def city_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Clean top-65 ranking per page, written as UTF-8 CSV in rank order."""
-    cells = page_cells(read_table(spark, root, "ranking_pages"))
+    cells = page_cells(read_table(spark, root, "ranking_pages")).persist()
     ranked = ranking.clean_ranking(cells, 65)
     out = new_run_dir(spark, "city_ranking")
-    files.write_csv(ranked, out, sort_by=["page_id", "rank"])
+    files.write_csv(ranked, f"{out}/ranking", sort_by=["page_id", "rank"])
+    ranking.ranking_rejects(cells).write.mode("overwrite").parquet(f"{out}/rejects")
+    cells.unpersist()
     schema = "page_id bigint, rank bigint, city string, country string, arrivals bigint"
-    return spark.read.schema(schema).option("header", "true").csv(out)
+    return spark.read.schema(schema).option("header", "true").csv(f"{out}/ranking")
 
 
 def ranking_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -78,3 +78,12 @@ def test_quarantine_and_extraction_cover_the_input(spark, scratch):
     assert q[("2O160512", "TMAX", "ZZ000000001")] == "bad_date"
     kept = readings.extract_observations(raw, stations).count()
     assert kept + len(q) == raw.count()
+
+
+def test_describe_and_infer_jobs_write_every_table(spark, data_dir, scratch):
+    from cohortclimate.plans.jobs import describe_job, infer_job
+    root = os.path.join(data_dir, "sf0.01")
+    d = describe_job(spark, root, f"{scratch}/describe")
+    i = infer_job(spark, root, f"{scratch}/infer")
+    for name in list(d) + [f"../infer/{n}" for n in i]:
+        assert os.path.exists(f"{scratch}/describe/{name}/_SUCCESS")
