@@ -29,7 +29,7 @@ _STORED_SCHEMA = ("station string, date date, observation string, value int, mfl
 PART_COL = "part"
 # Station hash buckets per month; raise for large tables so one partition
 # stays a few hundred MB.
-DEFAULT_BUCKETS = 4
+DEFAULT_BUCKETS = 1
 
 
 def partition_key(date: F.Column, station: F.Column, buckets: int) -> F.Column:
