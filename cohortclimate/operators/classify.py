@@ -86,6 +86,25 @@ def _cell(c: Column, lo: float, size: float) -> Column:
     return F.floor((c - F.lit(lo)) / F.lit(size)).cast("long")
 
 
+def _distinct_points(train: DataFrame, features: list[str], keys: list[str], k: int,
+                     salts: int = 1024) -> DataFrame:
+    """Keep at most k rows per identical feature vector: those with the smallest keys.
+
+    Rows at the same point are always at equal distance from a query and
+    ties go to the smaller key, so no other row of that point can ever be
+    among the k nearest. The top k are taken per salted share of a point
+    first, so a point holding a large part of the data is split across tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(salts))
+    first = (train.withColumn("_salt", salt)
+             .withColumn("_r", F.row_number().over(
+                 Window.partitionBy(*features, "_salt").orderBy(*keys)))
+             .where(F.col("_r") <= k).drop("_r", "_salt"))
+    return (first.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*features).orderBy(*keys)))
+            .where(F.col("_r") <= k).drop("_r"))
+
+
 def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str],
              train_keys: list[str], k: int = 5, features: list[str] = FEATURES,
              label: str = LABEL, per_cell: float = 8.0) -> DataFrame:
@@ -121,9 +140,10 @@ def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str],
     size = max((volume * per_cell / n) ** (1.0 / len(features)), span * 1e-6)
     take = min(k, n)
 
-    t = train.select(*[F.col(c).alias(f"t_{c}") for c in train_keys],
-                     *[F.col(f).alias(f"tf_{f}") for f in features],
-                     F.col(label).cast("int").alias("_lab"))
+    t = _distinct_points(train.select(*[F.col(c).alias(f"t_{c}") for c in train_keys],
+                                      *[F.col(f).alias(f"tf_{f}") for f in features],
+                                      F.col(label).cast("int").alias("_lab")),
+                         [f"tf_{f}" for f in features], [f"t_{c}" for c in train_keys], take)
     pending = queries.select(*query_keys, *features)
     n_pending = pending.count()
     results = []

@@ -106,3 +106,22 @@ def test_linear_svm_objective_not_above_mllib(spark):
                     tol=1e-12).fit(data)
     assert objective(np.asarray(ours.coefficients), ours.intercept) <= \
         1.01 * objective(ref.coefficients.toArray(), ref.intercept)
+
+
+def test_knn_with_a_heavily_repeated_training_point(spark):
+    rnd = random.Random(3)
+    # A third of the training rows sit on one point, as a hot key would.
+    train = {}
+    for i in range(90):
+        point = (1.0, 2.0, 3.0) if i % 3 == 0 else (rnd.randint(0, 5), rnd.randint(0, 5), rnd.randint(0, 5))
+        train[("n", f"T{i:03d}")] = (tuple(map(float, point)), rnd.random() < 0.5)
+    queries = {("q", f"Q{i:02d}"): (rnd.randint(-1, 6), rnd.randint(-1, 6), rnd.randint(-1, 6))
+               for i in range(40)}
+    tdf = spark.createDataFrame([(k[0], k[1], *v[0], v[1]) for k, v in train.items()],
+                                "name string, station string, f1 double, f2 double, f3 double, is_popular boolean")
+    qdf = spark.createDataFrame([(k[0], k[1], *map(float, v)) for k, v in queries.items()],
+                                "name string, station string, f1 double, f2 double, f3 double")
+    got = {(r.name, r.station): r.votes for r in
+           C.knn_vote(qdf, tdf, ["name", "station"], ["name", "station"], 5,
+                      ["f1", "f2", "f3"]).collect()}
+    assert got == _brute(queries, train, 5)
