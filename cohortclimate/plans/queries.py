@@ -148,6 +148,10 @@ def station_coverage(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------------- cohorts
 
 def cohort_members_clean(spark: SparkSession, root: str) -> DataFrame:
+    """One clean label per station; stations listed with both labels are reported to a file."""
+    out = new_run_dir(spark, "cohort_members_clean")
+    cohorts.conflicting_members(read_table(spark, root, "cohort_members")).write.mode(
+        "overwrite").json(f"{out}/conflicts")
     return inputs.members(spark, root)
 
 
