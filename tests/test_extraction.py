@@ -87,3 +87,26 @@ def test_describe_and_infer_jobs_write_every_table(spark, data_dir, scratch):
     i = infer_job(spark, root, f"{scratch}/infer")
     for name in list(d) + [f"../infer/{n}" for n in i]:
         assert os.path.exists(f"{scratch}/describe/{name}/_SUCCESS")
+
+
+def test_prediction_records_key_order_nulls_and_rounding(spark, scratch):
+    import json
+    from cohortclimate.plans.classification import prediction_records
+    df = spark.createDataFrame(
+        [("Ä POINT", "S1", 1.123456789049, -0.5, None, True),
+         ("B", "S2", 2.00000000005, 3.0, 4.25, False)],
+        "name string, station string, avg_tmax double, avg_tmin double, avg_prcp double, "
+        "is_popular boolean")
+    prediction_records(df, f"{scratch}/pred")
+    lines = []
+    for f in sorted(os.listdir(f"{scratch}/pred")):
+        if f.endswith(".json"):
+            with open(f"{scratch}/pred/{f}", encoding="utf-8") as fh:
+                lines += [line for line in fh if line.strip()]
+    records = [json.loads(line) for line in lines]
+    assert all(list(r) == ["name", "station", "avg_tmax", "avg_tmin", "avg_prcp", "is_popular"]
+               for r in records)
+    by = {r["station"]: r for r in records}
+    assert by["S1"]["avg_prcp"] is None and by["S1"]["name"] == "Ä POINT"
+    assert by["S1"]["avg_tmax"] == 1.123456789
+    assert by["S2"]["avg_tmax"] == 2.0
