@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortclimate.llm import decontamination, quality_rules, source_mixing, url_filter
+from cohortclimate.llm import decontamination, line_dedup, ngram_join, quality_rules, source_mixing, url_filter
 from cohortclimate.llm.keys import KEY
 from cohortclimate.llm.storage import written
 from cohortclimate.sources.tables import read_table
@@ -53,3 +53,15 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     measured = written(source_mixing.measured_documents(docs).select(
         "doc_id", "source", "lang", "topic", "n_tokens"))
     return source_mixing.sample_mix(measured, source_mixing.mixing_rates(measured))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the lines that no earlier line of the corpus repeats."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near copies and number of similar documents of every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return ngram_join.similar_documents(docs).select(F.col(KEY[0]).alias("doc_id"), "class_id", "n_links")
