@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortclimate.llm import decontamination, line_dedup, ngram_join, quality_rules, source_mixing, url_filter
+from cohortclimate.llm import backoff_scores, decontamination, license_scan, line_dedup, ngram_join, quality_rules, source_mixing, url_filter
 from cohortclimate.llm.keys import KEY
 from cohortclimate.llm.storage import written
 from cohortclimate.sources.tables import read_table
@@ -65,3 +65,16 @@ def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near copies and number of similar documents of every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return ngram_join.similar_documents(docs).select(F.col(KEY[0]).alias("doc_id"), "class_id", "n_links")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    summary = license_scan.license_summary(read_table(spark, root, "documents"))
+    return summary.select(F.col(KEY[0]).alias("doc_id"), "n_words", "n_base", "first_word", "last_word",
+                          "base_labels", "labels", "score")
+
+
+def document_fluency(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of every document against the rest of the corpus."""
+    scores = backoff_scores.backoff_scores(read_table(spark, root, "documents").select("doc_id", "text"))
+    return scores.select(F.col(KEY[0]).alias("doc_id"), "n_words", "n_seen", "score")
