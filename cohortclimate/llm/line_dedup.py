@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from cohortclimate.llm.keys import KEY, document_key, join_keyed
 from cohortclimate.llm.storage import written
@@ -110,7 +111,7 @@ def _half_keys() -> Column:
     return F.when(n > 1, F.array(*pair(n), *pair(n - 1)))
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(ArrayType(LongType()))
 def _deletion_keys(lines: pd.Series) -> pd.Series:
     """Per line the hash of all its words, then of the words without each one in turn."""
     def keys(words: np.ndarray) -> np.ndarray:

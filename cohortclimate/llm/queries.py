@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortclimate.llm import backoff_scores, decontamination, license_scan, line_dedup, ngram_join, quality_rules, source_mixing, url_filter
+from cohortclimate.llm import backoff_scores, decontamination, license_scan, line_dedup, ngram_join, quality_rules, source_mixing, suffix_dedup, url_filter
 from cohortclimate.llm.keys import KEY
 from cohortclimate.llm.storage import written
 from cohortclimate.sources.tables import read_table
@@ -78,3 +78,10 @@ def document_fluency(spark: SparkSession, root: str) -> DataFrame:
     """Language-model score of every document against the rest of the corpus."""
     scores = backoff_scores.backoff_scores(read_table(spark, root, "documents").select("doc_id", "text"))
     return scores.select(F.col(KEY[0]).alias("doc_id"), "n_words", "n_seen", "score")
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document an earlier one already has, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select(F.col(KEY[0]).alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
