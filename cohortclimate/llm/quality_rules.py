@@ -88,7 +88,11 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_repeat_words", _covered(F.col("quality.repeats"))))
         .withColumn("quality", F.struct(*(F.col(f"quality.{name}") for name in MEASURES)))
     )
-    return steps.withColumn("quality", F.col("quality").withField("failed_rules", _failure_bits()))
+    judged = steps.withColumn("quality", F.col("quality").withField("failed_rules", _failure_bits()))
+    # Filters stay above an explode. Below it, Spark would put the expression of every
+    # measure into the filter, once for each use and each use within that.
+    others = [F.col(name) for name in judged.columns if name != "quality"]
+    return judged.select(*others, F.explode(F.array("quality")).alias("quality"))
 
 
 def passes(policy: str, ledger: str = "quality") -> Column:

@@ -25,7 +25,7 @@ from cohortclimate.session import ensure_checkpoint_dir
 
 STRATA = ("source", "lang", "topic")
 # Targets flatten the natural shares by this power: 1 keeps them, 0 makes them equal.
-FLATTENING = 0.8
+FLATTENING = 0.9
 TOLERANCE, MAX_ROUNDS = 0.001, 30
 
 # Marker patterns of topics, tried in this order.
