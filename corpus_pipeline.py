@@ -9,6 +9,7 @@ step's result to shared storage, so a lost executor never repeats earlier steps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortclimate.llm import decontamination, line_dedup, ngram_join, quality_rules, source_mixing
 from cohortclimate.llm.storage import written
@@ -17,8 +18,8 @@ from cohortclimate.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the current quality policy."""
-    ledger = quality_rules.quality_ledger(docs.select("*", docs["text"].alias("_text")), "_text")
-    return ledger.where(quality_rules.passes("v1")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return quality_rules.quality_ledger(rows).where(quality_rules.passes("v1")).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
