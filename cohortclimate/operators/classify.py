@@ -53,6 +53,10 @@ def gaussian_nb_fit(train: DataFrame, features: list[str] = FEATURES,
                     (F.col("var") + var_smoothing * F.col("max_var")).alias("variance")))
 
 
+# Stands in for the variance of a feature that is constant within a class.
+MIN_VARIANCE = 1e-9
+
+
 def gaussian_nb_predict(df: DataFrame, model: DataFrame, out: str = "nb_pred",
                         label: str = LABEL) -> DataFrame:
     """Add the class with the larger prior times likelihood (ties to false).
@@ -69,6 +73,7 @@ def gaussian_nb_predict(df: DataFrame, model: DataFrame, out: str = "nb_pred",
         prior = next(iter(feats.values()))[0]
         expr = F.lit(math.log(prior))
         for f, (_, mean, var) in feats.items():
+            var = max(var, MIN_VARIANCE)
             expr = expr - F.lit(0.5 * math.log(2 * math.pi * var)) \
                 - F.pow(F.col(f) - F.lit(mean), 2) / F.lit(2 * var)
         return expr

@@ -96,7 +96,6 @@ def late_reading_counts(readings: DataFrame, late_days: int = 30) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(F.when(F.col("_delay") > late_days * day_us, 1)).alias("late"),
                  F.max("_delay").alias("_max"))
-            .where(F.col("late") > 0)
             .select("station", "observation", "readings", "late",
                     F.floor(F.col("_max") / F.lit(day_us)).cast("long").alias("max_delay_days"),
                     (F.col("late") / F.col("readings")).alias("late_share")))

@@ -103,7 +103,8 @@ def profiles_from_element_folders(spark: SparkSession, root: str) -> DataFrame:
     means = []
     for measure in MEASURES:
         element = {"avg_tmax": "TMAX", "avg_tmin": "TMIN", "avg_prcp": "PRCP"}[measure]
-        part = files.read_enriched_json(spark, f"{out}/observation={element}")
+        # A filter on the folder name prunes like a path, and an element without rows has no folder.
+        part = files.read_enriched_json(spark, out).where(F.col("observation") == element)
         mean = F.avg("value")
         if MEASURE_DIVISOR[measure] != 1:
             mean = mean / F.lit(float(MEASURE_DIVISOR[measure]))
@@ -398,16 +399,16 @@ def extract_ranking_cells(spark: SparkSession, root: str) -> DataFrame:
     return page_cells(read_table(spark, root, "ranking_pages"))
 
 
-def city_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Clean top-65 ranking per page, written as UTF-8 CSV in rank order."""
+def city_ranking(spark: SparkSession, root: str, max_rank: int = 65) -> DataFrame:
+    """Clean ranking per page down to ``max_rank``, written as UTF-8 CSV in rank order."""
     cells = page_cells(read_table(spark, root, "ranking_pages")).persist()
-    ranked = ranking.clean_ranking(cells, 65)
+    ranked = ranking.clean_ranking(cells, max_rank)
     out = new_run_dir(spark, "city_ranking")
     files.write_csv(ranked, f"{out}/ranking", sort_by=["page_id", "rank"])
     ranking.ranking_rejects(cells).write.mode("overwrite").parquet(f"{out}/rejects")
     cells.unpersist()
     schema = "page_id bigint, rank bigint, city string, country string, arrivals bigint"
-    return spark.read.schema(schema).option("header", "true").csv(f"{out}/ranking")
+    return files.read_csv(spark, f"{out}/ranking", schema)
 
 
 def ranking_rejects(spark: SparkSession, root: str) -> DataFrame:

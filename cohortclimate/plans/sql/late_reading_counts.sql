@@ -9,4 +9,3 @@ SELECT station, observation, count(*) AS readings,
        CAST(floor(max(delay) / 86400000000) AS BIGINT) AS max_delay_days,
        count(CASE WHEN delay > 30 * 86400000000 THEN 1 END) / count(*) AS late_share
 FROM d GROUP BY station, observation
-HAVING count(CASE WHEN delay > 30 * 86400000000 THEN 1 END) > 0

@@ -36,8 +36,7 @@ def read_json_directory(spark: SparkSession, path: str) -> DataFrame:
                if s.isFile() and s.getPath().getName().endswith(".json")]
     if not matches:
         raise FileNotFoundError(f"no .json file directly in {path}")
-    return (spark.read.option("pathGlobFilter", "*.json")
-            .option("recursiveFileLookup", "false").json(path))
+    return spark.read.json([s.getPath().toString() for s in matches])
 
 
 def write_json(df: DataFrame, path: str, compression: str | None = None,
@@ -62,4 +61,10 @@ def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> Non
     """
     if sort_by:
         df = df.orderBy(*sort_by)
-    df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").option("escape", '"').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read what ``write_csv`` wrote, quotes and line breaks inside fields included."""
+    return (spark.read.schema(schema).option("header", "true").option("encoding", "UTF-8")
+            .option("multiLine", "true").option("escape", '"').csv(path))

@@ -21,6 +21,8 @@ from cohortclimate.operators.readings import kept_condition
 from cohortclimate.schemas import FEED_SCHEMA, MEASURE_DIVISOR, MEASURE_ELEMENT, MEASURES
 from cohortclimate.streaming.observations import VERSION_PREFIX, committed_versions
 
+SUMMARY_SCHEMA = "cohort string, measure string, n long, mean double, std double"
+
 
 def profiles_from_totals(totals: DataFrame, stations: DataFrame) -> DataFrame:
     """Profiles from per-(station, observation) rows, n_values and total."""
@@ -79,9 +81,9 @@ def stream_cohort_summary(spark: SparkSession, source: str, stations: DataFrame,
     return writer.start()
 
 
-def current_summary(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The newest complete summary version."""
+def current_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete summary version; empty before any batch."""
     versions = committed_versions(spark, out_dir)
     if not versions:
-        return None
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
     return spark.read.parquet(f"{out_dir}/{VERSION_PREFIX}{versions[-1]:012d}")

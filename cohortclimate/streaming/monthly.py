@@ -1,129 +1,95 @@
 """Streaming monthly means per station and element with a lateness allowance.
 
 A reading counts for its month only if it arrives before midnight UTC at the
-start of the 31st day after the month's last day, that is 30 full days after
-the month ends. That rule depends on the row alone. Per (station, element,
-month) the running counts live in Spark's state store; a month is emitted
-once, when the watermark on arrival time passes its closing time, and its
-state is dropped. Rows arriving too late are counted, not used.
-
-Which rows count never depends on the watermark. If rows of a month arrive
-after its closing time has already passed the watermark (arrivals out of
-order by more than the watermark delay), their counts are emitted at once as
-a correction; :func:`closed_months` adds up all emissions of a month, so the
-result stays exact and only the emission is repeated.
+start of the 30th day after the month's last day. That rule depends on the row
+alone, so the totals are an ordinary streaming aggregation without a watermark:
+no reading is lost, in whatever order files arrive. Each micro-batch writes the
+totals it changed to a folder named by its batch id, and a replayed batch writes
+the same folder again.
+
+A month is published once its closing time lies before the newest arrival. When
+a bounded feed has ended nothing more can arrive, and every month is complete.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortclimate.operators.readings import kept_condition
 from cohortclimate.functions.dates import compact_date
+from cohortclimate.operators.readings import kept_condition
 from cohortclimate.schemas import FEED_SCHEMA
+from cohortclimate.streaming.observations import VERSION_PREFIX, committed_versions
 
-OUTPUT_SCHEMA = ("station string, observation string, month date, rows long, n_values long, "
-                 "total long, late_rows long")
-STATE_SCHEMA = "rows long, n_values long, total long, late long, close_ms long"
-# Months are complete 30 days after their last day.
+KEY = ("station", "observation", "month")
+TOTALS_SCHEMA = ("station string, observation string, month date, rows long, n_values long, total long, "
+                 "late_rows long, close_at timestamp, newest timestamp, batch long")
 ALLOWANCE_DAYS = 30
 
 
 def monthly_rows(readings: DataFrame, first: str = "00000101", last: str = "99991231") -> DataFrame:
     """Clean readings with their month and the month's closing time."""
     day = compact_date(F.col("date"))
-    month = F.trunc(day, "month")
     close = F.timestamp_seconds(
-        F.unix_date(F.date_add(F.last_day(day), ALLOWANCE_DAYS + 1)).cast("long") * 86400)
+        F.unix_date(F.date_add(F.last_day(day), ALLOWANCE_DAYS)).cast("long") * 86400)
     return (readings.where(kept_condition(first, last))
-            .select("station", "observation", month.alias("month"), "value", "received_at",
-                    close.alias("close_at")))
-
-
-def _emit(station, observation, month, rows, n_values, total, late) -> pd.DataFrame:
-    return pd.DataFrame({"station": [station], "observation": [observation], "month": [month],
-                         "rows": [rows], "n_values": [n_values], "total": [total],
-                         "late_rows": [late]})
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    station, observation, month = key
-    if state.hasTimedOut:
-        rows, n_values, total, late, _ = state.get
-        state.remove()
-        yield _emit(station, observation, month, rows, n_values, total, late)
-        return
-    rows, n_values, total, late, close_ms = state.get if state.exists else (0, 0, 0, 0, None)
-    for pdf in batches:
-        on_time = pdf["received_at"] < pdf["close_at"]
-        late += int((~on_time).sum())
-        kept = pdf.loc[on_time, "value"]
-        rows += int(on_time.sum())
-        n_values += int(kept.notna().sum())
-        total += int(kept.fillna(0).astype("int64").sum())
-        if close_ms is None and len(pdf):
-            close_ms = int(pd.Timestamp(pdf["close_at"].iloc[0]).value // 1_000_000)
-    if close_ms <= state.getCurrentWatermarkMs():
-        # The month already closed: report what arrived now as a correction.
-        if state.exists:
-            state.remove()
-        if rows or late:
-            yield _emit(station, observation, month, rows, n_values, total, late)
-        return
-    state.update((rows, n_values, total, late, close_ms))
-    state.setTimeoutTimestamp(close_ms)
+            .select("station", "observation", F.trunc(day, "month").cast("date").alias("month"), "value",
+                    "received_at", close.alias("close_at")))
+
+
+def monthly_totals(rows: DataFrame) -> DataFrame:
+    """Counts and sums per station, element and month of the rows that arrived in time."""
+    on_time = F.col("received_at") < F.col("close_at")
+    return rows.groupBy(*KEY).agg(
+        F.count(F.when(on_time, 1)).alias("rows"),
+        F.count(F.when(on_time, F.col("value"))).alias("n_values"),
+        F.coalesce(F.sum(F.when(on_time, F.col("value"))), F.lit(0)).cast("long").alias("total"),
+        F.count(F.when(~on_time, 1)).alias("late_rows"),
+        F.max("close_at").alias("close_at"), F.max("received_at").alias("newest"))
 
 
 def stream_monthly_means(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                          glob: str | None = None, max_files_per_trigger: int | None = None,
-                         watermark_delay: str = "1 day", available_now: bool = True):
-    """Start the monthly-means stream writing Parquet to ``out_dir``; returns the query.
-
-    The watermark delay only decides how long after closing a month is
-    emitted and how far out of arrival order rows may come; which rows count
-    is fixed by the per-row rule.
-    """
-    # The state function runs in Python workers; ship this module with it so
-    # executors need no installed copy of the library.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+                         available_now: bool = True):
+    """Start the stream that keeps monthly totals in ``out_dir``; returns the query."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = monthly_rows(reader.parquet(source)).withWatermark("received_at", watermark_delay)
-    out = (rows.groupBy("station", "observation", "month")
-           .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                   GroupStateTimeout.EventTimeTimeout))
-    writer = (out.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+
+    def save(changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{out_dir}/{VERSION_PREFIX}{batch_id:012d}"))
+
+    writer = (monthly_totals(monthly_rows(reader.parquet(source))).writeStream.outputMode("update")
+              .foreachBatch(save).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _monthly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.schema(OUTPUT_SCHEMA).parquet(out_dir)
-            .groupBy("station", "observation", "month")
-            .agg(F.sum("rows").alias("rows"), F.sum("n_values").alias("n_values"),
-                 F.sum("total").alias("total"), F.sum("late_rows").alias("late_rows")))
+def _current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest totals of every month."""
+    versions = committed_versions(spark, out_dir)
+    if not versions:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    saved = spark.read.schema(TOTALS_SCHEMA).parquet(
+        *(f"{out_dir}/{VERSION_PREFIX}{version:012d}" for version in versions))
+    values = [name for name in saved.columns if name not in KEY]
+    return saved.groupBy(*KEY).agg(F.max_by(F.struct(*values), "batch").alias("t")).select(*KEY, "t.*")
 
 
-def closed_months(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Emitted months with at least one counted row, in the result columns."""
+def closed_months(spark: SparkSession, out_dir: str, feed_ended: bool = True) -> DataFrame:
+    """Closed months with at least one counted row; all months once the feed has ended."""
+    totals = _current_totals(spark, out_dir)
+    if not feed_ended:
+        now = totals.agg(F.max("newest")).first()[0]
+        totals = totals.where(F.col("close_at") <= F.lit(now))
     mean = F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values"))
-    return (_monthly_totals(spark, out_dir).where(F.col("rows") > 0)
-            .select("station", "observation", "month", "rows", "n_values",
-                    mean.alias("mean_value")))
+    return (totals.where(F.col("rows") > 0)
+            .select(*KEY, "rows", "n_values", mean.alias("mean_value")))
 
 
 def late_rows_dropped(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows dropped as too late, per station, element and month."""
-    return (_monthly_totals(spark, out_dir).where(F.col("late_rows") > 0)
-            .select("station", "observation", "month", "late_rows"))
+    return _current_totals(spark, out_dir).where(F.col("late_rows") > 0).select(*KEY, "late_rows")

@@ -85,10 +85,12 @@ def _read_parts(spark: SparkSession, paths: dict[str, str]) -> DataFrame | None:
     return spark.read.schema(_STORED_SCHEMA).parquet(*paths.values())
 
 
-def read_table_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The live keyed table (as of batches older than ``before`` if given), or None."""
+def read_table_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """The live keyed table (as of batches older than ``before`` if given); empty before any batch."""
     parts = _read_parts(spark, live_partitions(spark, table_dir, before))
-    return None if parts is None else parts.select(*TABLE_COLUMNS)
+    if parts is None:
+        parts = spark.createDataFrame([], _STORED_SCHEMA)
+    return parts.select(*TABLE_COLUMNS)
 
 
 def merge_into_table(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str,
