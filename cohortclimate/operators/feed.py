@@ -101,6 +101,23 @@ def late_reading_counts(readings: DataFrame, late_days: int = 30) -> DataFrame:
                     (F.col("late") / F.col("readings")).alias("late_share")))
 
 
+def late_share_by_month(readings: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per calendar month of arrival (UTC): readings, late ones and their share.
+
+    Rows without a valid date are left out; late is meant as in
+    :func:`late_reading_counts`.
+    """
+    day_us = DAY_SECONDS * 1_000_000
+    arrived = F.unix_micros(F.col("received_at"))
+    delay = arrived - F.unix_date(compact_date(F.col("date"))).cast("long") * day_us
+    # From the count of days, so that the session's time zone plays no part.
+    month = F.trunc(F.date_from_unix_date(F.floor(arrived / day_us).cast("int")), "month")
+    return (readings.where(is_compact_date(F.col("date")))
+            .groupBy(month.cast("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(delay > late_days * day_us).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("readings")))
+
+
 def stations_by_country(stations: DataFrame, members: DataFrame, countries: DataFrame) -> DataFrame:
     """Per two-letter country code: stations, labelled and popular stations.
 

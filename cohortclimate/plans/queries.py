@@ -353,6 +353,10 @@ def late_reading_counts(spark: SparkSession, root: str) -> DataFrame:
     return feed.late_reading_counts(inputs.feed(spark, root))
 
 
+def late_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return feed.late_share_by_month(inputs.feed(spark, root))
+
+
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into a stored keyed table and return the stored table."""
     out = new_run_dir(spark, "upsert_observations")

@@ -23,6 +23,13 @@ def test_groups_without_late_readings_are_listed(spark):
     assert got == {"A": (1, 0, -1), "B": (2, 1, 35)}
 
 
+def test_late_share_counts_by_arrival_month(spark):
+    rows = _readings(spark, [("A", "20200101", 1, "2020-01-31T00:00:00"), ("A", "20200101", 1, "2020-01-31T00:00:01"),
+                             ("B", "20200131", None, "2020-02-01T00:00:00"), ("B", "20200230", 1, "2020-03-05T00:00:00")])
+    got = [tuple(r) for r in feed.late_share_by_month(rows).orderBy("month").collect()]
+    assert got == [(dt.date(2020, 1, 1), 2, 1, 0.5), (dt.date(2020, 2, 1), 1, 0, 0.0)]
+
+
 def test_monthly_stream_keeps_readings_in_any_order(spark, scratch):
     batches = [[("A", "20200131", 10, "2020-02-20T00:00:00"), ("A", "20200630", 5, "2020-07-01T00:00:00")],
                # Arrived long before the newest reading above, on both sides of January's closing time.
