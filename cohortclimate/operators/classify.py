@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -214,75 +215,36 @@ def assemble(df: DataFrame, features: list[str] = FEATURES, out: str = "features
     return VectorAssembler(inputCols=features, outputCol=out).transform(df)
 
 
-def _margin(theta: np.ndarray, nfeat: int):
-    xs = [F.col(f"_x{j}") for j in range(nfeat)]
-    return F.col("_y") * (sum((F.lit(float(theta[j])) * xs[j] for j in range(nfeat)), F.lit(0.0))
-                          + F.lit(float(theta[nfeat])))
+def _svm_terms(data: DataFrame, points: list[np.ndarray], h: float, c: float):
+    """Smoothed and exact objectives at each point, plus gradient and Hessian at the first.
 
-
-def _huber_hinge(z, h: float):
-    quad = (z < 1) & (z > 1 - h)
-    return quad, F.when(z >= 1, 0.0).when(quad, (1 - z) * (1 - z) / (2 * h)).otherwise(1 - z - h / 2)
-
-
-def _reg(nfeat: int) -> np.ndarray:
-    reg = np.ones(nfeat + 1)
-    reg[-1] = 0.0
-    return reg
-
-
-def _terms_aggs(theta: np.ndarray, h: float, nfeat: int, tag: str) -> list:
-    z = _margin(theta, nfeat)
-    quad, loss = _huber_hinge(z, h)
-    dz = F.when(z >= 1, 0.0).when(quad, -(1 - z) / h).otherwise(-1.0)
-    xs = [F.col(f"_x{j}") for j in range(nfeat)] + [F.lit(1.0)]
-    curv = F.when(quad, 1.0 / h).otherwise(0.0)
-    aggs = [F.sum(loss).alias(f"{tag}l")]
-    aggs += [F.sum(dz * F.col("_y") * xs[j]).alias(f"{tag}g{j}") for j in range(nfeat + 1)]
-    aggs += [F.sum(curv * xs[j] * xs[k]).alias(f"{tag}h{j}_{k}")
-             for j in range(nfeat + 1) for k in range(j, nfeat + 1)]
-    return aggs
-
-
-def _terms_from(row, theta: np.ndarray, c: float, nfeat: int, tag: str):
-    reg = _reg(nfeat)
-    obj = 0.5 * float(np.sum(reg * theta * theta)) + c * float(row[f"{tag}l"] or 0.0)
-    grad = reg * theta + c * np.array([float(row[f"{tag}g{j}"] or 0.0) for j in range(nfeat + 1)])
-    hess = np.diag(reg)
-    for j in range(nfeat + 1):
-        for k in range(j, nfeat + 1):
-            v = c * float(row[f"{tag}h{j}_{k}"] or 0.0)
-            hess[j, k] += v
-            if j != k:
-                hess[k, j] += v
-    return obj, grad, hess
-
-
-def _newton_terms(data: DataFrame, theta: np.ndarray, h: float, c: float, nfeat: int):
-    """Smoothed objective, gradient and Hessian at theta, in one aggregation."""
-    row = data.agg(*_terms_aggs(theta, h, nfeat, "t")).collect()[0]
-    return _terms_from(row, theta, c, nfeat, "t")
-
-
-def _line_search(data: DataFrame, points: list[np.ndarray], h: float, c: float, nfeat: int):
-    """Smoothed and exact hinge objectives at each point, plus Newton terms at the first.
-
-    One aggregation; the first point is the full Newton step, accepted most
-    of the time, which then needs no further pass.
+    One pass over ``data`` (features, then the label as 1 or -1). The points are
+    data to a vectorised partial sum, so Spark compiles nothing new in a step.
+    The driver adds up one short array per partition.
     """
-    aggs = _terms_aggs(points[0], h, nfeat, "t")
-    for i, p in enumerate(points):
-        z = _margin(p, nfeat)
-        aggs += [F.sum(_huber_hinge(z, h)[1]).alias(f"l{i}"),
-                 F.sum(F.greatest(F.lit(0.0), 1 - z)).alias(f"e{i}")]
-    row = data.agg(*aggs).collect()[0]
-    reg = _reg(nfeat)
-    out = []
-    for i, p in enumerate(points):
-        penalty = 0.5 * float(np.sum(reg * p * p))
-        out.append((penalty + c * float(row[f"l{i}"] or 0.0),
-                    penalty + c * float(row[f"e{i}"] or 0.0)))
-    return out, _terms_from(row, points[0], c, nfeat, "t")
+    thetas = np.array(points)
+    width = thetas.shape[1]
+
+    def partial_sums(batches):
+        total = np.zeros(width + width * width + 2 * len(points))
+        for batch in batches:
+            *x, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            x = np.column_stack([*x, np.ones(len(y))])
+            z = y[:, None] * (x @ thetas.T)
+            quad = (z < 1) & (z > 1 - h)
+            hinge = np.maximum(0.0, 1 - z)
+            smooth = np.where(quad, hinge * hinge / (2 * h), np.where(z < 1, hinge - h / 2, 0.0))
+            slope = -y * np.minimum(hinge[:, 0] / h, 1.0)
+            total += np.concatenate([slope @ x, (x[quad[:, 0]].T @ x[quad[:, 0]]).ravel() / h,
+                                     smooth.sum(axis=0), hinge.sum(axis=0)])
+        yield pa.RecordBatch.from_pydict({"sums": [total.tolist()]})
+
+    sums = c * np.sum([part.sums for part in data.mapInArrow(partial_sums, "sums array<double>").collect()], axis=0)
+    gradient, hessian, smooth, exact = np.split(sums, np.cumsum([width, width * width, len(points)]))
+    reg = np.append(np.ones(width - 1), 0.0)  # the intercept is not regularised
+    penalty = 0.5 * (reg * thetas * thetas).sum(axis=1)
+    return (list(zip((penalty + smooth).tolist(), (penalty + exact).tolist())),
+            reg * thetas[0] + gradient, np.diag(reg) + hessian.reshape(width, width))
 
 
 class LinearSvmModel:
@@ -301,11 +263,10 @@ def linear_svm_fit(train: DataFrame, c: float = 0.1, features: list[str] = FEATU
 
     The hinge is replaced by a Huber-smoothed hinge whose quadratic zone
     shrinks step by step (continuation), and each stage is solved by damped
-    Newton steps. A step costs two distributed aggregations: the objective at
-    a few candidate step lengths, then objective, gradient and the 4 x 4
-    Hessian at the accepted point, so the driver only ever holds a few
-    numbers. The intercept is not
-    regularised. The smoothed objective never exceeds the hinge objective and
+    Newton steps. A step costs one distributed aggregation: the objective at a
+    few candidate step lengths, with gradient and Hessian at the full step, and
+    a second one only where a shorter step is taken. The driver only ever holds
+    a few numbers. The intercept is not regularised. The smoothed objective never exceeds the hinge objective and
     falls short of it by at most C n h / 2, so the minimiser of the last stage
     is within C n h / 2 of the hinge minimum; the point returned is the one
     with the lowest exact hinge objective among all accepted steps.
@@ -317,7 +278,7 @@ def linear_svm_fit(train: DataFrame, c: float = 0.1, features: list[str] = FEATU
     steps = (1.0, 0.5, 0.25, 0.1, 0.03, 0.01, 3e-3, 1e-3, 1e-4, 1e-5)
     best = (c * float(data.count()), theta)
     for h in smoothing:
-        obj, grad, hess = _newton_terms(data, theta, h, c, nfeat)
+        [(obj, _exact)], grad, hess = _svm_terms(data, [theta], h, c)
         for _ in range(max_newton):
             damping = 1e-9 * max(1.0, float(np.max(np.abs(np.diag(hess)))))
             try:
@@ -329,8 +290,7 @@ def linear_svm_fit(train: DataFrame, c: float = 0.1, features: list[str] = FEATU
             decrease = float(grad @ direction)
             if -decrease <= 1e-13 * max(1.0, abs(obj)):
                 break
-            trials, full_step = _line_search(data, [theta + t * direction for t in steps],
-                                             h, c, nfeat)
+            trials, *full_step = _svm_terms(data, [theta + t * direction for t in steps], h, c)
             accepted = [(t, exact) for t, (o, exact) in zip(steps, trials)
                         if o <= obj + 1e-4 * t * decrease]
             if not accepted:
@@ -340,7 +300,8 @@ def linear_svm_fit(train: DataFrame, c: float = 0.1, features: list[str] = FEATU
             if exact < best[0]:
                 best = (exact, theta)
             previous = obj
-            obj, grad, hess = full_step if t == steps[0] else _newton_terms(data, theta, h, c, nfeat)
+            obj = next(o for step, (o, _) in zip(steps, trials) if step == t)
+            grad, hess = full_step if t == steps[0] else _svm_terms(data, [theta], h, c)[1:]
             if previous - obj <= 1e-12 * max(1.0, abs(obj)):
                 break
     theta = best[1]

@@ -89,6 +89,10 @@ def fit_ensemble(labelled: DataFrame, unlabelled: DataFrame) -> Ensemble:
     scored = _tree(train, scored, 30, 10, "tree_leaf_pred", "tree_leaf_leaf")
     n_votes = sum(F.col(c).cast("int") for c in MEMBER_COLUMNS)
     scored = scored.withColumn("votes", n_votes).withColumn("is_popular", F.col("votes") >= 3)
+    # Every report reads the saved rows instead of scoring them again.
+    path = new_run_dir(scored.sparkSession, "scored_profiles")
+    scored.write.parquet(path)
+    scored = scored.sparkSession.read.schema(scored.schema).parquet(path)
     return Ensemble(split, nb_model, weights, scored)
 
 

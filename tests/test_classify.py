@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortclimate.operators import classify as C
+from cohortclimate.plans import classification
 
 
 def test_gaussian_nb_known_answer(spark):
@@ -125,3 +126,25 @@ def test_knn_with_a_heavily_repeated_training_point(spark):
            C.knn_vote(qdf, tdf, ["name", "station"], ["name", "station"], 5,
                       ["f1", "f2", "f3"]).collect()}
     assert got == _brute(queries, train, 5)
+
+
+def test_ensemble_vote_and_reports(spark):
+    # Two clouds of made-up profiles, warm ones popular, and three to be labelled.
+    rng = random.Random(4)
+    columns = "name string, station string, avg_tmax double, avg_tmin double, avg_prcp double"
+    rows = [(f"N{i}", f"S{i:03}", rng.gauss(28 if i % 2 else 8, 3), rng.gauss(18 if i % 2 else 0, 3),
+             rng.gauss(3, 1), bool(i % 2)) for i in range(60)]
+    labelled = spark.createDataFrame(rows, f"{columns}, is_popular boolean")
+    new = spark.createDataFrame([("W", "X1", 29.0, 19.0, 3.0), ("C", "X2", 7.0, -1.0, 3.0),
+                                 ("?", "X3", None, 1.0, 2.0)], columns)
+    ensemble = classification.fit_ensemble(labelled, new)
+    scored = ensemble.scored.collect()
+    assert len(scored) == 62
+    for row in scored:
+        votes = sum(row[member] for member in classification.MEMBER_COLUMNS)
+        assert (row.votes, row.is_popular) == (votes, votes >= 3)
+    assert {r.station: r.is_popular for r in classification.predictions(ensemble).collect()} == {"X1": True, "X2": False}
+    counts = {(r.kind, r.label): r["count"] for r in classification.class_counts(ensemble).collect()}
+    assert counts["actual", True] + counts["actual", False] == 12
+    assert counts["predicted", True] + counts["predicted", False] == 12
+    assert all(r.accuracy >= 0.9 for r in classification.accuracy(ensemble).collect())
