@@ -1,8 +1,8 @@
 """Remove long strings that an earlier document already has, byte for byte.
 
 Documents are indexed in batches, in order of their ids. The index is a family
-of sorted suffix tables: each batch adds one, is scanned against the existing
-ones, and tables of the same rank merge into one of the next, so a row is
+of sorted suffix tables: a new batch merges with the tables of equal rank, which
+finds what they share, and is scanned against the larger ones. A row is
 rewritten only as often as the number of batches can be halved.
 
 Suffixes are kept only where they start a *run*: neighbouring strings of
@@ -10,7 +10,8 @@ Suffixes are kept only where they start a *run*: neighbouring strings of
 have equal smallest fingerprints, so sampling loses no match, and a table has
 one row per 14 bytes of text or so. A run that an earlier document has whole is
 covered at once. Where documents only share its fingerprint, as at the ends of a
-copied passage, the strings inside the run are compared one by one.
+copied passage, the strings inside the run are compared one by one. The tables
+hold fingerprints and document ids only; places are looked up for shared ones.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ _WINDOW = LENGTH - INNER + 1
 _CHUNK = 1 << 20  # strings that are fingerprinted at once, whatever the length of a text
 _BASE = 0x9E3779B97F4A7C15
 _KEYS = f"{KEY[0]} long, {KEY[1]} long"
+_MARK = f"{_KEYS}, start int, inner long"
 _RUN = f"{_KEYS}, start int, strings int, inner long, whole long"
 _STRING = f"{_KEYS}, start int, inner long, string long"
 
@@ -57,64 +59,45 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def _repeated_spans(texts: DataFrame, batches: int) -> DataFrame:
     """Per document the (start, length) spans that an earlier one has."""
+    runs = written(texts.mapInArrow(_arrow(_runs), _RUN)
+                   .join(_shared_fingerprints(texts, batches), "inner", "left_semi"))
+    first = runs.groupBy("inner", "whole").agg(F.min(KEY[0]).alias("first"))
+    judged = runs.join(first, ["inner", "whole"])
+    whole = judged.where(F.col("first") < F.col(KEY[0])).select(
+        *KEY, "start", (F.col("strings") + LENGTH - 1).alias("length"))
+    spans = whole.unionByName(_shared_strings(texts, judged.where(F.col("first") == F.col(KEY[0]))))
+    return spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+
+
+def _shared_fingerprints(texts: DataFrame, batches: int) -> DataFrame:
+    """Fingerprints (``inner``) that documents of more than one id have."""
     cuts = texts.agg(F.percentile_approx(KEY[0], [k / batches for k in range(1, batches)], 10_000)).first()[0] \
         if batches > 1 else []
     edges = [None, *sorted(set(cuts or [])), None]
-    levels: list[tuple[int, DataFrame]] = []
-    whole, partial = [], []
+    levels: list[DataFrame | None] = []  # by rank; a table of rank r holds 2 ** r batches
+    shared = []
     for low, high in zip(edges[:-1], edges[1:]):
         inside = F.lit(True) if low is None else F.col(KEY[0]) > low
         inside = inside if high is None else inside & (F.col(KEY[0]) <= high)
-        runs = written(texts.where(inside).mapInArrow(_arrow(_runs), _RUN))
-        levels.append((0, _suffix_table(runs)))
-        found = written(_scan(runs, [table for _, table in levels]))
-        whole.append(found.where("covered").select(*KEY, "start", (F.col("strings") + LENGTH - 1).alias("length")))
-        partial.append(found.where("not covered").select(*KEY, "start", "strings", "inner"))
-        levels = _merged(levels)
-    unclear = reduce(DataFrame.unionByName, partial)
-    spans = reduce(DataFrame.unionByName, whole).unionByName(
-        _shared_strings(texts, unclear, reduce(DataFrame.unionByName, (table for _, table in levels))))
-    return spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-
-
-def _suffix_table(runs: DataFrame) -> DataFrame:
-    """The first place of every distinct run, in order of fingerprint."""
-    place = F.struct(*KEY, "start", "strings")
-    return written(runs.groupBy("inner", "whole").agg(F.min(place).alias("place"))
-                   .sortWithinPartitions("inner", "whole"))
-
-
-def _merged(levels: list[tuple[int, DataFrame]]) -> list[tuple[int, DataFrame]]:
-    """Merge tables of equal rank until all ranks differ."""
-    while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
-        rank, newer = levels.pop()
-        older = levels.pop()[1]
-        levels.append((rank + 1, written(
-            older.unionByName(newer).groupBy("inner", "whole").agg(F.min("place").alias("place"))
-            .sortWithinPartitions("inner", "whole"))))
-    return levels
-
-
-def _scan(runs: DataFrame, tables: list[DataFrame]) -> DataFrame:
-    """Runs that share a fingerprint with an earlier document; ``covered`` if it has the whole run."""
-    known = reduce(DataFrame.unionByName, tables).select("inner", "whole", F.col(f"place.{KEY[0]}").alias("first"))
-    alike = known.groupBy("inner").agg(F.min("first").alias("first"))
-    # Most fingerprints occur in one document only and end here.
-    touched = runs.join(alike, "inner").where(F.col("first") < F.col(KEY[0])).drop("first")
-    same = known.groupBy("inner", "whole").agg(F.min("first").alias("first"))
-    return (touched.join(same, ["inner", "whole"], "left")
-            .select(*KEY, "start", "strings", "inner",
-                    F.coalesce(F.col("first") < F.col(KEY[0]), F.lit(False)).alias("covered")))
-
-
-def _shared_strings(texts: DataFrame, unclear: DataFrame, table: DataFrame) -> DataFrame:
-    """Single strings of unclear runs that an earlier document has."""
-    sources = (table.join(unclear.select("inner").distinct(), "inner", "left_semi")
-               .select("place.*", "inner"))
-    places = (unclear.unionByName(sources).distinct()
-              .groupBy(*KEY).agg(F.collect_list(F.struct("start", "strings", "inner")).alias("runs")))
+        marks = texts.where(inside).mapInArrow(_arrow(_marks), _MARK)
+        rank = levels.index(None) if None in levels else len(levels)
+        merging, levels[:rank] = levels[:rank], [None] * rank
+        table = written(reduce(DataFrame.unionByName, merging, marks.select(
+            "inner", F.col(KEY[0]).alias("first"), F.col(KEY[0]).alias("last")))
+            .groupBy("inner").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .sortWithinPartitions("inner"))
+        shared += [table.join(older, "inner", "left_semi") for older in levels[rank + 1:] if older is not None]
+        levels[rank:rank + 1] = [table]
+    shared += [table.where("first < last") for table in levels if table is not None]
+    return reduce(DataFrame.unionByName, (table.select("inner") for table in shared))
+
+
+def _shared_strings(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Single strings of the runs that an earlier document has."""
+    places = runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "strings", "inner")).alias("runs"))
     strings = written(join_keyed(texts, places, "inner").mapInArrow(_arrow(_strings), _STRING))
-    first = strings.groupBy("inner", "string").agg(F.min(KEY[0]).alias("first"))
+    first = (strings.groupBy("inner", "string").agg(F.min(KEY[0]).alias("first"), F.max(KEY[0]).alias("last"))
+             .where("first < last").drop("last"))
     return (strings.join(first, ["inner", "string"]).where(F.col("first") < F.col(KEY[0]))
             .select(*KEY, "start", F.lit(LENGTH).alias("length")))
 
@@ -175,6 +158,13 @@ def _runs(row: dict) -> Iterator[dict[str, np.ndarray]]:
                "whole": prints.of(starts, ends + LENGTH - 1).view(np.int64)}
 
 
+def _marks(row: dict) -> Iterator[dict[str, np.ndarray]]:
+    """The fingerprints of a document, each once for a piece of its text."""
+    for runs in _runs(row):
+        inner, at = np.unique(runs["inner"], return_index=True)
+        yield {"start": runs["start"][at], "inner": inner}
+
+
 def _strings(row: dict) -> Iterator[dict[str, np.ndarray]]:
     """Every string inside the listed runs of a document."""
     runs = sorted((run["start"], run["strings"], run["inner"]) for run in row["runs"])
