@@ -29,3 +29,20 @@ def t_two_sided(t: Column, df: Column) -> Column:
 def f_upper_tail(w: Column, df1: Column, df2: Column) -> Column:
     """P(F > w) for the F distribution with (df1, df2) degrees of freedom."""
     return regularized_beta(df2 / (df2 + df1 * w), df2 / 2.0, df1 / 2.0)
+
+
+def t_bound(confidence: float, df: Column) -> Column:
+    """The t with P(|T| <= t) = ``confidence`` for Student's t with ``df`` degrees of freedom.
+
+    Halves the range of t^2 / (df + t^2), whose distribution is a beta, 100 times.
+    """
+    def halved(state: Column, _: Column) -> Column:
+        middle = (state["low"] + state["high"]) / 2
+        below = regularized_beta(middle, F.lit(0.5), df / 2.0) < confidence
+        return F.struct(F.when(below, middle).otherwise(state["low"]).alias("low"),
+                        F.when(below, state["high"]).otherwise(middle).alias("high"))
+
+    share = F.aggregate(F.sequence(F.lit(1), F.lit(100)),
+                        F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high")),
+                        halved, lambda state: state["high"])
+    return F.when(df > 0, F.sqrt(df * share / (1 - share)))

@@ -131,7 +131,7 @@ def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str],
                       *[F.max(f).alias(f"hi_{f}") for f in features]).collect()[0]
     n = stats["n"]
     spark = queries.sparkSession
-    if n == 0:
+    if n == 0 or queries.isEmpty():
         return queries.select(*query_keys, F.lit(0).alias("taken"), F.lit(0).alias("votes"))
     qstats = queries.agg(*[F.min(f).alias(f"lo_{f}") for f in features],
                          *[F.max(f).alias(f"hi_{f}") for f in features]).collect()[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortclimate.functions.tails import f_upper_tail, t_two_sided
+from cohortclimate.functions.tails import f_upper_tail, t_bound, t_two_sided
 from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.operators.quantiles import exact_quantiles
 
@@ -77,21 +77,43 @@ def _two_groups(long: DataFrame, tests: list[str], side: Column) -> DataFrame:
     return long.where(v.isNotNull() & side.isNotNull()).groupBy(*tests).agg(*aggs)
 
 
-def t_test(long: DataFrame, tests: list[str], side: Column) -> DataFrame:
-    """Two-sided Student t-test with pooled variance, side 1 minus side 2.
+def _differences(long: DataFrame, tests: list[str], side: Column) -> DataFrame:
+    """Per test group: n, difference of means (side 1 minus side 2), its standard error and df1.
 
-    Null statistic, p_value and verdict when df < 1, a side is empty or the
-    pooled variance is 0; verdict is 'reject' when p_value < 0.05.
+    The error pools both variances. It is null when df1 < 1, a side is empty or
+    the pooled variance is 0.
     """
-    g = _two_groups(long, tests, side)
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     df = n1 + n2 - 2
     pooled = ((n1 - 1) * F.coalesce(F.col("var1"), F.lit(0.0))
               + (n2 - 1) * F.coalesce(F.col("var2"), F.lit(0.0))) / df
-    ok = (df >= 1) & (F.col("n1") > 0) & (F.col("n2") > 0) & (pooled > 0)
-    t = F.when(ok, (F.col("mean1") - F.col("mean2")) / F.sqrt(pooled * (1.0 / n1 + 1.0 / n2)))
-    out = g.select(*tests, (F.col("n1") + F.col("n2")).alias("n"), t.alias("statistic"),
-                   df.alias("df1"))
+    ok = (df >= 1) & (n1 > 0) & (n2 > 0) & (pooled > 0)
+    return _two_groups(long, tests, side).select(
+        *tests, (F.col("n1") + F.col("n2")).alias("n"), (F.col("mean1") - F.col("mean2")).alias("difference"),
+        F.when(ok, F.sqrt(pooled * (1.0 / n1 + 1.0 / n2))).alias("std_error"), df.alias("df1"))
+
+
+def difference_intervals(long: DataFrame, tests: list[str], side: Column,
+                         confidence: float = 1 - ALPHA) -> DataFrame:
+    """Confidence interval of the difference of means, side 1 minus side 2.
+
+    Zero lies outside it exactly when ``t_test`` rejects at 1 - ``confidence``.
+    """
+    margin = t_bound(confidence, F.col("df1")) * F.col("std_error")
+    return _differences(long, tests, side).select(
+        *tests, "n", "difference", "std_error", "df1",
+        (F.col("difference") - margin).alias("lower"), (F.col("difference") + margin).alias("upper"))
+
+
+def t_test(long: DataFrame, tests: list[str], side: Column) -> DataFrame:
+    """Two-sided Student t-test with pooled variance, side 1 minus side 2.
+
+    Null statistic, p_value and verdict when df < 1, a side is empty or the
+    pooled variance is 0; verdict is 'reject' when p_value < 0.05.
+    """
+    g = _differences(long, tests, side)
+    t = F.col("difference") / F.col("std_error")
+    out = g.select(*tests, "n", t.alias("statistic"), "df1")
     p = t_two_sided(F.col("statistic"), F.col("df1"))
     return (out.withColumn("p_value", p)
             .withColumn("verdict", F.when(F.col("p_value").isNotNull(),

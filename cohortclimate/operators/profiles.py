@@ -11,7 +11,9 @@ and row counts equal those over the joined rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortclimate.operators.joins import bounded_broadcast
@@ -118,3 +120,45 @@ def station_coverage(kept: DataFrame, stations: DataFrame) -> DataFrame:
                     (F.col("rows") * F.col("copies")).alias("rows"),
                     F.col("days").cast("long").alias("days"),
                     (F.col("days") / year_days).alias("share")))
+
+
+def span_profiles(observations: DataFrame, spans: list[tuple[datetime.date, datetime.date]]) -> DataFrame:
+    """Profiles as in ``station_profiles``, one per date span that has all three elements.
+
+    ``observations`` are extracted rows, ``spans`` their first and last days,
+    which may overlap.
+    """
+    ends = F.array(*[F.struct(F.lit(first).alias("span_start"), F.lit(last).alias("span_end"))
+                     for first, last in spans])
+    inside = (observations.select("name", "station", "observation", "value", "date", F.explode(ends).alias("span"))
+              .where(F.col("date").between(F.col("span.span_start"), F.col("span.span_end")))
+              .select("span.*", "name", "station", "observation", "value"))
+    keys = ["span_start", "span_end", "name", "station"]
+    rows, means = [], []
+    for measure in MEASURES:
+        is_element = F.col("observation") == MEASURE_ELEMENT[measure]
+        rows.append(F.count(F.when(is_element, 1)).alias(f"{measure}_rows"))
+        means.append((F.avg(F.when(is_element, F.col("value"))) / MEASURE_DIVISOR[measure]).alias(measure))
+    complete = F.least(*[f"{measure}_rows" for measure in MEASURES]) > 0
+    return inside.groupBy(*keys).agg(*rows, *means).where(complete).select(*keys, *MEASURES)
+
+
+def monthly_cycle(kept: DataFrame, stations: DataFrame, members: DataFrame) -> DataFrame:
+    """Mean of each measure per labelled (name, station) and calendar month, all years together.
+
+    Only stations with a profile count. Columns: name, station, cohort, month,
+    measure, value.
+    """
+    monthly = (kept.groupBy("station", "observation", F.month("date").alias("month"))
+               .agg(F.avg("value").alias("mean")))
+    # At most 36 rows per station, so a station's elements can be looked at together.
+    elements = F.size(F.collect_set("observation").over(Window.partitionBy("station")))
+    profiled = monthly.withColumn("elements", elements).where(F.col("elements") == len(MEASURES))
+    labels = stations.select("name", "station").distinct().join(
+        bounded_broadcast(members.select("station", "cohort")), "station")
+    measure, divisor = F.lit(None), F.lit(None)
+    for name, element in MEASURE_ELEMENT.items():
+        measure = F.when(F.col("observation") == element, name).otherwise(measure)
+        divisor = F.when(F.col("observation") == element, float(MEASURE_DIVISOR[name])).otherwise(divisor)
+    return profiled.where("mean is not null").join(bounded_broadcast(labels), "station").select(
+        "name", "station", "cohort", "month", measure.alias("measure"), (F.col("mean") / divisor).alias("value"))

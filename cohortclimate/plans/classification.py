@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from cohortclimate.sources.files import write_json
 
 KEYS = list(PROFILE_KEY)
 MEMBER_COLUMNS = ("nb_pred", "knn_pred", "svm_pred", "tree_depth_pred", "tree_leaf_pred")
+TREES = ("tree_max_depth", "tree_min_leaf")
 SVM_C = 0.1
 
 
@@ -33,17 +35,26 @@ def split_profiles(labelled: DataFrame, seed: int = 42, fraction: float = 0.2) -
     return exact_split(labelled, KEYS, fraction, seed).checkpoint()
 
 
-def _training_rows(split: DataFrame) -> DataFrame:
+def training_rows(split: DataFrame) -> DataFrame:
+    """Complete training rows of a split, kept for the members that read them repeatedly."""
     train = C.complete_rows(split.where(F.col("split") == "train"))
     return C.right_size(train, train.count()).persist()
 
 
+@dataclass
+class Members:
+    """The five fitted members; ``trees`` is empty when there was no training row."""
+    train: DataFrame
+    nb_model: DataFrame
+    svm_weights: list[tuple[str, float]]
+    trees: tuple[DecisionTreeClassificationModel, ...]
+
+
 @dataclass
 class Ensemble:
     """Fitted members and every scored row with each member's prediction."""
     split: DataFrame
-    nb_model: DataFrame
-    svm_weights: list[tuple[str, float]]
+    members: Members
     scored: DataFrame
 
 
@@ -64,36 +75,68 @@ def _tree(train: DataFrame, rows: DataFrame, depth: int, min_leaf: int, out: str
     return C.tree_predict(rows, model, out, leaf)
 
 
+def fit_members(train: DataFrame) -> Members:
+    """Fit every member on the same complete, labelled rows."""
+    trees = () if train.isEmpty() else (C.tree_fit(train, max_depth=4, min_leaf=1),
+                                        C.tree_fit(train, max_depth=30, min_leaf=10))
+    return Members(train, C.gaussian_nb_fit(train).persist(), _svm(train), trees)
+
+
+def save_members(members: Members, path: str) -> None:
+    """Write the fitted members below ``path``, a folder that does not exist yet."""
+    members.train.select(*KEYS, *MEASURES, C.LABEL).write.parquet(f"{path}/neighbours")
+    members.nb_model.write.parquet(f"{path}/naive_bayes")
+    spark = members.train.sparkSession
+    spark.createDataFrame(members.svm_weights, "feature string, weight double").write.parquet(f"{path}/svm")
+    for name, tree in zip(TREES, members.trees):
+        tree.save(f"{path}/{name}")
+
+
+def load_members(spark: SparkSession, path: str) -> Members:
+    """Read back what ``save_members`` wrote."""
+    train = spark.read.parquet(f"{path}/neighbours")
+    trees = () if train.isEmpty() else tuple(
+        DecisionTreeClassificationModel.load(f"{path}/{name}") for name in TREES)
+    weights = [(r["feature"], r["weight"]) for r in spark.read.parquet(f"{path}/svm").collect()]
+    return Members(train, spark.read.parquet(f"{path}/naive_bayes"), weights, trees)
+
+
+def member_votes(members: Members, rows: DataFrame) -> DataFrame:
+    """Rows without a null feature, with each member's prediction, ``votes`` and ``is_popular``.
+
+    Each distinct point is judged once, so equal features get equal predictions
+    and repeated rows stay as they are. A training row is its own nearest neighbour.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    placed = C.complete_rows(rows).withColumn("_point", F.concat_ws(" ", *C.FEATURES))
+    points = placed.select("_point", *C.FEATURES).dropDuplicates(["_point"]).checkpoint()
+    near = C.knn_vote(points, members.train, ["_point"], KEYS, k=5).select(
+        "_point", (F.col("votes") * 2 > F.col("taken")).alias("knn_pred"))
+    judged = C.gaussian_nb_predict(points, members.nb_model, "nb_pred").join(near, "_point")
+    judged = C.linear_predict(judged, members.svm_weights, "svm_pred")
+    for i, out in enumerate(("tree_depth_pred", "tree_leaf_pred")):
+        judged = (C.tree_predict(judged, members.trees[i], out) if members.trees
+                  else judged.withColumn(out, F.lit(False)))
+    votes = sum(F.col(c).cast("int") for c in MEMBER_COLUMNS)
+    judged = judged.select("_point", *MEMBER_COLUMNS, votes.alias("votes"), (votes >= 3).alias("is_popular"))
+    return placed.join(judged, "_point").drop("_point")
+
+
 def fit_ensemble(labelled: DataFrame, unlabelled: DataFrame) -> Ensemble:
     """Split the labelled profiles, fit the five members and score every row.
 
     Scored rows are the split rows and the unlabelled profiles, all with no
-    null feature; unlabelled rows get split 'score'. A training row is its
-    own nearest neighbour.
+    null feature; unlabelled rows get split 'score'.
     """
     split = split_profiles(labelled)
-    train = _training_rows(split)
-    scored_rows = (C.complete_rows(split).select(*KEYS, *MEASURES, "split")
-                   .unionByName(C.complete_rows(unlabelled).select(*KEYS, *MEASURES)
-                                .withColumn("split", F.lit("score"))))
-    rows = C.right_size(scored_rows, scored_rows.count()).checkpoint()
-    nb_model = C.gaussian_nb_fit(train).persist()
-    scored = C.gaussian_nb_predict(rows, nb_model, "nb_pred")
-    votes = C.knn_vote(rows.select(*KEYS, *MEASURES), train, KEYS, KEYS, k=5)
-    scored = (scored.join(votes, KEYS, "left")
-              .withColumn("knn_pred", F.coalesce(F.col("votes") * 2 > F.col("taken"), F.lit(False)))
-              .drop("votes", "taken"))
-    weights = _svm(train)
-    scored = C.linear_predict(scored, weights, "svm_pred")
-    scored = _tree(train, scored, 4, 1, "tree_depth_pred", "tree_depth_leaf")
-    scored = _tree(train, scored, 30, 10, "tree_leaf_pred", "tree_leaf_leaf")
-    n_votes = sum(F.col(c).cast("int") for c in MEMBER_COLUMNS)
-    scored = scored.withColumn("votes", n_votes).withColumn("is_popular", F.col("votes") >= 3)
+    members = fit_members(training_rows(split))
+    scored = member_votes(members, split.select(*KEYS, *MEASURES, "split").unionByName(
+        unlabelled.select(*KEYS, *MEASURES).withColumn("split", F.lit("score"))))
     # Every report reads the saved rows instead of scoring them again.
     path = new_run_dir(scored.sparkSession, "scored_profiles")
     scored.write.parquet(path)
     scored = scored.sparkSession.read.schema(scored.schema).parquet(path)
-    return Ensemble(split, nb_model, weights, scored)
+    return Ensemble(split, members, scored)
 
 
 @dataclass
@@ -164,16 +207,6 @@ def prediction_records(df: DataFrame, path: str, digits: int = 10) -> None:
     write_json(rounded, path, keep_nulls=True)
 
 
-def score_profiles(ens: Ensemble, profiles: DataFrame) -> DataFrame:
-    """Apply the fitted vote to other profiles, such as the random cohort.
-
-    Rows already scored keep their prediction; others are scored by joining on
-    the key, so the random cohort takes the predictions of the same profiles.
-    """
-    scored = ens.scored.select(*KEYS, "is_popular")
-    return C.complete_rows(profiles).join(scored, KEYS, "left")
-
-
 # --------------------------------------------------------- named queries
 
 def train_valid_split(spark: SparkSession, root: str) -> DataFrame:
@@ -182,13 +215,13 @@ def train_valid_split(spark: SparkSession, root: str) -> DataFrame:
 
 def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
     split = split_profiles(profile_sets(spark, root).labelled)
-    return C.gaussian_nb_fit(_training_rows(split))
+    return C.gaussian_nb_fit(training_rows(split))
 
 
 def knn_classify(spark: SparkSession, root: str) -> DataFrame:
     sets = profile_sets(spark, root)
     split = split_profiles(sets.labelled)
-    train = _training_rows(split)
+    train = training_rows(split)
     queries = C.complete_rows(sets.unlabelled)
     votes = C.knn_vote(queries.select(*KEYS, *MEASURES), train, KEYS, KEYS, k=5)
     return votes.select(*KEYS, "votes", (F.col("votes") * 2 > F.col("taken")).alias("is_popular"))
@@ -196,14 +229,14 @@ def knn_classify(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_svm(spark: SparkSession, root: str) -> DataFrame:
     split = split_profiles(profile_sets(spark, root).labelled)
-    weights = _svm(_training_rows(split))
+    weights = _svm(training_rows(split))
     return spark.createDataFrame(weights, "feature string, weight double")
 
 
 def _tree_query(spark: SparkSession, root: str, depth: int, min_leaf: int) -> DataFrame:
     sets = profile_sets(spark, root)
     split = split_profiles(sets.labelled)
-    train = _training_rows(split)
+    train = training_rows(split)
     rows = (C.complete_rows(split).select(*KEYS, *MEASURES, "split")
             .unionByName(C.complete_rows(sets.unlabelled)
                          .select(*KEYS, *MEASURES).withColumn("split", F.lit("score"))))
@@ -246,7 +279,7 @@ def classify_stations(spark: SparkSession, root: str) -> DataFrame:
     write_json(class_counts(ens), f"{out}/class_counts")
     random_cohort = seeded_sample(sets.profiles, KEYS, inputs.RANDOM_RATE, inputs.RANDOM_SEED,
                                   inputs.RANDOM_CAP)
-    random_scored = score_profiles(ens, random_cohort)
+    random_scored = member_votes(ens.members, random_cohort)
     prediction_records(random_scored, f"{out}/random_predictions")
     schema = ("name string, station string, avg_tmax double, avg_tmin double, avg_prcp double, "
               "is_popular boolean")

@@ -7,11 +7,14 @@ wrote, read back with its declared schema.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortclimate.operators import approx, cohorts, feed, profiles, readings
+from cohortclimate.operators import cities
 from cohortclimate.operators import distributions as dist
 from cohortclimate.operators import inference, ranking, upsert
 from cohortclimate.operators.describe import summary, table_shape, to_long
@@ -37,6 +40,9 @@ EXTRACTED_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
 ])
 
+# Two halves of the extracted years, compared by default.
+PERIODS = ((date(2015, 1, 1), date(2016, 12, 31)), (date(2017, 1, 1), date(2018, 12, 31)))
+
 
 # ----------------------------------------------------------------- extraction
 
@@ -134,6 +140,19 @@ def station_profiles_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     return profiles.station_profiles(kept, inputs.station_rows(spark, root))
 
 
+def station_profiles_windowed(spark: SparkSession, root: str,
+                              spans: tuple[tuple[date, date], ...] = PERIODS) -> DataFrame:
+    """Profiles per date span, from observations that are extracted once."""
+    return profiles.span_profiles(extract_observations(spark, root), list(spans))
+
+
+def cohort_seasonal_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and deviation of each measure per cohort and calendar month."""
+    cycle = profiles.monthly_cycle(inputs.kept(spark, root), inputs.station_rows(spark, root),
+                                   inputs.members(spark, root))
+    return summary(cycle, ["cohort", "month", "measure"], digits=None)
+
+
 def incomplete_stations(spark: SparkSession, root: str) -> DataFrame:
     return profiles.incomplete_stations(inputs.kept(spark, root), inputs.station_rows(spark, root))
 
@@ -192,16 +211,15 @@ def load_labelled_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def load_cohort_folders(spark: SparkSession, popular_dir: str, unpopular_dir: str) -> DataFrame:
     """Stack two cohort folders by column name with an ``is_popular`` label."""
-    parts = []
-    for path, flag in ((popular_dir, True), (unpopular_dir, False)):
-        df = files.read_json_directory(spark, path)
-        for c in ("name", "station", *MEASURES):
-            if c not in df.columns:
-                df = df.withColumn(c, F.lit(None))
-        parts.append(df.withColumn("is_popular", F.lit(flag)))
-    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    return stacked.select(F.col("name").cast("string"), F.col("station").cast("string"),
-                          *[F.col(m).cast("double").alias(m) for m in MEASURES], "is_popular")
+    return (load_profile_folder(spark, popular_dir).withColumn("is_popular", F.lit(True))
+            .unionByName(load_profile_folder(spark, unpopular_dir).withColumn("is_popular", F.lit(False))))
+
+
+def load_profile_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The profiles of one folder; a column that no file has is null."""
+    df = files.read_json_directory(spark, path)
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in PROFILE_SCHEMA])
 
 
 def unlabelled_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -316,9 +334,19 @@ def t_test(spark: SparkSession, root: str) -> DataFrame:
         "stage", "measure", "n", "statistic", "df1", "p_value", "verdict")
 
 
+def cohort_difference_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """95% confidence interval of popular minus unpopular, per stage and measure."""
+    staged = _staged(inputs.cohort_long(spark, root))
+    return inference.difference_intervals(staged, ["stage", "measure"], F.col("cohort") == "popular")
+
+
 def infer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """All test results in one table: normality, Levene and t-test rows."""
-    long = inputs.cohort_long(spark, root).persist()
+    return all_tests(inputs.cohort_long(spark, root).persist())
+
+
+def all_tests(long: DataFrame) -> DataFrame:
+    """Results of every test on cohort, measure and value, one row per test."""
     staged = _staged(long)
     norm = (inference.normality(_staged(_with_combined(long)), ["stage", "cohort", "measure"])
             .select(F.lit("normality").alias("test"), "stage", "cohort", "measure", "n",
@@ -428,3 +456,18 @@ def ranking_latest(spark: SparkSession, root: str) -> DataFrame:
     latest.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
+
+
+def ranked_city_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Climate of every city of the current ranking; writes the ranking as CSV in three lengths."""
+    ranked = ranking_latest(spark, root)
+    out = new_run_dir(spark, "ranked_city_climate")
+    for length in (35, 50, 65):
+        files.write_csv(ranked.where(F.col("rank") <= length), f"{out}/top_{length}", sort_by=["rank"])
+    return cities.city_climate(ranked, read_table(spark, root, "cohort_members"), inputs.members(spark, root),
+                               inputs.cohort_profiles(spark, root))
+
+
+def arrivals_climate_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of arrivals with each climate measure over the ranked cities."""
+    return cities.arrivals_correlation(ranked_city_climate(spark, root))
