@@ -6,6 +6,10 @@ topic has its target share of all tokens. A document is then sampled with a
 probability in proportion to its cell's scale, so the expected tokens of the
 sample have the fitted shares.
 
+The sample's size is given. A value with fewer tokens than its share of the
+sample stays whole and the others make up for it, so a rare value never shrinks
+the sample.
+
 Only the table of cells is iterated on; its steps are partial sums and joins,
 and each round is checkpointed so that its plan stays short.
 """
@@ -13,7 +17,7 @@ and each round is checkpointed so that its plan stays short.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +31,12 @@ STRATA = ("source", "lang", "topic")
 # Targets flatten the natural shares by this power: 1 keeps them, 0 makes them equal.
 FLATTENING = 0.9
 TOLERANCE, MAX_ROUNDS = 0.001, 30
+# Share of all tokens that a balanced mix keeps.
+KEPT = 0.7
+# Cells beside whole ones keep at least this part of the rate that their values need.
+LEAST = 0.1
+# Fitting ends when a round leaves more than this part of the gap.
+STALLED = 0.95
 
 # Marker patterns of topics, tried in this order.
 TOPICS = (
@@ -44,28 +54,45 @@ def topic(text: Column) -> Column:
 
 
 def mixing_rates(measured: DataFrame, targets: dict[str, DataFrame] | None = None,
-                 strata: tuple[str, ...] = STRATA, tokens: str = "n_tokens") -> DataFrame:
-    """Per cell: its ``tokens`` and the ``rate`` in (0, 1] at which to sample it.
+                 strata: tuple[str, ...] = STRATA, tokens: str = "n_tokens",
+                 keep: float | None = None) -> DataFrame:
+    """Per cell: its ``tokens`` and the ``rate`` in [0, 1] at which to sample it.
 
     ``targets`` gives per stratum a table (value, share). Without one, and for
     values it leaves out, a value's share is its natural share of tokens to the
     power ``FLATTENING``. Shares are scaled to a sum of 1. Null is a value like
     any other. Cells without tokens get the rate 1,
     as their documents do not change the mix. An empty table gives no cells.
+
+    ``keep`` is the share of all tokens to sample. Values too small for their
+    target are then sampled whole. Where the targets of several strata exclude
+    each other, the rates come as close as they can. Without ``keep`` every
+    target is met exactly, and the rarest value limits the size of the sample.
     """
     ensure_checkpoint_dir(measured.sparkSession)
-    cells = (measured.groupBy(*strata).agg(F.sum(F.coalesce(tokens, F.lit(0))).alias("tokens"))
-             .withColumn("fitted", F.col("tokens").cast("double")).checkpoint())
+    cells = measured.groupBy(*strata).agg(F.sum(F.coalesce(tokens, F.lit(0))).alias("tokens")).checkpoint()
+    for name in strata:
+        cells = _with_share(cells, name, (targets or {}).get(name))
+    wanted = reduce(and_, (F.col(f"_share_{name}") > 0 for name in strata))
+    cells = cells.withColumn("fitted", F.when(wanted, F.col("tokens")).otherwise(0).cast("double")).checkpoint()
+    total, available = cells.agg(F.sum("tokens"), F.sum("fitted")).first()
+    size = min((1.0 if keep is None else keep) * (total or 0), available or 0.0)
     for name in strata:
-        cells = _with_target(cells, name, (targets or {}).get(name))
+        cells = _with_target(cells, name, size, whole=keep is not None)
+    cells = (cells.withColumn("held", reduce(or_, (F.col(f"_whole_{name}") for name in strata)))
+             .withColumn("most", F.when(F.lit(keep is not None), F.col("tokens").cast("double")))
+             .withColumn("least", F.col("most") * LEAST * F.least(F.lit(1.0), *(f"_rate_{name}" for name in strata)))
+             .checkpoint())
+    gap = float("inf")
     for _ in range(MAX_ROUNDS):
         for name in strata:
             cells = _scaled(cells, name)
         cells = cells.checkpoint()
-        if _largest_gap(cells, strata) <= TOLERANCE:
+        before, gap = gap, _largest_gap(cells, strata)
+        if gap <= TOLERANCE or gap > STALLED * before:
             break
     ratio = F.when(F.col("tokens") > 0, F.col("fitted") / F.col("tokens"))
-    top = cells.agg(F.max(ratio)).first()[0] or 1.0
+    top = (cells.agg(F.max(ratio)).first()[0] or 1.0) if keep is None else 1.0
     return cells.select(*strata, "tokens", F.coalesce(ratio / F.lit(top), F.lit(1.0)).alias("rate"))
 
 
@@ -90,8 +117,8 @@ def measured_documents(docs: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("n_tokens", F.size(spaced_words(F.col(text))).cast("long")))
 
 
-def _with_target(cells: DataFrame, name: str, target: DataFrame | None) -> DataFrame:
-    """Add the tokens that the cells of each value of a stratum should sum to."""
+def _with_share(cells: DataFrame, name: str, target: DataFrame | None) -> DataFrame:
+    """Add the share that each value of a stratum should have, not yet scaled to a sum of 1."""
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     values = cells.groupBy(F.col(name).alias("_value")).agg(F.sum("tokens").alias("_mass"))
     share = F.pow(F.col("_mass") / F.lit(max(total, 1)), F.lit(FLATTENING))
@@ -99,24 +126,52 @@ def _with_target(cells: DataFrame, name: str, target: DataFrame | None) -> DataF
         given = target.select(F.col("value").alias("_given"), F.col("share").alias("_share"))
         values = values.join(given, F.col("_value").eqNullSafe(F.col("_given")), "left")
         share = F.coalesce("_share", share)
-    values = values.select("_value", share.alias("_wanted")).where("_wanted > 0")
-    all_shares = values.agg(F.sum("_wanted")).first()[0] or 1.0
-    wanted = values.select("_value", (F.col("_wanted") * F.lit(total / all_shares)).alias(f"_to_{name}"))
-    return (cells.join(wanted, cells[name].eqNullSafe(wanted["_value"]), "left").drop("_value")
-            .fillna(0.0, [f"_to_{name}"]))
+    values = values.select("_value", share.alias(f"_share_{name}"))
+    return cells.join(values, cells[name].eqNullSafe(values["_value"]), "left").drop("_value")
+
+
+def _with_target(cells: DataFrame, name: str, size: float, whole: bool) -> DataFrame:
+    """Add the tokens that the cells of each value of a stratum should sum to.
+
+    With ``whole``, values that have fewer tokens than their share of ``size``
+    give all of them, and the rest is shared out among the others.
+    """
+    values = cells.where("fitted > 0").groupBy(F.col(name).alias("_value")).agg(
+        F.sum("fitted").alias("_mass"), F.first(f"_share_{name}").alias("_share"))
+    level, small = 0.0, F.lit(False)
+    while True:
+        given, shares = values.agg(F.sum(F.when(small, F.col("_mass")).otherwise(0.0)),
+                                   F.sum(F.when(~small, F.col("_share")).otherwise(0.0))).first()
+        higher = (size - given) / shares if shares else level
+        if higher <= level * (1 + 1e-9):
+            break
+        level = higher
+        if not whole:
+            break
+        small = F.col("_mass") <= F.col("_share") * F.lit(level)
+    to = F.when(small, F.col("_mass")).otherwise(F.col("_share") * F.lit(level))
+    values = values.select("_value", to.alias(f"_to_{name}"), (to / F.col("_mass")).alias(f"_rate_{name}"),
+                           small.alias(f"_whole_{name}"))
+    return (cells.join(values, cells[name].eqNullSafe(values["_value"]), "left").drop("_value")
+            .fillna(0.0, [f"_to_{name}", f"_rate_{name}"]).fillna(False, [f"_whole_{name}"]))
 
 
 def _sums(cells: DataFrame, name: str) -> DataFrame:
     return cells.groupBy(F.col(name).alias("_value")).agg(
-        F.sum("fitted").alias("_sum"), F.first(f"_to_{name}").alias("_wanted"))
+        F.sum("fitted").alias("_sum"), F.sum(F.when(F.col("held"), F.col("fitted")).otherwise(0.0)).alias("_held"),
+        F.first(f"_to_{name}").alias("_wanted"))
 
 
 def _scaled(cells: DataFrame, name: str) -> DataFrame:
-    """Scale the cells so that each value of one stratum has its target."""
+    """Scale the cells that are not held so that each value of one stratum has its target."""
     sums = _sums(cells, name).drop("_wanted")
-    factor = F.when(F.col("_sum") > 0, F.col(f"_to_{name}") / F.col("_sum")).otherwise(0.0)
+    free = F.col("_sum") - F.col("_held")
+    factor = F.when(free > 0, F.greatest(F.col(f"_to_{name}") - F.col("_held"), F.lit(0.0)) / free).otherwise(0.0)
+    # Null bounds do not count.
+    scaled = F.greatest(F.least(F.col("fitted") * factor, F.col("most")), F.col("least"))
     return (cells.join(sums, cells[name].eqNullSafe(sums["_value"]))
-            .withColumn("fitted", F.col("fitted") * factor).drop("_value", "_sum"))
+            .withColumn("fitted", F.when(F.col("held") | (F.col("fitted") == 0), F.col("fitted")).otherwise(scaled))
+            .drop("_value", "_sum", "_held"))
 
 
 def _largest_gap(cells: DataFrame, strata: tuple[str, ...]) -> float:

@@ -80,6 +80,18 @@ def test_mixing_reaches_given_shares(spark):
     assert source_mixing.mixing_rates(docs.limit(0)).count() == 0
 
 
+def test_rare_value_stays_whole_and_does_not_shrink_the_mix(spark):
+    rows = [(i, f"s{i % 4}", "xy"[i % 5 > 0], None, 100) for i in range(2000)] + [(2000, "rare", "y", None, 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n_tokens long")
+    even = docs.select(F.col("source").alias("value"), F.lit(1.0).alias("share")).distinct()
+    cells = source_mixing.mixing_rates(docs, {"source": even}, keep=0.6).collect()
+    total = sum(r.tokens for r in cells)
+    assert abs(sum(r.tokens * r.rate for r in cells) / total - 0.6) < 0.001
+    assert [r.rate for r in cells if r.source == "rare"] == [1.0]
+    for value in ("s0", "s1", "s2", "s3"):
+        assert abs(sum(r.tokens * r.rate for r in cells if r.source == value) / total - 0.15) < 0.001
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     docs = documents(spark)
     spark.createDataFrame([(1, sentence(random.Random(9), 30))], "item_id long, text string") \
