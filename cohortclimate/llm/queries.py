@@ -52,7 +52,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     # Reading markers and counting words costs more than keeping the few columns they give.
     measured = written(source_mixing.measured_documents(docs).select(
         "doc_id", "source", "lang", "topic", "n_tokens"))
-    rates = source_mixing.mixing_rates(measured, keep=source_mixing.KEPT)
+    rates = source_mixing.mixing_rates(
+        measured, source_mixing.balanced_targets(measured), keep=source_mixing.KEPT)
     return source_mixing.sample_mix(measured, rates)
 
 

@@ -33,6 +33,9 @@ FLATTENING = 0.9
 TOLERANCE, MAX_ROUNDS = 0.001, 30
 # Share of all tokens that a balanced mix keeps.
 KEPT = 0.7
+# Shares of a balanced mix, in which every source has the same share.
+LANG_SHARES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+TOPIC_SHARES = {"general": 0.7, "legal": 0.1, "tables": 0.1, "contacts": 0.1}
 # Cells beside whole ones keep at least this part of the rate that their values need.
 LEAST = 0.1
 # Fitting ends when a round leaves more than this part of the gap.
@@ -96,6 +99,15 @@ def mixing_rates(measured: DataFrame, targets: dict[str, DataFrame] | None = Non
     return cells.select(*strata, "tokens", F.coalesce(ratio / F.lit(top), F.lit(1.0)).alias("rate"))
 
 
+def balanced_targets(measured: DataFrame) -> dict[str, DataFrame]:
+    """Target shares of a balanced mix for ``mixing_rates``."""
+    def table(shares: dict[str, float]) -> DataFrame:
+        return measured.sparkSession.createDataFrame(list(shares.items()), "value string, share double")
+
+    sources = measured.select(F.col("source").alias("value")).distinct().withColumn("share", F.lit(1.0))
+    return {"source": sources, "lang": table(LANG_SHARES), "topic": table(TOPIC_SHARES)}
+
+
 def sample_mix(measured: DataFrame, rates: DataFrame, strata: tuple[str, ...] = STRATA,
                doc_id: str = "doc_id", seed: int = 17) -> DataFrame:
     """``measured`` with its sampling ``rate`` and whether it is ``sampled``.

@@ -40,7 +40,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def sample_balanced_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target weights."""
     measured = source_mixing.measured_documents(docs)
-    rates = source_mixing.mixing_rates(measured, keep=source_mixing.KEPT)
+    rates = source_mixing.mixing_rates(
+        measured, source_mixing.balanced_targets(measured), keep=source_mixing.KEPT)
     return source_mixing.sample_mix(measured, rates).where("sampled").drop("sampled")
 
 

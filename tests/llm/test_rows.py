@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortclimate.llm import chat_format, quality_rules, source_mixing, url_filter
+from cohortclimate.llm import chat_format, quality_rules, queries, source_mixing, url_filter
 from tests.llm.corpus import documents, frame, sentence, texts
 
 
@@ -92,6 +92,16 @@ def test_rare_value_stays_whole_and_does_not_shrink_the_mix(spark):
         assert abs(sum(r.tokens * r.rate for r in cells if r.source == value) / total - 0.15) < 0.001
 
 
+def test_balanced_mix_evens_out_languages(spark, tmp_path):
+    # Eight in ten documents are English, and a mix of 70 % can keep all others.
+    rows = [(i, "word " * 50, "en" if i % 10 < 8 else "de", f"s{i % 3}") for i in range(1200)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string") \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = queries.mixed_documents(spark, str(tmp_path))
+    rates = {r.lang: r.rate for r in mixed.groupBy("lang").agg(F.avg("rate").alias("rate")).collect()}
+    assert rates["de"] == 1.0 and abs(rates["en"] - 0.625) < 0.001
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     docs = documents(spark)
     spark.createDataFrame([(1, sentence(random.Random(9), 30))], "item_id long, text string") \
