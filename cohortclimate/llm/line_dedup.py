@@ -1,7 +1,11 @@
 """Remove lines that repeat an earlier line of the corpus, up to one edited word.
 
 Two lines are within the edit bound if inserting, deleting or replacing one word
-makes their normalised words equal. Each distinct line emits a hash of itself
+makes their normalised words equal. In scripts that put no spaces between words,
+such as Chinese or Thai, every character counts as a word. Lines of few words
+differ in meaning by a single one, so only their exact repeats go.
+
+Each distinct line emits a hash of itself
 and of every variant with one word left out; two lines within the bound always
 share such a key. Before that, lines are narrowed to those that share a half
 with another line: one edit leaves the first or the second half of a line
@@ -25,9 +29,15 @@ from cohortclimate.llm.keys import KEY, document_key, join_keyed
 from cohortclimate.llm.storage import written
 from cohortclimate.llm.text import normalised_words
 
-# Shorter lines, such as headings and list marks, repeat without being copies.
-MIN_WORDS = 5
-_LONG_ENOUGH = r"^[ \t-\r]*(?:[^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (MIN_WORDS - 1)
+# Lines with fewer characters and fewer words, such as headings and list marks,
+# repeat without being copies.
+MIN_CHARS, MIN_WORDS = 20, 5
+_ENOUGH_WORDS = r"(?:[^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (MIN_WORDS - 1)
+_ENOUGH_CHARS = r"[^ \t-\r][^\n]{%d,}?[^ \t-\r]" % (MIN_CHARS - 2)
+_LONG_ENOUGH = rf"^[ \t-\r]*(?:{_ENOUGH_CHARS}|{_ENOUGH_WORDS})"
+# Thai and Lao, Myanmar, Khmer, Japanese kana and Chinese characters.
+_UNSPACED = (r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+             r"\x{20000}-\x{3FFFF}])")
 _WHOLE = -1
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -48,7 +58,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     distinct = written(
         lines.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("n"),
                                     F.any_value("line").alias("line"))
-        .withColumn("words", normalised_words(F.col("line")))
+        .withColumn("words", _line_words(F.col("line")))
         .withColumn("halves", _half_keys()).drop("words"))
     judged = (distinct.select("digest", "place", "n").join(_near_earlier(distinct), "digest", "left")
               .where((F.col("n") > 1) | F.col("near").isNotNull())
@@ -78,7 +88,7 @@ def _near_earlier(distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     alike = halves.join(shared, "half", "left_semi").select("digest").distinct()
     candidates = written(distinct.join(alike, "digest", "left_semi")
-                         .select("digest", "place", normalised_words(F.col("line")).alias("words")))
+                         .select("digest", "place", _line_words(F.col("line")).alias("words")))
 
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     keys = candidates.select("digest", "place", F.posexplode(_deletion_keys(hashes)).alias("slot", "variant"))
@@ -94,6 +104,16 @@ def _near_earlier(distinct: DataFrame) -> DataFrame:
             .select("digest", F.lit(True).alias("near")).distinct())
 
 
+def _line_words(line: Column) -> Column:
+    """Normalised words of a line; null if it has too few to be compared word by word."""
+    enough = rf"^[ \t-\r]*{_ENOUGH_WORDS}"
+    unspaced = (F.octet_length(line) > F.char_length(line)) & line.rlike(_UNSPACED)
+    apart = F.regexp_replace(line, _UNSPACED, " $1 ")
+    # Only lines that need it pay for taking characters apart.
+    return (F.when(unspaced, F.when(apart.rlike(enough), normalised_words(apart)))
+            .when(line.rlike(enough), normalised_words(line)))
+
+
 def _half_keys() -> Column:
     """Hashes of both halves, seen as the shorter and as the longer line of a pair.
 

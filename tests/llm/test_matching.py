@@ -68,6 +68,19 @@ def test_repeated_lines_equal_brute_force(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_lines_of_few_words_go_when_repeated(spark):
+    chinese = "本网站的所有内容均受版权保护未经许可不得转载或复制"
+    other = "今天早上我们沿着河边走了很久然后在桥下吃了一顿午饭"
+    lines = [chinese, other, f"{other} {chinese}", "All rights reserved worldwide.", "https://example.org/list/page/1",
+             "Introduction", "第一章绪论"]
+    again = [*lines[:5], chinese.replace("网", "站"), other[::-1], f"{other[::-1]} {chinese}",
+             "All rights reserved elsewhere.", "https://example.org/list/page/2", *lines[5:]]
+    got = line_dedup.remove_repeated_lines(frame(spark, [(1, "\n".join(lines)), (2, "\n".join(again))]))
+    first, second = [r.text.split("\n") for r in got.orderBy("doc_id").collect()]
+    # One edited character is a repeat; other lines with one word in common, and short headings, are not.
+    assert (first, second) == (lines, again[6:])
+
+
 def test_similar_documents_equal_brute_force(spark):
     sets = [frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) if w else frozenset()
             for w in map(words, texts())]
