@@ -4,15 +4,17 @@ Every pair of neighbouring words of a document is looked up among the pairs of
 a small set of licence templates. A hit votes for a diagonal: the word of the
 document at which the template would have to start. Diagonals a few words apart
 belong to one notice with inserted or missing words and are merged; the share of
-template pairs they cover tells how complete the notice is. Phrases count only
-where all their words stand together.
+template pairs they cover tells how complete the notice is. Licences share most
+of their wording, so the words of the document there must also have what tells
+the licence apart: its name, version and conditions. Phrases count only where
+all their words stand together.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortclimate.llm.keys import KEY, document_key, join_keyed
@@ -25,11 +27,21 @@ MIN_COVERAGE = 0.6  # share of a template's word pairs that a notice must have
 
 @dataclass(frozen=True)
 class Template:
-    """Normalised words of a notice; an exact one must stand word for word."""
+    """Normalised words of a notice; an exact one must stand word for word.
+
+    ``deciding`` is a regular expression that the document's words at the notice
+    must match. They are joined by blanks, with one at either end.
+    """
 
     label: str
     words: str
     exact: bool = False
+    deciding: str = ""
+
+
+# Words up to the first number, which is the version.
+_VERSION = r" (?:[^0-9 ]+ )*?v?%d "
+_GPL = r"(?<! lesser| library| affero) general public" + _VERSION
 
 
 # Phrases that name a licence, then opening words of common licence texts.
@@ -38,13 +50,17 @@ TEMPLATES = (
     Template("apache", "apache license", exact=True),
     Template("gpl", "general public license", exact=True),
     Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this "
-                         "software and associated documentation files"),
+                         "software and associated documentation files",
+             deciding=r"^(?!.* or organization )"),  # the Boost licence has these words
     Template("bsd-text", "redistribution and use in source and binary forms with or without modification are "
                          "permitted provided that the following conditions are met"),
-    Template("apache-2.0", "licensed under the apache license version 2 0"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    Template("apache-2.0", "licensed under the apache license version 2 0", deciding=" apache" + _VERSION % 2),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", deciding=_GPL % 3),
+    Template("gpl-2.0", "licensed under the gnu general public license version 2", deciding=_GPL % 2),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", deciding=" by nc(?! sa | nd )" + _VERSION % 4),
+    Template("cc-by-4.0", "licensed under cc by 4 0", deciding=" by(?! nc | sa | nd )" + _VERSION % 4),
+    Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", deciding=" mozilla" + _VERSION % 2),
+    Template("mpl-2.0", "licensed under the mozilla public license version 2 0", deciding=" mozilla" + _VERSION % 2),
 )
 
 
@@ -63,23 +79,44 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .join(grams, "hash")
             .where(F.slice("words", F.col("at") + 1, GRAM) == F.col("gram"))
             .select(*KEY, "template", "label", "exact", "n_grams", "place",
-                    (F.col("at") - F.col("place")).alias("diagonal")))
-    votes = hits.groupBy(*KEY, "template", "label", "exact", "n_grams", "diagonal").agg(
-        F.collect_set("place").alias("places"))
+                    "deciding", (F.col("at") - F.col("place")).alias("diagonal"), _words_there().alias("there")))
+    votes = hits.groupBy(*KEY, "template", "label", "exact", "n_grams", "deciding", "diagonal").agg(
+        F.collect_set("place").alias("places"), F.any_value("there").alias("there"))
     # A template's diagonals in one document are at most as many as its words.
     along = Window.partitionBy(*KEY, "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -10 ** 9).over(along) > MAX_SHIFT)
     merged = (votes.withColumn("notice", F.sum(apart.cast("int")).over(along))
-              .groupBy(*KEY, "template", "label", "exact", "n_grams", "notice")
+              .groupBy(*KEY, "template", "label", "exact", "n_grams", "deciding", "notice")
               .agg(F.min("diagonal").alias("start"),
+                   F.sort_array(F.collect_list(F.struct("diagonal", "there"))).alias("spans"),
                    F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found")))
     coverage = F.col("found") / F.col("n_grams")
     return (merged.withColumn("coverage", coverage)
             .where(F.when(F.col("exact"), F.col("found") == F.col("n_grams"))
                    .otherwise(F.col("coverage") >= MIN_COVERAGE))
+            .where((F.col("deciding") == "") | F.regexp_like(_span_text(), F.col("deciding")))
             .select(*KEY, "label", "exact", F.greatest("start", F.lit(0)).alias("start"), "coverage"))
 
 
+def _words_there() -> Column:
+    """The document's words where the template lies on a diagonal, and a few after it."""
+    diagonal = F.col("at") - F.col("place")
+    start = F.greatest(diagonal, F.lit(0))
+    length = diagonal + F.col("n_grams") + (GRAM - 1 + MAX_SHIFT) - start
+    return F.when(F.col("deciding") != "", F.slice("words", start + 1, length))
+
+
+def _span_text() -> Column:
+    """The document's words from the first to the last diagonal of a notice, between blanks."""
+    def part(span: Column, i: Column) -> Column:
+        # Up to where the next diagonal's words begin.
+        following = F.get("spans", i + 1)["diagonal"]
+        own = F.greatest(following, F.lit(0)) - F.greatest(span["diagonal"], F.lit(0))
+        return F.when(following.isNull(), span["there"]).otherwise(F.slice(span["there"], 1, own))
+
+    return F.concat(F.lit(" "), F.array_join(F.flatten(F.transform("spans", part)), " "), F.lit(" "))
+
+
 def license_summary(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: document key, ``n_words`` and what notices the text has.
 
@@ -105,8 +142,8 @@ def _template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> Dat
     for number, template in enumerate(templates):
         words = template.words.split()
         grams = [words[i:i + GRAM] for i in range(len(words) - GRAM + 1)]
-        rows += [(number, template.label, template.exact, len(grams), i, gram)
+        rows += [(number, template.label, template.exact, template.deciding, len(grams), i, gram)
                  for i, gram in enumerate(grams)]
     table = spark.createDataFrame(
-        rows, "template int, label string, exact boolean, n_grams int, place int, gram array<string>")
+        rows, "template int, label string, exact boolean, deciding string, n_grams int, place int, gram array<string>")
     return table.withColumn("hash", F.xxhash64(F.get("gram", F.lit(0)), F.get("gram", F.lit(1))))

@@ -121,6 +121,26 @@ def test_licence_phrases_and_notices(spark):
     assert license_scan.license_summary(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_similar_licences_are_told_apart(spark):
+    expected = {
+        "Licensed under the Mozilla Public License, Version 2.0": "mpl-2.0",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under the Apache License (the License), Version 2.0": "apache,apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "apache",
+        "Licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "It is licensed under the GNU General Public License v3 or later": "gpl,gpl-3.0",
+        "Licensed under the GNU Lesser General Public License, version 3": "gpl",
+        "Licensed under CC BY 4.0": "cc-by-4.0",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "",
+        "under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        "software and accompanying documentation": "",
+    }
+    got = keyed(license_scan.license_summary(frame(spark, list(enumerate(expected)))), "labels")
+    assert {text: got[i][0] for i, text in enumerate(expected)} == expected
+
+
 def test_backoff_scores_equal_brute_force(spark):
     corpus = [words(t) for t in texts()]
     single = Counter(w for doc in corpus for w in doc)
