@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortclimate.llm import backoff_scores, decontamination, license_scan, line_dedup, ngram_join, quality_rules, source_mixing, suffix_dedup, url_filter
+from cohortclimate.llm import (backoff_scores, decontamination, license_scan, line_dedup, minhash_dedup, ngram_join,
+                               quality_rules, source_mixing, suffix_dedup, url_filter)
 from cohortclimate.llm.keys import KEY
 from cohortclimate.llm.storage import written
 from cohortclimate.sources.tables import read_table
@@ -87,3 +88,10 @@ def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFr
     cut = suffix_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return cut.select(F.col(KEY[0]).alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Component of near duplicates of every document; the first of each is kept."""
+    found = minhash_dedup.near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(F.col(KEY[0]).alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        F.col(KEY[0]).eqNullSafe(F.col("component")).alias("kept"))
