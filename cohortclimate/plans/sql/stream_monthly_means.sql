@@ -9,5 +9,5 @@ WITH r AS (
 SELECT station, observation, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS rows,
        count(value) AS n_values, avg(value) AS mean_value
 FROM r
-WHERE epoch_us(received_at) < (date_diff('day', DATE '1970-01-01', last_day(d)) + 31) * 86400000000
+WHERE epoch_us(received_at) < (date_diff('day', DATE '1970-01-01', last_day(d)) + 30) * 86400000000
 GROUP BY ALL
