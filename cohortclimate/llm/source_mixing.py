@@ -10,8 +10,9 @@ The sample's size is given. A value with fewer tokens than its share of the
 sample stays whole and the others make up for it, so a rare value never shrinks
 the sample.
 
-Only the table of cells is iterated on; its steps are partial sums and joins,
-and each round is checkpointed so that its plan stays short.
+Only the table of cells is iterated on; its steps are partial sums and joins.
+Each round is written and read again, so that its plan and Spark's estimate of its
+size start anew instead of growing with every round.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortclimate.functions.hashing import seeded_uniform
+from cohortclimate.llm.storage import written
 from cohortclimate.llm.text import spaced_words
 from cohortclimate.operators.joins import bounded_broadcast
-from cohortclimate.session import ensure_checkpoint_dir
 
 STRATA = ("source", "lang", "topic")
 # Targets flatten the natural shares by this power: 1 keeps them, 0 makes them equal.
@@ -72,25 +73,24 @@ def mixing_rates(measured: DataFrame, targets: dict[str, DataFrame] | None = Non
     each other, the rates come as close as they can. Without ``keep`` every
     target is met exactly, and the rarest value limits the size of the sample.
     """
-    ensure_checkpoint_dir(measured.sparkSession)
-    cells = measured.groupBy(*strata).agg(F.sum(F.coalesce(tokens, F.lit(0))).alias("tokens")).checkpoint()
+    cells = written(measured.groupBy(*strata).agg(F.sum(F.coalesce(tokens, F.lit(0))).alias("tokens")))
     for name in strata:
         cells = _with_share(cells, name, (targets or {}).get(name))
     wanted = reduce(and_, (F.col(f"_share_{name}") > 0 for name in strata))
-    cells = cells.withColumn("fitted", F.when(wanted, F.col("tokens")).otherwise(0).cast("double")).checkpoint()
+    cells = written(cells.withColumn("fitted", F.when(wanted, F.col("tokens")).otherwise(0).cast("double")))
     total, available = cells.agg(F.sum("tokens"), F.sum("fitted")).first()
     size = min((1.0 if keep is None else keep) * (total or 0), available or 0.0)
     for name in strata:
         cells = _with_target(cells, name, size, whole=keep is not None)
-    cells = (cells.withColumn("held", reduce(or_, (F.col(f"_whole_{name}") for name in strata)))
-             .withColumn("most", F.when(F.lit(keep is not None), F.col("tokens").cast("double")))
-             .withColumn("least", F.col("most") * LEAST * F.least(F.lit(1.0), *(f"_rate_{name}" for name in strata)))
-             .checkpoint())
+    cells = written(
+        cells.withColumn("held", reduce(or_, (F.col(f"_whole_{name}") for name in strata)))
+        .withColumn("most", F.when(F.lit(keep is not None), F.col("tokens").cast("double")))
+        .withColumn("least", F.col("most") * LEAST * F.least(F.lit(1.0), *(f"_rate_{name}" for name in strata))))
     gap = float("inf")
     for _ in range(MAX_ROUNDS):
         for name in strata:
             cells = _scaled(cells, name)
-        cells = cells.checkpoint()
+        cells = written(cells)
         before, gap = gap, _largest_gap(cells, strata)
         if gap <= TOLERANCE or gap > STALLED * before:
             break
