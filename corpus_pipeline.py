@@ -1,9 +1,9 @@
 """Prepare a text corpus for training: filter, deduplicate, decontaminate and mix documents.
 
 ``STAGES`` lists the steps in order. Each takes the documents that the step
-before it kept and returns those that stay; the last one also adds how each
-document was sampled. ``run`` applies them one after another and writes every
-step's result to shared storage, so a lost executor never repeats earlier steps.
+before it kept and returns those that stay, with all their columns. ``run`` applies
+them one after another and writes every step's result to shared storage, so a lost
+executor never repeats earlier steps.
 """
 
 from __future__ import annotations
@@ -39,10 +39,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def sample_balanced_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach their target weights."""
-    measured = source_mixing.measured_documents(docs)
+    # The documents' own columns stay apart from the measures, whatever their names.
+    measured = source_mixing.measured_documents(
+        docs.select(F.struct("*").alias("document"), "doc_id", "source", "lang", "text"))
     rates = source_mixing.mixing_rates(
         measured, source_mixing.balanced_targets(measured), keep=source_mixing.KEPT)
-    return source_mixing.sample_mix(measured, rates).where("sampled").drop("sampled")
+    return source_mixing.sample_mix(measured, rates).where("sampled").select("document.*")
 
 
 STAGES = [
