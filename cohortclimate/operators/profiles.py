@@ -20,14 +20,18 @@ from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.schemas import MEASURE_DIVISOR, MEASURE_ELEMENT, MEASURES, PRCP, TMAX, TMIN
 
 
-def _element_totals(kept: DataFrame, stations: DataFrame) -> DataFrame:
-    """(name, station, observation) with rows, n_values and total of the values."""
-    per_station = (kept.groupBy("station", "observation")
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        F.count("value").alias("n_values"),
-                        F.sum("value").alias("total")))
+def element_totals(kept: DataFrame) -> DataFrame:
+    """(station, observation) with rows, n_values and total of the values."""
+    return (kept.groupBy("station", "observation")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count("value").alias("n_values"),
+                 F.sum("value").alias("total")))
+
+
+def _named_totals(totals: DataFrame, stations: DataFrame) -> DataFrame:
+    """Totals per (name, station, observation)."""
     names = bounded_broadcast(stations.select("station", "name"))
-    return (per_station.join(names, "station", "inner")
+    return (totals.join(names, "station", "inner")
             .groupBy("name", "station", "observation")
             .agg(F.sum("rows").alias("rows"), F.sum("n_values").alias("n_values"),
                  F.sum("total").alias("total")))
@@ -43,13 +47,13 @@ def station_element_means(kept: DataFrame, stations: DataFrame) -> DataFrame:
     ``rows`` counts clean observation rows, repeats and nulls included;
     ``n_values`` the non-null ones; ``mean_value`` is in raw units.
     """
-    return (_element_totals(kept, stations)
+    return (_named_totals(element_totals(kept), stations)
             .select("name", "station", "observation", "rows", "n_values",
                     _mean(F.col("total"), F.col("n_values")).alias("mean_value")))
 
 
-def _element_wide(kept: DataFrame, stations: DataFrame) -> DataFrame:
-    totals = _element_totals(kept, stations)
+def _element_wide(element_sums: DataFrame, stations: DataFrame) -> DataFrame:
+    totals = _named_totals(element_sums, stations)
     aggs = []
     for element in (TMAX, TMIN, PRCP):
         tag = element.lower()
@@ -67,7 +71,12 @@ def station_profiles(kept: DataFrame, stations: DataFrame) -> DataFrame:
     ``avg_prcp`` the mean precipitation in tenths of mm; a mean over no
     non-null value is null. Every row counts, so each day weighs by its rows.
     """
-    wide = _element_wide(kept, stations)
+    return profiles_from_totals(element_totals(kept), stations)
+
+
+def profiles_from_totals(totals: DataFrame, stations: DataFrame) -> DataFrame:
+    """Profiles as in ``station_profiles``, from counts and sums as in ``element_totals``."""
+    wide = _element_wide(totals, stations)
     complete = (F.col("tmax_rows") > 0) & (F.col("tmin_rows") > 0) & (F.col("prcp_rows") > 0)
     cols = []
     for measure in MEASURES:
@@ -80,7 +89,7 @@ def station_profiles(kept: DataFrame, stations: DataFrame) -> DataFrame:
 
 def incomplete_stations(kept: DataFrame, stations: DataFrame) -> DataFrame:
     """(name, station) pairs with rows of some but not all three elements."""
-    wide = _element_wide(kept, stations)
+    wide = _element_wide(element_totals(kept), stations)
     present = sum((F.col(f"{e.lower()}_rows") > 0).cast("int") for e in (TMAX, TMIN, PRCP))
     return (wide.where((present >= 1) & (present < 3))
             .select("name", "station", "tmax_rows", "tmin_rows", "prcp_rows"))

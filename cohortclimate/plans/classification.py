@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cohortclimate.functions.numeric import round_half_even
 from cohortclimate.operators import classify as C
@@ -19,7 +20,8 @@ from cohortclimate.operators import cohorts
 from cohortclimate.operators.sampling import seeded_sample
 from cohortclimate.operators.sampling import exact_split
 from cohortclimate.plans import inputs
-from cohortclimate.schemas import MEASURES, PROFILE_KEY
+from cohortclimate.plans.outputs import publish
+from cohortclimate.schemas import MEASURES, PROFILE_KEY, PROFILE_SCHEMA
 from cohortclimate.session import ensure_checkpoint_dir, new_run_dir
 from cohortclimate.sources.files import write_json
 
@@ -291,6 +293,6 @@ def prediction_records_query(spark: SparkSession, root: str) -> DataFrame:
     ens = ensemble_for(spark, root)
     out = new_run_dir(spark, "prediction_records")
     prediction_records(predictions(ens), out)
-    schema = ("name string, station string, avg_tmax double, avg_tmin double, avg_prcp double, "
-              "is_popular boolean")
+    schema = StructType([*PROFILE_SCHEMA, StructField("is_popular", BooleanType())])
+    publish(spark, "prediction_records", out, schema)
     return spark.read.schema(schema).json(out)

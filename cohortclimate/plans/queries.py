@@ -21,13 +21,14 @@ from cohortclimate.operators.describe import summary, table_shape, to_long
 from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.operators.transforms import sqrt_measure, transform_values
 from cohortclimate.plans import inputs
-from cohortclimate.schemas import MEASURE_DIVISOR, MEASURES, PROFILE_SCHEMA
+from cohortclimate.plans.outputs import publish, replace_json
+from cohortclimate.schemas import ENRICHED_SCHEMA, MEASURE_DIVISOR, MEASURES, PROFILE_ELEMENTS, PROFILE_SCHEMA
 from cohortclimate.session import new_run_dir
 from cohortclimate.sources import files
 from cohortclimate.sources.pages import extract_ranking_cells as page_cells
 from cohortclimate.sources.stations import station_line_rejects as line_rejects
 from cohortclimate.sources.tables import read_table
-from cohortclimate.streaming.observations import merge_into_table, read_table_version
+from cohortclimate.streaming.observations import add_deliveries, latest_observations
 
 EXTRACTED_SCHEMA = T.StructType([
     T.StructField("station", T.StringType()),
@@ -47,11 +48,12 @@ PERIODS = ((date(2015, 1, 1), date(2016, 12, 31)), (date(2017, 1, 1), date(2018,
 # ----------------------------------------------------------------- extraction
 
 def write_extracted(spark: SparkSession, root: str) -> str:
-    """Run extraction and write gzip JSON lines; returns the output folder."""
+    """Run extraction and replace its gzip JSON lines; returns the output folder."""
     out = new_run_dir(spark, "extract_observations")
     enriched = readings.extract_observations(inputs.feed(spark, root),
                                              inputs.station_rows(spark, root))
     files.write_json(enriched, out, compression="gzip")
+    publish(spark, "extract_observations", out, EXTRACTED_SCHEMA)
     return out
 
 
@@ -100,6 +102,9 @@ def write_split(spark: SparkSession, root: str) -> str:
                                              inputs.station_rows(spark, root))
     files.write_json(enriched.withColumn("date", F.col("date").cast("string")), out,
                      compression="gzip", partition_by=["observation"])
+    per_element = T.StructType([f for f in ENRICHED_SCHEMA if f.name != "observation"])
+    for element in PROFILE_ELEMENTS:
+        publish(spark, f"observations_{element.lower()}", f"{out}/observation={element}", per_element)
     return out
 
 
@@ -127,9 +132,7 @@ def station_element_means(spark: SparkSession, root: str) -> DataFrame:
 
 def station_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Profiles, written as JSON lines and read back."""
-    out = new_run_dir(spark, "station_profiles")
-    files.write_json(inputs.station_profiles(spark, root), out)
-    return spark.read.schema(PROFILE_SCHEMA).json(out)
+    return replace_json(inputs.station_profiles(spark, root), "station_profiles", PROFILE_SCHEMA)
 
 
 def station_profiles_deduplicated(spark: SparkSession, root: str) -> DataFrame:
@@ -192,6 +195,8 @@ def write_cohorts(spark: SparkSession, root: str) -> tuple[str, dict[str, tuple[
     spark.createDataFrame([(k, r, c) for k, (r, c) in shapes.items()],
                           "cohort string, rows long, columns long").write.mode("overwrite").json(
         f"{out}/_shapes")
+    for cohort in shapes:
+        publish(spark, f"{cohort}_profiles", f"{out}/{cohort}", PROFILE_SCHEMA)
     return out, shapes
 
 
@@ -228,9 +233,7 @@ def unlabelled_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def random_profiles(spark: SparkSession, root: str) -> DataFrame:
     """A seeded random cohort, written as JSON lines."""
-    out = new_run_dir(spark, "random_profiles")
-    files.write_json(inputs.random_profiles(spark, root), out)
-    return spark.read.schema(PROFILE_SCHEMA).json(out)
+    return replace_json(inputs.random_profiles(spark, root), "random_profiles", PROFILE_SCHEMA)
 
 
 def unmatched_members(spark: SparkSession, root: str) -> DataFrame:
@@ -386,10 +389,10 @@ def late_share_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed into a stored keyed table and return the stored table."""
-    out = new_run_dir(spark, "upsert_observations")
-    merge_into_table(spark, inputs.feed(spark, root), 0, out)
-    return read_table_version(spark, out)
+    """Add the feed to a stored keyed table and return the latest delivery of every reading."""
+    table = new_run_dir(spark, "upsert_observations")
+    add_deliveries(inputs.feed(spark, root), table)
+    return latest_observations(spark, table)
 
 
 def approx_reading_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +456,8 @@ def ranking_latest(spark: SparkSession, root: str) -> DataFrame:
     ranked = ranking.clean_ranking(page_cells(pages.select("page_id", "html")), 65)
     latest = ranking.latest_ranking(ranked, pages.select("page_id", "fetched_at"))
     out = new_run_dir(spark, "ranking_latest")
-    latest.write.mode("overwrite").parquet(out)
+    latest.write.parquet(out)
+    publish(spark, "ranking_latest", out, latest.schema, source="parquet")
     return spark.read.parquet(out)
 
 

@@ -4,9 +4,8 @@ Per (station, element) running counts and sums are a streaming aggregation
 kept in Spark's state store. After each micro-batch the full aggregate (one
 row per station and element, small next to the readings) is joined to the
 static station rows and cohort labels, reduced to profiles and summarised,
-and written as a new summary version named by the batch id. A replayed batch
-rewrites the same version, and the newest version equals the batch summary
-over everything read so far.
+and appended with its batch id. The rows of the newest batch equal the batch
+summary over everything read so far, and a replayed batch only repeats them.
 """
 
 from __future__ import annotations
@@ -16,35 +15,12 @@ from pyspark.sql import functions as F
 
 from cohortclimate.operators.cohorts import cohort_profiles
 from cohortclimate.operators.describe import summary, to_long
-from cohortclimate.operators.joins import bounded_broadcast
+from cohortclimate.operators.profiles import element_totals, profiles_from_totals
 from cohortclimate.operators.readings import kept_condition
-from cohortclimate.schemas import FEED_SCHEMA, MEASURE_DIVISOR, MEASURE_ELEMENT, MEASURES
-from cohortclimate.streaming.observations import VERSION_PREFIX, committed_versions
+from cohortclimate.schemas import FEED_SCHEMA
+from cohortclimate.streaming.appended import read_appended
 
-SUMMARY_SCHEMA = "cohort string, measure string, n long, mean double, std double"
-
-
-def profiles_from_totals(totals: DataFrame, stations: DataFrame) -> DataFrame:
-    """Profiles from per-(station, observation) rows, n_values and total."""
-    names = bounded_broadcast(stations.select("station", "name"))
-    joined = totals.join(names, "station", "inner")
-    aggs = []
-    for element in ("TMAX", "TMIN", "PRCP"):
-        is_el = F.col("observation") == element
-        tag = element.lower()
-        aggs += [F.coalesce(F.sum(F.when(is_el, F.col("rows"))), F.lit(0)).alias(f"{tag}_rows"),
-                 F.sum(F.when(is_el, F.col("n_values"))).alias(f"{tag}_n"),
-                 F.sum(F.when(is_el, F.col("total"))).alias(f"{tag}_total")]
-    wide = joined.groupBy("name", "station").agg(*aggs)
-    cols = []
-    for m in MEASURES:
-        tag = MEASURE_ELEMENT[m].lower()
-        mean = F.when(F.col(f"{tag}_n") > 0,
-                      F.col(f"{tag}_total").cast("double") / F.col(f"{tag}_n").cast("double"))
-        d = MEASURE_DIVISOR[m]
-        cols.append((mean / F.lit(float(d)) if d != 1 else mean).alias(m))
-    complete = (F.col("tmax_rows") > 0) & (F.col("tmin_rows") > 0) & (F.col("prcp_rows") > 0)
-    return wide.where(complete).select("name", "station", *cols)
+SUMMARY_SCHEMA = "cohort string, measure string, n long, mean double, std double, batch long"
 
 
 def summarise(totals: DataFrame, stations: DataFrame, members: DataFrame) -> DataFrame:
@@ -58,22 +34,19 @@ def stream_cohort_summary(spark: SparkSession, source: str, stations: DataFrame,
                           members: DataFrame, out_dir: str, checkpoint_dir: str,
                           glob: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True):
-    """Start the stream; each batch writes ``out_dir/version=<batch>``. Returns the query."""
+    """Start the stream; each batch appends its summary to ``out_dir``. Returns the query."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = (reader.parquet(source).where(kept_condition())
-              .groupBy("station", "observation")
-              .agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("n_values"),
-                   F.sum("value").alias("total")))
+    totals = element_totals(reader.parquet(source).where(kept_condition()))
     stations = stations.persist()
     members = members.persist()
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        summarise(batch, stations, members).write.mode("overwrite").parquet(
-            f"{out_dir}/{VERSION_PREFIX}{batch_id:012d}")
+        (summarise(batch, stations, members).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(out_dir))
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(refresh)
               .option("checkpointLocation", checkpoint_dir))
@@ -82,8 +55,7 @@ def stream_cohort_summary(spark: SparkSession, source: str, stations: DataFrame,
 
 
 def current_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete summary version; empty before any batch."""
-    versions = committed_versions(spark, out_dir)
-    if not versions:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return spark.read.parquet(f"{out_dir}/{VERSION_PREFIX}{versions[-1]:012d}")
+    """The newest summary; empty before any batch."""
+    newest = F.max_by(F.struct("n", "mean", "std"), "batch").alias("newest")
+    return (read_appended(spark, out_dir, SUMMARY_SCHEMA).groupBy("cohort", "measure").agg(newest)
+            .select("cohort", "measure", "newest.*"))

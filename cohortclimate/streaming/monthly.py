@@ -3,9 +3,9 @@
 A reading counts for its month only if it arrives before midnight UTC at the
 start of the 30th day after the month's last day. That rule depends on the row
 alone, so the totals are an ordinary streaming aggregation without a watermark:
-no reading is lost, in whatever order files arrive. Each micro-batch writes the
-totals it changed to a folder named by its batch id, and a replayed batch writes
-the same folder again.
+no reading is lost, in whatever order files arrive. Each micro-batch appends the
+totals it changed with its batch id; the newest ones count, and a replayed batch
+only repeats them.
 
 A month is published once its closing time lies before the newest arrival. When
 a bounded feed has ended nothing more can arrive, and every month is complete.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortclimate.functions.dates import compact_date
 from cohortclimate.operators.readings import kept_condition
 from cohortclimate.schemas import FEED_SCHEMA
-from cohortclimate.streaming.observations import VERSION_PREFIX, committed_versions
+from cohortclimate.streaming.appended import read_appended
 
 KEY = ("station", "observation", "month")
 TOTALS_SCHEMA = ("station string, observation string, month date, rows long, n_values long, total long, "
@@ -59,8 +59,7 @@ def stream_monthly_means(spark: SparkSession, source: str, out_dir: str, checkpo
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def save(changed: DataFrame, batch_id: int) -> None:
-        (changed.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir}/{VERSION_PREFIX}{batch_id:012d}"))
+        changed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_dir)
 
     writer = (monthly_totals(monthly_rows(reader.parquet(source))).writeStream.outputMode("update")
               .foreachBatch(save).option("checkpointLocation", checkpoint_dir))
@@ -70,11 +69,7 @@ def stream_monthly_means(spark: SparkSession, source: str, out_dir: str, checkpo
 
 def _current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest totals of every month."""
-    versions = committed_versions(spark, out_dir)
-    if not versions:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    saved = spark.read.schema(TOTALS_SCHEMA).parquet(
-        *(f"{out_dir}/{VERSION_PREFIX}{version:012d}" for version in versions))
+    saved = read_appended(spark, out_dir, TOTALS_SCHEMA)
     values = [name for name in saved.columns if name not in KEY]
     return saved.groupBy(*KEY).agg(F.max_by(F.struct(*values), "batch").alias("t")).select(*KEY, "t.*")
 

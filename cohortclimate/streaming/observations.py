@@ -1,17 +1,13 @@
-"""Stream readings into a keyed table where the latest delivery wins.
-
-The table is split into partitions by month of the reading's date and a hash
-bucket of its station. A micro-batch touches only some partitions: for each
-of them it reads the newest committed version, merges the batch rows into it
-with :func:`cohortclimate.operators.upsert.merge_batch` (a reduction that
-does not depend on batch boundaries or order) and writes the merged
-partitions as a new version folder named by the batch id. The live table is
-the newest committed version of every partition, so a batch costs the size
-of the partitions it touches, not of the whole table.
-
-A batch replayed after a failure rewrites its own version from the same
-older versions, so replays change nothing. Rows with an invalid date go to a
-quarantine folder per batch, which a replay overwrites.
+"""Keep every delivery of a reading, and read the latest one of each.
+
+Deliveries are appended to a Parquet table as they arrive, in folders per year of
+the reading, so an addition costs the size of the new readings only. The latest
+delivery is chosen when the table is read, which gives the same rows whatever the
+order and size of the additions, and even if one is added twice. Deliveries with an
+invalid date have no year and stay in quarantine.
+
+A table is fed either by a stream, whose file sink records complete files and
+ignores those of a stopped attempt, or by ``add_deliveries``.
 """
 
 from __future__ import annotations
@@ -19,115 +15,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortclimate.functions.dates import compact_date, is_compact_date
-from cohortclimate.operators.upsert import TABLE_COLUMNS, merge_batch
+from cohortclimate.functions.dates import compact_date
+from cohortclimate.operators.upsert import latest_per_key
 from cohortclimate.schemas import FEED_SCHEMA
+from cohortclimate.streaming.appended import read_appended
+
+YEAR = "year"
+_COLUMNS = FEED_SCHEMA.fieldNames()
+_STORED_SCHEMA = ("station string, date string, observation string, value int, mflag string, qflag string, "
+                  "sflag string, obstime string, received_at timestamp, year int")
+
+
+def _with_year(readings: DataFrame) -> DataFrame:
+    return readings.select(*_COLUMNS, F.year(compact_date(F.col("date"))).alias(YEAR))
+
+
+def add_deliveries(readings: DataFrame, table_dir: str) -> None:
+    """Append raw readings to the table."""
+    _with_year(readings).write.mode("append").partitionBy(YEAR).parquet(table_dir)
 
-VERSION_PREFIX = "version="
-_STORED_SCHEMA = ("station string, date date, observation string, value int, mflag string, "
-                  "qflag string, sflag string, obstime string, received_at timestamp")
-PART_COL = "part"
-# Station hash buckets per month; raise for large tables so one partition
-# stays a few hundred MB.
-DEFAULT_BUCKETS = 1
-
-
-def partition_key(date: F.Column, station: F.Column, buckets: int) -> F.Column:
-    """Partition of a row: month of its date and a hash bucket of its station."""
-    return F.concat(F.date_format(date, "yyyy-MM"), F.lit("-"),
-                    F.lpad(F.pmod(F.xxhash64(station), F.lit(buckets)).cast("string"), 4, "0"))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of complete version folders, ascending."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def _version_dir(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/{VERSION_PREFIX}{batch_id:012d}"
-
-
-def live_partitions(spark: SparkSession, table_dir: str,
-                    before: int | None = None) -> dict[str, str]:
-    """Partition -> folder of its newest committed version (older than ``before``)."""
-    fs, _ = _fs(spark, table_dir)
-    live: dict[str, str] = {}
-    for v in committed_versions(spark, table_dir):
-        if before is not None and v >= before:
-            continue
-        vdir = spark._jvm.org.apache.hadoop.fs.Path(_version_dir(table_dir, v))
-        for status in fs.listStatus(vdir):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{PART_COL}="):
-                live[name[len(PART_COL) + 1:]] = status.getPath().toString()
-    return live
-
-
-def _read_parts(spark: SparkSession, paths: dict[str, str]) -> DataFrame | None:
-    """All given partition folders in one scan."""
-    if not paths:
-        return None
-    return spark.read.schema(_STORED_SCHEMA).parquet(*paths.values())
-
-
-def read_table_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The live keyed table (as of batches older than ``before`` if given); empty before any batch."""
-    parts = _read_parts(spark, live_partitions(spark, table_dir, before))
-    if parts is None:
-        parts = spark.createDataFrame([], _STORED_SCHEMA)
-    return parts.select(*TABLE_COLUMNS)
-
-
-def merge_into_table(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge raw readings into the partitioned table as version ``batch_id``."""
-    valid = batch.where(is_compact_date(F.col("date")))
-    keyed = valid.withColumn(PART_COL, partition_key(compact_date(F.col("date")), F.col("station"),
-                                                     buckets))
-    touched = {r[0] for r in keyed.select(PART_COL).distinct().collect()}
-    if not touched:
-        return
-    live = live_partitions(spark, table_dir, before=batch_id)
-    previous = _read_parts(spark, {k: v for k, v in live.items() if k in touched})
-    merged = merge_batch(None if previous is None else previous.select(*TABLE_COLUMNS),
-                         valid.select(*FEED_SCHEMA.fieldNames()))
-    merged = merged.withColumn(PART_COL, partition_key(F.col("date"), F.col("station"), buckets))
-    (merged.repartition(PART_COL).write.mode("overwrite").partitionBy(PART_COL)
-     .parquet(_version_dir(table_dir, batch_id)))
-
-
-def stream_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                  quarantine_dir: str, glob: str | None = None,
-                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                  buckets: int = DEFAULT_BUCKETS):
-    """Start the streaming merge; returns the running StreamingQuery."""
+
+def stream_deliveries(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+                      glob: str | None = None, max_files_per_trigger: int | None = None,
+                      available_now: bool = True):
+    """Start the stream that appends new files of raw readings to the table; returns the query."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(~is_compact_date(F.col("date")))
-        bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id:012d}")
-        merge_into_table(spark, batch, batch_id, table_dir, buckets)
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    writer = (_with_year(reader.parquet(source)).writeStream.format("parquet").partitionBy(YEAR)
+              .option("path", table_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def latest_observations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per station, date and element: its latest delivery. Empty before any addition."""
+    return latest_per_key(read_appended(spark, table_dir, _STORED_SCHEMA).where(F.col(YEAR).isNotNull()))
+
+
+def quarantined_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Deliveries whose date is not a calendar day written as yyyyMMdd, unchanged."""
+    return read_appended(spark, table_dir, _STORED_SCHEMA).where(F.col(YEAR).isNull()).select(*_COLUMNS)

@@ -6,7 +6,7 @@ from cohortclimate.operators import classify, feed
 from cohortclimate.plans import queries
 from cohortclimate.schemas import FEED_SCHEMA
 from cohortclimate.sources import files
-from cohortclimate.streaming import monthly, observations
+from cohortclimate.streaming import month_totals, monthly, observations
 
 
 def _readings(spark, rows):
@@ -45,7 +45,8 @@ def test_monthly_stream_keeps_readings_in_any_order(spark, scratch):
 
 
 def test_tables_without_batches_are_empty(spark, scratch):
-    assert observations.read_table_version(spark, f"{scratch}/none").count() == 0
+    assert observations.latest_observations(spark, f"{scratch}/none").count() == 0
+    assert month_totals.stored_totals(spark, f"{scratch}/none").count() == 0
     assert monthly.closed_months(spark, f"{scratch}/none").count() == 0
 
 

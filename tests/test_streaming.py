@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cohortclimate.functions.dates import is_compact_date
 from cohortclimate.operators.upsert import latest_per_key
 from cohortclimate.plans import inputs
 from cohortclimate.streaming import cohort_summary, monthly, observations
@@ -39,12 +40,22 @@ def test_upsert_stream_survives_restart(spark, data_dir, scratch):
     run = f"{scratch}/run"
     for upto in (1, 3, 4):
         src = _stage(paths, upto, scratch)
-        q = observations.stream_upsert(spark, src, f"{run}/table", f"{run}/ck", f"{run}/bad",
-                                       max_files_per_trigger=1)
+        q = observations.stream_deliveries(spark, src, f"{run}/table", f"{run}/ck", max_files_per_trigger=1)
         q.awaitTermination()
-    table = observations.read_table_version(spark, f"{run}/table")
+    table = observations.latest_observations(spark, f"{run}/table")
     want = latest_per_key(feed)
     assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
+    bad, undated = observations.quarantined_deliveries(spark, f"{run}/table"), feed.where(~is_compact_date(F.col("date")))
+    assert undated.count() > 0
+    assert bad.exceptAll(undated).count() == 0 and undated.exceptAll(bad).count() == 0
+
+
+def test_additions_in_any_order_and_repeated_give_the_same_table(spark, data_dir, scratch):
+    feed, paths = _feed_in_parts(spark, data_dir, scratch, parts=3)
+    for part in (2, 0, 1, 0):
+        observations.add_deliveries(spark.read.parquet(paths[part]), f"{scratch}/table")
+    table, want = observations.latest_observations(spark, f"{scratch}/table"), latest_per_key(feed)
+    assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0
 
 
 def test_monthly_stream_matches_batch(spark, data_dir, scratch):
