@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortclimate.operators import neighbours
 from cohortclimate.operators.describe import to_long
 from cohortclimate.schemas import MEASURES
 
@@ -88,114 +89,10 @@ def gaussian_nb_predict(df: DataFrame, model: DataFrame, out: str = "nb_pred",
 
 # ------------------------------------------------------- k nearest neighbours
 
-def _cell(c: Column, lo: float, size: float) -> Column:
-    return F.floor((c - F.lit(lo)) / F.lit(size)).cast("long")
-
-
-def _distinct_points(train: DataFrame, features: list[str], keys: list[str], k: int,
-                     salts: int = 1024) -> DataFrame:
-    """Keep at most k rows per identical feature vector: those with the smallest keys.
-
-    Rows at the same point are always at equal distance from a query and
-    ties go to the smaller key, so no other row of that point can ever be
-    among the k nearest. The top k are taken per salted share of a point
-    first, so a point holding a large part of the data is split across tasks.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(salts))
-    first = (train.withColumn("_salt", salt)
-             .withColumn("_r", F.row_number().over(
-                 Window.partitionBy(*features, "_salt").orderBy(*keys)))
-             .where(F.col("_r") <= k).drop("_r", "_salt"))
-    return (first.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*features).orderBy(*keys)))
-            .where(F.col("_r") <= k).drop("_r"))
-
-
-def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str],
-             train_keys: list[str], k: int = 5, features: list[str] = FEATURES,
-             label: str = LABEL, per_cell: float = 8.0) -> DataFrame:
-    """Votes of the k nearest training rows for each query row (exact).
-
-    Euclidean distance on the raw features; ties broken by the training key
-    ascending. Training rows are bucketed into a grid and each query is
-    joined to its own and the 26 neighbouring cells, so every training row
-    within one cell width is a candidate. A query whose k-th candidate lies
-    within that radius is final; the rest retry on a grid with cells twice
-    as wide, until one cell spans all data. No query is ever paired with
-    every training row unless the data forces it.
-
-    Returns query keys, ``taken`` (min(k, training rows)) and ``votes``.
-    """
-    stats = train.agg(F.count(F.lit(1)).alias("n"),
-                      *[F.min(f).alias(f"lo_{f}") for f in features],
-                      *[F.max(f).alias(f"hi_{f}") for f in features]).collect()[0]
-    n = stats["n"]
-    spark = queries.sparkSession
-    if n == 0 or queries.isEmpty():
-        return queries.select(*query_keys, F.lit(0).alias("taken"), F.lit(0).alias("votes"))
-    qstats = queries.agg(*[F.min(f).alias(f"lo_{f}") for f in features],
-                         *[F.max(f).alias(f"hi_{f}") for f in features]).collect()[0]
-    lo = {f: min(x for x in (stats[f"lo_{f}"], qstats[f"lo_{f}"]) if x is not None)
-          for f in features}
-    hi = {f: max(x for x in (stats[f"hi_{f}"], qstats[f"hi_{f}"]) if x is not None)
-          for f in features}
-    span = max(max(hi[f] - lo[f] for f in features), 1e-9)
-    volume = 1.0
-    for f in features:
-        volume *= max(hi[f] - lo[f], span * 1e-3)
-    size = max((volume * per_cell / n) ** (1.0 / len(features)), span * 1e-6)
-    take = min(k, n)
-
-    t = _distinct_points(train.select(*[F.col(c).alias(f"t_{c}") for c in train_keys],
-                                      *[F.col(f).alias(f"tf_{f}") for f in features],
-                                      F.col(label).cast("int").alias("_lab")),
-                         [f"tf_{f}" for f in features], [f"t_{c}" for c in train_keys], take)
-    pending = queries.select(*query_keys, *features)
-    n_pending = pending.count()
-    results = []
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    while n_pending > 0:
-        last = size >= span
-        tc = t
-        for f in features:
-            tc = tc.withColumn(f"c_{f}", _cell(F.col(f"tf_{f}"), lo[f], size))
-        qc = pending
-        for f in features:
-            qc = (qc.withColumn(f"_o_{f}", F.explode(offsets))
-                  .withColumn(f"c_{f}", _cell(F.col(f), lo[f], size) + F.col(f"_o_{f}")))
-        d2 = sum((F.col(f) - F.col(f"tf_{f}")) ** 2 for f in features)
-        cand = (qc.join(tc, [f"c_{f}" for f in features], "inner")
-                .select(*query_keys, *[F.col(f"t_{c}") for c in train_keys], "_lab",
-                        d2.alias("_d2")))
-        order = Window.partitionBy(*query_keys).orderBy(
-            "_d2", *[F.col(f"t_{c}") for c in train_keys])
-        top = cand.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= take)
-        summary = (top.groupBy(*query_keys)
-                   .agg(F.count(F.lit(1)).alias("taken"), F.sum("_lab").alias("votes"),
-                        F.max("_d2").alias("_kth")))
-        full = F.col("taken") == take
-        done = full if last else full & (F.col("_kth") <= F.lit(size * size))
-        summary = summary.withColumn("_done", done).persist()
-        stats = summary.agg(F.count(F.lit(1)).alias("found"),
-                            F.count(F.when(F.col("_done"), 1)).alias("resolved"),
-                            F.count(F.when(~full, 1)).alias("short"),
-                            F.max(F.when(~F.col("_done"), F.col("_kth"))).alias("need")).collect()[0]
-        results.append(summary.where("_done").select(*query_keys, "taken",
-                                                     F.col("votes").cast("int").alias("votes")))
-        if last or stats["resolved"] == n_pending:
-            break
-        pending = (pending.join(summary.where("_done").select(*query_keys), query_keys, "left_anti")
-                   .persist())
-        # Queries with k candidates need a radius of their k-th distance; the
-        # others (too few candidates, or none) need a wider search.
-        short = stats["short"] + (n_pending - stats["found"]) > 0
-        need = math.sqrt(stats["need"]) if stats["need"] is not None else 0.0
-        size = max(size * 2 if short else size, need * (1 + 1e-9), size * (1 + 1e-9))
-        n_pending -= stats["resolved"]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("taken", F.col("taken").cast("int"))
+def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str], train_keys: list[str],
+             k: int = 5, features: list[str] = FEATURES, label: str = LABEL) -> DataFrame:
+    """Votes of the k nearest training rows; see :mod:`cohortclimate.operators.neighbours`."""
+    return neighbours.knn_vote(queries, train, query_keys, train_keys, k, features, label)
 
 
 # ------------------------------------------------------------- MLlib members

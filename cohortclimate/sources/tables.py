@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortclimate.session import new_run_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None) -> DataFrame:
@@ -17,3 +19,10 @@ def read_table(spark: SparkSession, root: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of the work root and read again, so that it is computed once."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
