@@ -24,6 +24,7 @@ from cohortclimate.plans.outputs import publish
 from cohortclimate.schemas import MEASURES, PROFILE_KEY, PROFILE_SCHEMA
 from cohortclimate.session import ensure_checkpoint_dir, new_run_dir
 from cohortclimate.sources.files import write_json
+from cohortclimate.sources.tables import stored
 
 KEYS = list(PROFILE_KEY)
 MEMBER_COLUMNS = ("nb_pred", "knn_pred", "svm_pred", "tree_depth_pred", "tree_leaf_pred")
@@ -38,9 +39,9 @@ def split_profiles(labelled: DataFrame, seed: int = 42, fraction: float = 0.2) -
 
 
 def training_rows(split: DataFrame) -> DataFrame:
-    """Complete training rows of a split, kept for the members that read them repeatedly."""
+    """Complete training rows of a split, stored for the members that read them repeatedly."""
     train = C.complete_rows(split.where(F.col("split") == "train"))
-    return C.right_size(train, train.count()).persist()
+    return stored(C.right_size(train, train.count()), "training_rows")
 
 
 @dataclass
@@ -81,7 +82,7 @@ def fit_members(train: DataFrame) -> Members:
     """Fit every member on the same complete, labelled rows."""
     trees = () if train.isEmpty() else (C.tree_fit(train, max_depth=4, min_leaf=1),
                                         C.tree_fit(train, max_depth=30, min_leaf=10))
-    return Members(train, C.gaussian_nb_fit(train).persist(), _svm(train), trees)
+    return Members(train, stored(C.gaussian_nb_fit(train), "naive_bayes"), _svm(train), trees)
 
 
 def save_members(members: Members, path: str) -> None:
@@ -135,10 +136,7 @@ def fit_ensemble(labelled: DataFrame, unlabelled: DataFrame) -> Ensemble:
     scored = member_votes(members, split.select(*KEYS, *MEASURES, "split").unionByName(
         unlabelled.select(*KEYS, *MEASURES).withColumn("split", F.lit("score"))))
     # Every report reads the saved rows instead of scoring them again.
-    path = new_run_dir(scored.sparkSession, "scored_profiles")
-    scored.write.parquet(path)
-    scored = scored.sparkSession.read.schema(scored.schema).parquet(path)
-    return Ensemble(split, members, scored)
+    return Ensemble(split, members, stored(scored, "scored_profiles"))
 
 
 @dataclass

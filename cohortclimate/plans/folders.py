@@ -22,6 +22,7 @@ from cohortclimate.plans.queries import all_tests, load_cohort_folders, load_pro
 from cohortclimate.schemas import MEASURES, PROFILE_KEY
 from cohortclimate.session import new_run_dir
 from cohortclimate.sources.files import write_json
+from cohortclimate.sources.tables import stored
 
 COHORTS = ("popular", "unpopular", "random")
 # The years after those that the classifier is trained on.
@@ -51,7 +52,7 @@ def _long(spark: SparkSession, folders: CohortFolders) -> DataFrame:
     """All profiles of the three folders: cohort, measure, value."""
     parts = [load_profile_folder(spark, getattr(folders, cohort)).withColumn("cohort", F.lit(cohort))
              for cohort in COHORTS]
-    return to_long(parts[0].unionByName(parts[1]).unionByName(parts[2]), ["cohort"]).persist()
+    return to_long(stored(parts[0].unionByName(parts[1]).unionByName(parts[2]), "cohort_folders"), ["cohort"])
 
 
 def _every_group(found: DataFrame, cohort_names: tuple[str, ...]) -> DataFrame:

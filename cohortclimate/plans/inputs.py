@@ -14,7 +14,7 @@ from cohortclimate.operators.describe import to_long
 from cohortclimate.operators.sampling import seeded_sample
 from cohortclimate.schemas import FEED_SCHEMA, MEASURES, PROFILE_KEY
 from cohortclimate.sources.stations import parse_station_lines
-from cohortclimate.sources.tables import read_table
+from cohortclimate.sources.tables import read_table, stored
 
 RANDOM_RATE, RANDOM_SEED, RANDOM_CAP = 0.05, 42, 20
 
@@ -67,5 +67,14 @@ def random_profiles(spark: SparkSession, root: str, exclude_labelled: bool = Fal
 
 
 def cohort_long(spark: SparkSession, root: str) -> DataFrame:
-    """Cohort profiles in long form: name, station, cohort, measure, value."""
-    return to_long(cohort_profiles(spark, root), ["name", "station", "cohort"])
+    """Cohort profiles in long form: name, station, cohort, measure, value.
+
+    Statistics go over their values several times, so the profiles are stored and
+    the feed is read once.
+    """
+    return to_long(stored(cohort_profiles(spark, root), "cohort_long"), ["name", "station", "cohort"])
+
+
+def random_long(spark: SparkSession, root: str) -> DataFrame:
+    """The random cohort in long form, stored like ``cohort_long``."""
+    return to_long(stored(random_profiles(spark, root), "random_long"), ["name", "station"])

@@ -83,8 +83,7 @@ def box_random(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot table of the random cohort."""
     from cohortclimate.operators.distributions import box_summary
     from cohortclimate.plans import inputs
-    return box_summary(to_long(inputs.random_profiles(spark, root), ["name", "station"]),
-                       ["measure"])
+    return box_summary(inputs.random_long(spark, root), ["measure"])
 
 
 def infer_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:

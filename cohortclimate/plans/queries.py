@@ -17,7 +17,7 @@ from cohortclimate.operators import approx, cohorts, feed, profiles, readings
 from cohortclimate.operators import cities
 from cohortclimate.operators import distributions as dist
 from cohortclimate.operators import inference, ranking, upsert
-from cohortclimate.operators.describe import summary, table_shape, to_long
+from cohortclimate.operators.describe import summary, table_shape
 from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.operators.transforms import sqrt_measure, transform_values
 from cohortclimate.plans import inputs
@@ -253,12 +253,8 @@ def describe_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return summary(inputs.cohort_long(spark, root), ["cohort", "measure"])
 
 
-def _random_long(spark: SparkSession, root: str) -> DataFrame:
-    return to_long(inputs.random_profiles(spark, root), ["name", "station"])
-
-
 def describe_random_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return summary(_random_long(spark, root), ["measure"])
+    return summary(inputs.random_long(spark, root), ["measure"])
 
 
 def histogram_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -271,11 +267,12 @@ def random_bins():
 
 
 def histogram_random(spark: SparkSession, root: str) -> DataFrame:
-    return dist.histogram(_random_long(spark, root), ["measure"], random_bins())
+    return dist.histogram(inputs.random_long(spark, root), ["measure"], random_bins())
 
 
 def _labelled_long(spark: SparkSession, root: str) -> DataFrame:
-    return to_long(inputs.labelled_profiles(spark, root), ["name", "station", "is_popular"])
+    return inputs.cohort_long(spark, root).select(
+        "name", "station", (F.col("cohort") == "popular").alias("is_popular"), "measure", "value")
 
 
 def histogram_shared(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +318,7 @@ def normality_test(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normality_random(spark: SparkSession, root: str) -> DataFrame:
-    return inference.normality(_random_long(spark, root), ["measure"]).select(
+    return inference.normality(inputs.random_long(spark, root), ["measure"]).select(
         "measure", "n", "z1", "z2", "statistic", "p_value", "verdict")
 
 
@@ -345,7 +342,7 @@ def cohort_difference_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """All test results in one table: normality, Levene and t-test rows."""
-    return all_tests(inputs.cohort_long(spark, root).persist())
+    return all_tests(inputs.cohort_long(spark, root))
 
 
 def all_tests(long: DataFrame) -> DataFrame:
