@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.operators.quantiles import exact_quantiles
+from cohortclimate.sources.tables import stored
 
 # Per-group statistics tables have one row per group; groups come from
 # small fixed lists (cohort x measure, label x measure).
@@ -70,8 +74,8 @@ def kernel_density(long: DataFrame, groups: list[str], range_groups: list[str],
     range group. Bandwidth h = s n^(-1/5) (Scott's rule) with s the sample
     standard deviation. ``scaled`` multiplies by n and the shared histogram
     bin width, to overlay the counts. Groups with n < 2 or s = 0 give no rows.
-    Each value is expanded over the fixed grid inside its task and reduced
-    map-side, so only (group, k) partial sums are shuffled.
+    Every task adds up one array of grid points per group, and only these arrays
+    are shuffled.
     """
     vals = long.where(F.col("value").isNotNull())
     bounds = vals.groupBy(*range_groups).agg(F.min("value").alias("lo"),
@@ -81,19 +85,35 @@ def kernel_density(long: DataFrame, groups: list[str], range_groups: list[str],
               .where((F.col("n") >= 2) & (F.col("s") > 0))
               .join(bounds, range_groups, "inner")
               .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)))
-    spread = bounded_broadcast(spread, _GROUP_ROWS)
-    step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
-    g = F.col("lo") + F.col("k") * step
-    kernel = F.exp(-F.pow((g - F.col("value")) / F.col("h"), 2) / 2.0)
-    dens = (vals.join(spread, groups, "inner")
-            .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .groupBy(*groups, "k", "n", "h", "lo", "hi")
-            .agg(F.avg(kernel).alias("_avg")))
-    density = F.col("_avg") / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    spread = bounded_broadcast(stored(spread, "density_groups").withColumn("_group", F.monotonically_increasing_id()),
+                               _GROUP_ROWS)
+    placed = vals.join(spread, groups, "inner").select("_group", F.col("value").cast("double"), "lo", "hi", "h")
+    sums = (placed.mapInArrow(_kernel_sums(points), "_group long, sums array<double>").groupBy("_group")
+            .agg(F.array(*(F.sum(F.get("sums", F.lit(k))) for k in range(points))).alias("sums")))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(hist_bins))
-    return dens.select(*groups, F.col("k").cast("int").alias("k"), g.alias("g"),
-                       density.alias("density"),
-                       (density * F.col("n") * width).alias("scaled"))
+    density = F.col("total") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    return (spread.join(sums, "_group").select(*groups, "n", "h", "lo", "hi", F.posexplode("sums").alias("k", "total"))
+            .select(*groups, "k", (F.col("lo") + F.col("k") * ((F.col("hi") - F.col("lo")) / F.lit(float(points - 1))))
+                    .alias("g"), density.alias("density"), (density * F.col("n") * width).alias("scaled")))
+
+
+def _kernel_sums(points: int):
+    """Per task and group, the sum of all kernels at every grid point."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            group, value, lo, hi, h = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for name in np.unique(group):
+                rows = np.flatnonzero(group == name)
+                first = rows[0]
+                grid = lo[first] + np.arange(points) * ((hi[first] - lo[first]) / (points - 1))
+                kernels = np.exp(-((grid - value[rows, None]) / h[first]) ** 2 / 2)
+                sums[name] = sums.get(name, 0.0) + kernels.sum(axis=0)
+        yield pa.RecordBatch.from_pydict({
+            "_group": pa.array(list(sums), pa.int64()),
+            "sums": pa.array([total.tolist() for total in sums.values()], pa.list_(pa.float64()))})
+
+    return add_up
 
 
 def _quartiles(long: DataFrame, groups: list[str]) -> DataFrame:
