@@ -48,3 +48,17 @@ def test_latest_ranking_picks_newest_page_with_rows(spark):
     ranked = clean_ranking(extract_ranking_cells(pages), 65)
     latest = latest_ranking(ranked, pages)
     assert {r.page_id for r in latest.collect()} == {3}
+
+
+def test_a_table_inside_a_cell_changes_nothing_else(spark):
+    # Made-up page: the ranking stands in a layout table, and two of its cells hold tables of their own.
+    inner = '<table class="wikitable"><tr><td>x<td>y<td>z<td>u<td>v</tr></table>'
+    page = ('<table><tr><td><table class="wikitable"><tr><th>Rank</th></tr>'
+            f"<tr><td>1</td><td>1</td><td>Rome</td><td>Italy {inner}</td><td>9</td></tr>"
+            f"<tr><td>2</td><td>2</td><td>Oslo</td><td>Norway</td><td>8</td><td>{inner}{inner}</td></tr>"
+            "<tr><td>3</td><td>3</td><td>Lima</td><td>Peru</td><td>7</td></tr></table></td></tr></table>"
+            '<table class="wikitable"><tr></tr><tr><td>9<td>9<td>No<td>No<td>9</tr></table>')
+    cells = extract_ranking_cells(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    assert [(r.row_number, r.rank_text, r.city, r.country.split()[0], r.arrivals_text)
+            for r in cells.orderBy("row_number").collect()] == [
+        (1, "1", "Rome", "Italy", "9"), (2, "2", "Oslo", "Norway", "8"), (3, "3", "Lima", "Peru", "7")]
