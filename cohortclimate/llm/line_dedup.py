@@ -2,8 +2,10 @@
 
 Two lines are within the edit bound if inserting, deleting or replacing one word
 makes their normalised words equal. In scripts that put no spaces between words,
-such as Chinese or Thai, every character counts as a word. Lines of few words
-differ in meaning by a single one, so only their exact repeats go.
+such as Chinese or Thai, every character counts as a word. The bound depends on the
+length: lines of fewer than ``EDIT_WORDS`` words differ in meaning by a single one,
+so only their exact repeats go. A word with a digit is never an edit, because lines
+that state different numbers or dates say different things.
 
 Each distinct line emits a hash of itself
 and of every variant with one word left out; two lines within the bound always
@@ -26,15 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from cohortclimate.llm.keys import KEY, document_key, join_keyed
+from cohortclimate.llm.skew import salted_join
 from cohortclimate.llm.storage import written
 from cohortclimate.llm.text import normalised_words
 
 # Lines with fewer characters and fewer words, such as headings and list marks,
 # repeat without being copies.
 MIN_CHARS, MIN_WORDS = 20, 5
-_ENOUGH_WORDS = r"(?:[^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (MIN_WORDS - 1)
-_ENOUGH_CHARS = r"[^ \t-\r][^\n]{%d,}?[^ \t-\r]" % (MIN_CHARS - 2)
-_LONG_ENOUGH = rf"^[ \t-\r]*(?:{_ENOUGH_CHARS}|{_ENOUGH_WORDS})"
+# Lines with at least this many words may differ in one of them.
+EDIT_WORDS = 10
 # Thai and Lao, Myanmar, Khmer, Japanese kana and Chinese characters.
 _UNSPACED = (r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
              r"\x{20000}-\x{3FFFF}])")
@@ -43,52 +45,68 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _at_least_words(n: int) -> str:
+    """Pattern of a line with at least ``n`` spaced words."""
+    return r"^[ \t-\r]*(?:[^ \t-\r]+[ \t-\r]+){%d}[^ \t-\r]" % (n - 1)
+
+
+def _at_least_chars(n: int) -> str:
+    """Pattern of a line with at least ``n`` characters between its first and last visible one."""
+    return r"^[ \t-\r]*[^ \t-\r][^\n]{%d,}?[^ \t-\r]" % (n - 2)
+
+
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+                   min_words: int = MIN_WORDS, edit_words: int = EDIT_WORDS) -> DataFrame:
     """The lines to remove: document key and ``removed`` line numbers from 0, one row per document.
 
     Lines are ordered by document id (null first), text hash and line number.
-    Repeated rows of a document count as one document.
+    Repeated rows of a document count as one document. Lines with fewer than
+    ``min_chars`` characters and fewer than ``min_words`` words stay.
     """
     lines = (docs.select(*document_key(doc_id, text), F.posexplode(F.split(F.col(text), "\n"))
                          .alias("line_no", "line"))
-             .where(F.col("line").rlike(_LONG_ENOUGH))
+             .where(F.col("line").rlike(_at_least_chars(min_chars)) | F.col("line").rlike(_at_least_words(min_words)))
              .select(F.struct(*KEY, "line_no").alias("place"), "line",
                      F.unhex(F.md5("line")).alias("digest")))
     # Words are split once here; later steps read the halves and, for few lines, the line.
     distinct = written(
         lines.groupBy("digest").agg(F.min("place").alias("place"), F.count("*").alias("n"),
                                     F.any_value("line").alias("line"))
-        .withColumn("words", _line_words(F.col("line")))
-        .withColumn("halves", _half_keys()).drop("words"))
-    judged = (distinct.select("digest", "place", "n").join(_near_earlier(distinct), "digest", "left")
+        .withColumn("words", _line_words(F.col("line"), edit_words))
+        .withColumn("halves", _half_keys()).drop("words")
+        # Only lines that are compared word by word are read again.
+        .withColumn("line", F.when(F.col("halves").isNotNull(), F.col("line"))), compression="zstd")
+    judged = (distinct.select("digest", "place", "n").join(_near_earlier(distinct, edit_words), "digest", "left")
               .where((F.col("n") > 1) | F.col("near").isNotNull())
               .select("digest", F.when(F.col("near").isNull(), F.col("place")).alias("kept")))
-    return (lines.select("place", "digest").join(judged, "digest")
+    return (salted_join(lines.select("place", "digest"), judged, ["digest"], salts=4)
             .where(~F.col("place").eqNullSafe(F.col("kept")))
             .groupBy(*(F.col(f"place.{key}").alias(key) for key in KEY))
             .agg(F.collect_set("place.line_no").alias("removed")))
 
 
-def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+                          min_words: int = MIN_WORDS, edit_words: int = EDIT_WORDS) -> DataFrame:
     """``docs`` without its repeated lines; every row and column stays.
 
     A text may lose all its lines and become empty. Null texts stay null.
     """
     keyed = docs.select("*", *document_key(doc_id, text))
-    joined = join_keyed(keyed, repeated_lines(docs, doc_id, text).withColumnRenamed("removed", "_removed"))
+    repeated = repeated_lines(docs, doc_id, text, min_chars, min_words, edit_words)
+    joined = join_keyed(keyed, repeated.withColumnRenamed("removed", "_removed"))
     kept = F.filter(F.split(F.col(text), "\n"), lambda line, i: ~F.array_contains("_removed", i))
     return (joined.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text))
                               .otherwise(F.array_join(kept, "\n")))
             .select(*docs.columns))
 
 
-def _near_earlier(distinct: DataFrame) -> DataFrame:
+def _near_earlier(distinct: DataFrame, edit_words: int) -> DataFrame:
     """Digests of lines that have an earlier, different line within the edit bound."""
     halves = distinct.select("digest", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     alike = halves.join(shared, "half", "left_semi").select("digest").distinct()
     candidates = written(distinct.join(alike, "digest", "left_semi")
-                         .select("digest", "place", _line_words(F.col("line")).alias("words")))
+                         .select("digest", "place", _line_words(F.col("line"), edit_words).alias("words")))
 
     hashes = F.transform("words", lambda word: F.xxhash64(word))
     keys = candidates.select("digest", "place", F.posexplode(_deletion_keys(hashes)).alias("slot", "variant"))
@@ -104,9 +122,9 @@ def _near_earlier(distinct: DataFrame) -> DataFrame:
             .select("digest", F.lit(True).alias("near")).distinct())
 
 
-def _line_words(line: Column) -> Column:
+def _line_words(line: Column, edit_words: int) -> Column:
     """Normalised words of a line; null if it has too few to be compared word by word."""
-    enough = rf"^[ \t-\r]*{_ENOUGH_WORDS}"
+    enough = _at_least_words(edit_words)
     unspaced = (F.octet_length(line) > F.char_length(line)) & line.rlike(_UNSPACED)
     apart = F.regexp_replace(line, _UNSPACED, " $1 ")
     # Only lines that need it pay for taking characters apart.
@@ -162,9 +180,12 @@ def _earliest_matches(keys: DataFrame) -> DataFrame:
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
-    """Whether two word arrays are equal after at most one inserted, deleted or replaced word."""
+    """Whether two word arrays are equal after at most one inserted, deleted or replaced word without digits."""
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     differs = F.filter(F.sequence(F.lit(0), longer - 1), lambda i: ~F.get(a, i).eqNullSafe(F.get(b, i)))
     at = F.coalesce(F.get(differs, F.lit(0)), longer)
     rest = lambda words: F.slice(words, at + F.size(words) - shorter + F.when(longer == shorter, 1).otherwise(0) + 1, longer)
-    return (longer - shorter <= 1) & ((at >= longer) | (rest(a) == rest(b)))
+    # The word that only one line has, or both words of a replacement.
+    edited = lambda words: F.when(F.size(words) == longer, F.get(words, at))
+    stated = F.coalesce(F.concat(F.coalesce(edited(a), F.lit("")), F.coalesce(edited(b), F.lit(""))).rlike("[0-9]"), F.lit(False))
+    return (longer - shorter <= 1) & ((at >= longer) | ((rest(a) == rest(b)) & ~stated))

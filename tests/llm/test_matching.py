@@ -47,7 +47,9 @@ def test_repeated_lines_equal_brute_force(spark):
     seen, expected = [], []
 
     def near(a, b):
-        return a == b or (len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1) or \
+        if a == b or min(len(a), len(b)) < 10:
+            return a == b
+        return (len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1) or \
             abs(len(a) - len(b)) == 1 and any(
                 max(a, b, key=len)[:k] + max(a, b, key=len)[k + 1:] == min(a, b, key=len)
                 for k in range(max(len(a), len(b))))
@@ -68,6 +70,20 @@ def test_repeated_lines_equal_brute_force(spark):
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_that_say_different_things_stay(spark):
+    lines = ["Anna was born in Paris in 1934", "The room costs 90 dollars a night",
+             "The museum on the northern bank of the river opened its doors in 1921 for everyone",
+             "The train to the coast leaves from the northern platform every morning at seven"]
+    other = [lines[0].replace("1934", "1921"), lines[1].replace("90", "50"), lines[2].replace("1921", "1934"),
+             lines[3].replace("morning", "evening"), f"{lines[3]} 30"]
+    got = line_dedup.remove_repeated_lines(frame(spark, [(1, "\n".join(lines)), (2, "\n".join(other))]))
+    first, second = [r.text.split("\n") for r in got.orderBy("doc_id").collect()]
+    # Only one word without digits in a long line is an edit.
+    assert (first, second) == (lines, [*other[:3], other[4]])
+    short = frame(spark, [(1, "Home page"), (2, "Home page")])
+    assert {r.text for r in line_dedup.remove_repeated_lines(short, min_words=2).collect()} == {"Home page", ""}
+
+
 def test_long_lines_of_few_words_go_when_repeated(spark):
     chinese = "本网站的所有内容均受版权保护未经许可不得转载或复制"
     other = "今天早上我们沿着河边走了很久然后在桥下吃了一顿午饭"
