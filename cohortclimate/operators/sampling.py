@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -12,14 +13,16 @@ from cohortclimate.functions.hashing import seeded_uniform
 SPLIT_BUCKETS = 4096
 
 
-def seeded_sample(df: DataFrame, keys: list[str], rate: float, seed: int,
+def seeded_sample(df: DataFrame, keys: list[str], rate: float, seed: int | None = None,
                   cap: int | None = None) -> DataFrame:
     """Rows chosen with probability ``rate`` by a draw fixed by seed and key.
 
     Of the chosen rows the ``cap`` with the smallest draws are kept. Each task
     keeps only its own best ``cap`` rows before they are merged, so nothing
-    large moves to one task.
+    large moves to one task. Without a seed every call draws anew.
     """
+    if seed is None:
+        seed = random.SystemRandom().getrandbits(31)
     u = seeded_uniform(seed, "sample", *[F.col(k) for k in keys])
     chosen = df.withColumn("_u", u).where(F.col("_u") < F.lit(rate))
     if cap is not None:

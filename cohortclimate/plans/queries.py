@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortclimate.functions.dates import in_compact_range
 from cohortclimate.operators import approx, cohorts, feed, profiles, readings
 from cohortclimate.operators import cities
 from cohortclimate.operators import distributions as dist
@@ -22,7 +23,7 @@ from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.operators.transforms import sqrt_measure, transform_values
 from cohortclimate.plans import inputs
 from cohortclimate.plans.outputs import publish, replace_json
-from cohortclimate.schemas import ENRICHED_SCHEMA, MEASURE_DIVISOR, MEASURES, PROFILE_ELEMENTS, PROFILE_SCHEMA
+from cohortclimate.schemas import ENRICHED_SCHEMA, FIRST_DAY, LAST_DAY, MEASURE_DIVISOR, MEASURES, PROFILE_ELEMENTS, PROFILE_SCHEMA
 from cohortclimate.session import new_run_dir
 from cohortclimate.sources import files
 from cohortclimate.sources.pages import extract_ranking_cells as page_cells
@@ -136,8 +137,13 @@ def station_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_profiles_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles from the latest delivery of each reading."""
-    latest = upsert.latest_per_key(inputs.feed(spark, root))
+    """Profiles from the latest delivery of each reading.
+
+    Date and element are the same for all deliveries of a reading, so other readings
+    are left out at the scan; flags are judged on the latest delivery only.
+    """
+    wanted = in_compact_range(F.col("date"), FIRST_DAY, LAST_DAY) & F.col("observation").isin(*PROFILE_ELEMENTS)
+    latest = upsert.latest_per_key(inputs.feed(spark, root).where(wanted))
     as_text = latest.withColumn("date", F.date_format("date", "yyyyMMdd"))
     kept = readings.kept_readings(as_text)
     return profiles.station_profiles(kept, inputs.station_rows(spark, root))

@@ -26,3 +26,9 @@ def test_seeded_sample_is_reproducible_and_capped(spark):
     b = {r.station for r in seeded_sample(df.repartition(11), ["name", "station"], 0.05, 42, 20).collect()}
     c = {r.station for r in seeded_sample(df, ["name", "station"], 0.05, 43, 20).collect()}
     assert a == b and len(a) == 20 and a != c
+
+
+def test_sample_without_seed_draws_anew(spark):
+    df = spark.range(2000)
+    draws = [{r.id for r in seeded_sample(df, ["id"], 0.1).collect()} for _ in range(2)]
+    assert draws[0] != draws[1] and all(100 < len(draw) < 300 for draw in draws)
