@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortclimate.functions.dates import compact_date, is_compact_date
 from cohortclimate.functions.text import strip_space
 from cohortclimate.operators.joins import bounded_broadcast
-from cohortclimate.operators.readings import FEED_COLUMNS
+from cohortclimate.operators.readings import FEED_COLUMNS, kept_condition
+from cohortclimate.schemas import PRCP, TMAX, TMIN
 
 DAY_SECONDS = 86400
+# Stands for a missing value where a flag should.
+MISSING_CODE = -9999
 
 
 def element_overview(readings: DataFrame, units: DataFrame) -> DataFrame:
@@ -134,3 +137,27 @@ def stations_by_country(stations: DataFrame, members: DataFrame, countries: Data
                  F.count(F.when(F.col("is_popular"), 1)).alias("popular"))
             .join(names, "code", "left")
             .select("code", "country", "stations", "labelled", "popular"))
+
+
+def suspect_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Clean readings of known stations whose value cannot be right, with the first rule they break.
+
+    ``missing_code``: the value stands for a missing one. ``negative_precipitation``:
+    less than no rain. ``min_above_max``: a daily minimum above a maximum of the same
+    station and day, or the other way round; missing values take no part in that.
+    Every delivered copy is judged and returned by itself.
+    """
+    clean = (readings.where(kept_condition())
+             .select("station", compact_date(F.col("date")).alias("date"), "observation", "value", "received_at")
+             .join(bounded_broadcast(stations.select("station").distinct()), "station", "left_semi"))
+    day = Window.partitionBy("station", "date")
+    known = F.when(F.col("value") != MISSING_CODE, F.col("value"))
+    is_min, is_max = F.col("observation") == TMIN, F.col("observation") == TMAX
+    judged = (clean.withColumn("highest_min", F.max(F.when(is_min, known)).over(day))
+              .withColumn("lowest_max", F.min(F.when(is_max, known)).over(day)))
+    crossed = (is_min & (F.col("value") > F.col("lowest_max"))) | (is_max & (F.col("value") < F.col("highest_min")))
+    reason = (F.when(F.col("value") == MISSING_CODE, "missing_code")
+              .when((F.col("observation") == PRCP) & (F.col("value") < 0), "negative_precipitation")
+              .when(crossed, "min_above_max"))
+    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "station", "date", "observation", "value", "received_at", "reason")

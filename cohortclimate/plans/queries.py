@@ -391,6 +391,11 @@ def late_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     return feed.late_share_by_month(inputs.feed(spark, root))
 
 
+def suspect_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that pass extraction but cannot be right, with the reason."""
+    return feed.suspect_readings(inputs.feed(spark, root), inputs.station_rows(spark, root))
+
+
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
     """Add the feed to a stored keyed table and return the latest delivery of every reading."""
     table = new_run_dir(spark, "upsert_observations")
