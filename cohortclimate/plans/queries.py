@@ -83,7 +83,7 @@ def quarantine_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings extraction drops, with the first failed rule, written as their own table."""
     out = new_run_dir(spark, "quarantine_readings")
     rows = readings.quarantine_readings(inputs.feed(spark, root), inputs.station_rows(spark, root))
-    rows.write.mode("overwrite").parquet(out)
+    rows.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -179,8 +179,7 @@ def station_coverage(spark: SparkSession, root: str) -> DataFrame:
 def cohort_members_clean(spark: SparkSession, root: str) -> DataFrame:
     """One clean label per station; stations listed with both labels are reported to a file."""
     out = new_run_dir(spark, "cohort_members_clean")
-    cohorts.conflicting_members(read_table(spark, root, "cohort_members")).write.mode(
-        "overwrite").json(f"{out}/conflicts")
+    cohorts.conflicting_members(read_table(spark, root, "cohort_members")).write.json(f"{out}/conflicts")
     return inputs.members(spark, root)
 
 
@@ -199,7 +198,7 @@ def write_cohorts(spark: SparkSession, root: str) -> tuple[str, dict[str, tuple[
         shapes[cohort] = (shape["rows"], shape["columns"])
     table.unpersist()
     spark.createDataFrame([(k, r, c) for k, (r, c) in shapes.items()],
-                          "cohort string, rows long, columns long").write.mode("overwrite").json(
+                          "cohort string, rows long, columns long").write.json(
         f"{out}/_shapes")
     for cohort in shapes:
         publish(spark, f"{cohort}_profiles", f"{out}/{cohort}", PROFILE_SCHEMA)
@@ -448,7 +447,7 @@ def city_ranking(spark: SparkSession, root: str, max_rank: int = 65) -> DataFram
     ranked = ranking.clean_ranking(cells, max_rank)
     out = new_run_dir(spark, "city_ranking")
     files.write_csv(ranked, f"{out}/ranking", sort_by=["page_id", "rank"])
-    ranking.ranking_rejects(cells).write.mode("overwrite").parquet(f"{out}/rejects")
+    ranking.ranking_rejects(cells).write.parquet(f"{out}/rejects")
     cells.unpersist()
     schema = "page_id bigint, rank bigint, city string, country string, arrivals bigint"
     return files.read_csv(spark, f"{out}/ranking", schema)

@@ -41,11 +41,11 @@ def read_json_directory(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json(df: DataFrame, path: str, compression: str | None = None,
                keep_nulls: bool = False, partition_by: list[str] | None = None) -> None:
-    """Write JSON lines, replacing earlier output at ``path``.
+    """Write JSON lines to ``path``, which must not exist yet, so nothing is ever lost.
 
     ``keep_nulls`` writes null fields as ``null`` instead of leaving them out.
     """
-    writer = df.write.mode("overwrite").option("compression", compression or "none")
+    writer = df.write.option("compression", compression or "none")
     if keep_nulls:
         writer = writer.option("ignoreNullFields", "false")
     if partition_by:
@@ -54,14 +54,14 @@ def write_json(df: DataFrame, path: str, compression: str | None = None,
 
 
 def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Write UTF-8 CSV with a header, replacing earlier output, optionally sorted.
+    """Write UTF-8 CSV with a header to ``path``, which must not exist yet, optionally sorted.
 
     A range-partitioned sort keeps the part files in order, so reading them by
     name gives the rows in sort order without collecting them in one task.
     """
     if sort_by:
         df = df.orderBy(*sort_by)
-    df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").option("escape", '"').csv(path)
+    df.write.option("header", "true").option("encoding", "UTF-8").option("escape", '"').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
