@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortclimate.functions.text import strip_space
+from cohortclimate.operators.classify import complete_rows
 from cohortclimate.operators.describe import to_long
+from cohortclimate.operators.neighbours import nearest_points
 from cohortclimate.schemas import MEASURES, POPULAR
 
 
@@ -66,3 +68,22 @@ def _correlation(a: str, b: str) -> Column:
     # corr() fails on a constant side; rounding can carry the quotient just past 1.
     quotient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), quotient))
+
+
+def potential_destinations(candidates: DataFrame, destinations: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For every candidate profile the ranked city with the most similar climate.
+
+    Measures are divided by their standard deviation over all complete ``profiles``,
+    so their units don't matter; a measure that never varies is left out. Profiles and
+    cities with a null measure take no part.
+    """
+    spread = complete_rows(profiles).agg(*(F.stddev_samp(m).alias(m) for m in MEASURES)).first()
+    # Where nothing varies, all distances are 0 on any measure.
+    scales = {m: spread[m] for m in MEASURES if spread[m]} or {MEASURES[0]: 1.0}
+
+    def scaled(df: DataFrame, keys: list[str]) -> DataFrame:
+        return complete_rows(df).select(*keys, *((F.col(m) / F.lit(s)).alias(m) for m, s in scales.items()))
+
+    place, city = ["name", "station"], ["rank", "city", "country"]
+    found = nearest_points(scaled(candidates, place), scaled(destinations, city), place, city, list(scales))
+    return found.withColumn("distance", F.round("distance", 9))

@@ -40,6 +40,18 @@ def knn_vote(queries: DataFrame, train: DataFrame, query_keys: list[str], train_
             .select("query.*", "taken", "votes"))
 
 
+def nearest_points(queries: DataFrame, points: DataFrame, query_keys: list[str], point_keys: list[str],
+                   features: list[str]) -> DataFrame:
+    """Query keys, keys of the nearest point and its ``distance``, ties broken by the point's keys ascending.
+
+    No points, no rows.
+    """
+    keyed = points.withColumn("label", F.lit(0))
+    pairs = candidate_pairs(queries, keyed, query_keys, point_keys, 1, features, "label")
+    return _nearest(pairs, 1).select("query.*", *(F.col(f"point.key.k{i}").alias(c) for i, c in enumerate(point_keys)),
+                                     F.sqrt("distance").alias("distance"))
+
+
 def candidate_pairs(queries: DataFrame, train: DataFrame, query_keys: list[str], train_keys: list[str],
                     take: int, features: list[str], label: str, leaf: int = LEAF) -> DataFrame:
     """Every query with all training points that can be among its ``take`` nearest, and their ``distance``."""

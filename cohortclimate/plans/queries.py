@@ -23,12 +23,12 @@ from cohortclimate.operators.joins import bounded_broadcast
 from cohortclimate.operators.transforms import sqrt_measure, transform_values
 from cohortclimate.plans import inputs
 from cohortclimate.plans.outputs import publish, replace_json
-from cohortclimate.schemas import ENRICHED_SCHEMA, FIRST_DAY, LAST_DAY, MEASURE_DIVISOR, MEASURES, PROFILE_ELEMENTS, PROFILE_SCHEMA
+from cohortclimate.schemas import ENRICHED_SCHEMA, FIRST_DAY, LAST_DAY, MEASURE_DIVISOR, MEASURES, POPULAR, PROFILE_ELEMENTS, PROFILE_SCHEMA
 from cohortclimate.session import new_run_dir
 from cohortclimate.sources import files
 from cohortclimate.sources.pages import extract_ranking_cells as page_cells
 from cohortclimate.sources.stations import station_line_rejects as line_rejects
-from cohortclimate.sources.tables import read_table
+from cohortclimate.sources.tables import read_table, stored
 from cohortclimate.streaming.observations import add_deliveries, latest_observations
 
 EXTRACTED_SCHEMA = T.StructType([
@@ -482,3 +482,11 @@ def ranked_city_climate(spark: SparkSession, root: str) -> DataFrame:
 def arrivals_climate_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of arrivals with each climate measure over the ranked cities."""
     return cities.arrivals_correlation(ranked_city_climate(spark, root))
+
+
+def potential_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """For every profile not labelled popular, the top destination with the most similar climate."""
+    profiles = stored(inputs.station_profiles(spark, root), "station_profiles")
+    popular = inputs.members(spark, root).where(F.col("cohort") == POPULAR).select("station")
+    return cities.potential_destinations(profiles.join(popular, "station", "left_anti"),
+                                         ranked_city_climate(spark, root), profiles)
