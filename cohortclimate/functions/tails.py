@@ -1,8 +1,8 @@
-"""Upper tail probabilities of the t and F distributions.
+"""Tail probabilities of the t, F and normal distributions.
 
-Spark SQL has no distribution functions, but both tails reduce to the
-regularized incomplete beta function, which the commons-math3 library on
-Spark's classpath provides. ``reflect`` calls it inside the JVM; a null
+Spark SQL has no distribution functions, but the first two reduce to the
+regularized incomplete beta function and the last to the error function, which
+the commons-math3 library on Spark's classpath provides. ``reflect`` calls it inside the JVM; a null
 argument would fail the query, so every call is guarded.
 """
 
@@ -26,6 +26,13 @@ def t_two_sided(t: Column, df: Column) -> Column:
     return regularized_beta(df / (df + t * t), df / 2.0, F.lit(0.5))
 
 
+def normal_two_sided(z: Column) -> Column:
+    """P(|Z| > |z|) for the standard normal distribution."""
+    call = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"),
+                           F.abs(z.cast("double")) / F.sqrt(F.lit(2.0)))
+    return F.when(z.isNotNull(), call.cast("double"))
+
+
 def f_upper_tail(w: Column, df1: Column, df2: Column) -> Column:
     """P(F > w) for the F distribution with (df1, df2) degrees of freedom."""
     return regularized_beta(df2 / (df2 + df1 * w), df2 / 2.0, df1 / 2.0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortclimate.functions.text import strip_space
+from cohortclimate.functions.text import plain_words, strip_space
 from cohortclimate.operators.classify import complete_rows
 from cohortclimate.operators.describe import to_long
 from cohortclimate.operators.neighbours import nearest_points
@@ -87,3 +87,35 @@ def potential_destinations(candidates: DataFrame, destinations: DataFrame, profi
     place, city = ["name", "station"], ["rank", "city", "country"]
     found = nearest_points(scaled(candidates, place), scaled(destinations, city), place, city, list(scales))
     return found.withColumn("distance", F.round("distance", 9))
+
+
+def propose_stations(ranked: DataFrame, stations: DataFrame, countries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Ranking rows with every station whose name contains the city's words, adjacent and in order.
+
+    Case, accents and punctuation don't matter. ``same_country`` tells whether the
+    country that the station id starts with is the city's, null for a code that
+    ``countries`` lacks; ``has_profile`` whether the station has a climate profile under
+    that name. A city without proposals keeps its row, with nulls. Repeated ranking
+    rows are matched once and come back as often as they came in.
+    """
+    row = ["rank", "city", "country"]
+    wanted = (ranked.groupBy(*row).agg(F.count("*").alias("copies"))
+              .withColumns({"words": plain_words("city"), "country_words": plain_words("country")}))
+    codes = (countries.withColumn("words", plain_words("name")).groupBy("code")
+             .agg(F.collect_set("words").alias("country_names")))
+    # Only places where a name has the city's first word are compared further.
+    named = (stations.select("station", "name").distinct().withColumn("name_words", plain_words("name"))
+             .select("*", F.posexplode("name_words").alias("at", "word")))
+    size = F.size("words")
+    matched = (wanted.withColumn("word", F.get("words", F.lit(0))).join(named, "word")
+               .where(F.slice("name_words", F.col("at") + 1, F.greatest(size, F.lit(1))) == F.col("words"))
+               .select(*row, "country_words", "station", "name").distinct())
+    profiled = profiles.select("name", "station").distinct().withColumn("has_profile", F.lit(True))
+    judged = (matched.withColumn("code", F.substring("station", 1, 2)).join(codes, "code", "left")
+              .join(profiled, ["name", "station"], "left")
+              .select(*(F.col(c).alias(f"{c}_of") for c in row), F.struct(
+                  "station", "name", F.array_contains("country_names", F.col("country_words")).alias("same_country"),
+                  F.coalesce("has_profile", F.lit(False)).alias("has_profile")).alias("proposal")))
+    return (wanted.join(judged, [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in row], "left")
+            .select(*row, "proposal.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+            .drop("copy"))

@@ -66,7 +66,7 @@ def normality(long: DataFrame, groups: list[str], min_n: int = 8) -> DataFrame:
                                             .otherwise("not normal")))
 
 
-def _two_groups(long: DataFrame, tests: list[str], side: Column) -> DataFrame:
+def two_groups(long: DataFrame, tests: list[str], side: Column) -> DataFrame:
     """Per test group: n, mean and variance of the values on each side (1, 2)."""
     v = F.col("value")
     aggs = []
@@ -88,7 +88,7 @@ def _differences(long: DataFrame, tests: list[str], side: Column) -> DataFrame:
     pooled = ((n1 - 1) * F.coalesce(F.col("var1"), F.lit(0.0))
               + (n2 - 1) * F.coalesce(F.col("var2"), F.lit(0.0))) / df
     ok = (df >= 1) & (n1 > 0) & (n2 > 0) & (pooled > 0)
-    return _two_groups(long, tests, side).select(
+    return two_groups(long, tests, side).select(
         *tests, (F.col("n1") + F.col("n2")).alias("n"), (F.col("mean1") - F.col("mean2")).alias("difference"),
         F.when(ok, F.sqrt(pooled * (1.0 / n1 + 1.0 / n2))).alias("std_error"), df.alias("df1"))
 

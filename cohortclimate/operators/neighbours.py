@@ -53,8 +53,11 @@ def nearest_points(queries: DataFrame, points: DataFrame, query_keys: list[str],
 
 
 def candidate_pairs(queries: DataFrame, train: DataFrame, query_keys: list[str], train_keys: list[str],
-                    take: int, features: list[str], label: str, leaf: int = LEAF) -> DataFrame:
-    """Every query with all training points that can be among its ``take`` nearest, and their ``distance``."""
+                    take: int, features: list[str], label: str, leaf: int = LEAF, slack: float = 0.0) -> DataFrame:
+    """Every query with all training points that can be among its ``take`` nearest, and their squared ``distance``.
+
+    With ``slack``, points that are up to that much farther away are among them too.
+    """
     at = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
     key = F.struct(*(F.col(c).alias(f"k{i}") for i, c in enumerate(train_keys))).alias("key")
     points = _useful_points(train.select(*at, key, F.col(label).cast("int").alias("label")), len(features), take)
@@ -67,8 +70,10 @@ def candidate_pairs(queries: DataFrame, train: DataFrame, query_keys: list[str],
     own = _nearest(_measured(asked, points, len(features)), take).groupBy("query").agg(
         F.when(F.count("*") == take, F.max("distance")).alias("found"))
     # Least skips nulls, so a cell with too few points leaves the radius as it was.
-    asked = stored(asked.join(own, "query", "left").withColumn("reach", F.least("reach", "found")).drop("found", "cell"),
-                   "neighbours")
+    reach = F.least("reach", "found")
+    if slack:
+        reach = F.pow(F.sqrt(reach) + slack, 2)
+    asked = stored(asked.join(own, "query", "left").withColumn("reach", reach).drop("found", "cell"), "neighbours")
     return _measured(_touched_cells(asked, cells, len(features)), points, len(features))
 
 
@@ -145,7 +150,8 @@ def _touched_cells(asked: DataFrame, cells: DataFrame, width: int) -> DataFrame:
     """Every query with all undivided cells within its reach."""
     nearest = sum((F.greatest(F.get("low", F.lit(i)) - F.col(f"x{i}"), F.col(f"x{i}") - F.get("high", F.lit(i)),
                               F.lit(0.0)) ** 2 for i in range(width)), F.lit(0.0))
-    depth = int(cells.agg(F.max(F.length(F.bin("cell")))).first()[0] - 1) // width
+    deepest = cells.agg(F.max(F.length(F.bin("cell")))).first()[0] or 1  # no cells without points
+    depth = (deepest - 1) // width
     known = _small(cells.select("cell", "low", "high", F.col("splits").isNotNull().alias("divided")))
     touched = asked.withColumn("cell", F.lit(1).cast("long"))
     for level in range(depth + 1):

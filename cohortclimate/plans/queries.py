@@ -18,12 +18,15 @@ from cohortclimate.operators import approx, cohorts, feed, profiles, readings
 from cohortclimate.operators import cities
 from cohortclimate.operators import distributions as dist
 from cohortclimate.operators import inference, ranking, upsert
+from cohortclimate.operators.classify import complete_rows
+from cohortclimate.operators.comparison import compare_groups
 from cohortclimate.operators.describe import summary, table_shape
 from cohortclimate.operators.joins import bounded_broadcast
+from cohortclimate.operators.substitutes import nearest_substitutes
 from cohortclimate.operators.transforms import sqrt_measure, transform_values
 from cohortclimate.plans import inputs
 from cohortclimate.plans.outputs import publish, replace_json
-from cohortclimate.schemas import ENRICHED_SCHEMA, FIRST_DAY, LAST_DAY, MEASURE_DIVISOR, MEASURES, POPULAR, PROFILE_ELEMENTS, PROFILE_SCHEMA
+from cohortclimate.schemas import ENRICHED_SCHEMA, FIRST_DAY, LAST_DAY, MEASURE_DIVISOR, MEASURES, POPULAR, PROFILE_ELEMENTS, PROFILE_SCHEMA, UNPOPULAR
 from cohortclimate.session import new_run_dir
 from cohortclimate.sources import files
 from cohortclimate.sources.pages import extract_ranking_cells as page_cells
@@ -345,6 +348,16 @@ def cohort_difference_intervals(spark: SparkSession, root: str) -> DataFrame:
     return inference.difference_intervals(staged, ["stage", "measure"], F.col("cohort") == "popular")
 
 
+def compare_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether popular and unpopular places differ, by the test that suits each measure: three rows."""
+    values = stored(sqrt_measure(inputs.cohort_long(spark, root)), "compared_values")
+    found = compare_groups(values, ["measure"], "cohort", POPULAR, UNPOPULAR)
+    every = spark.createDataFrame([(m,) for m in MEASURES], "measure string")
+    return every.join(found, "measure", "left").select(
+        "measure", F.coalesce("n1", F.lit(0)).alias("n1"), F.coalesce("n2", F.lit(0)).alias("n2"),
+        F.coalesce("test", F.lit("rank_sum")).alias("test"), "statistic", "p_value", "verdict")
+
+
 def infer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """All test results in one table: normality, Levene and t-test rows."""
     return all_tests(inputs.cohort_long(spark, root))
@@ -490,3 +503,19 @@ def potential_destinations(spark: SparkSession, root: str) -> DataFrame:
     popular = inputs.members(spark, root).where(F.col("cohort") == POPULAR).select("station")
     return cities.potential_destinations(profiles.join(popular, "station", "left_anti"),
                                          ranked_city_climate(spark, root), profiles)
+
+
+def propose_city_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Weather stations named after each city of the current ranking."""
+    return cities.propose_stations(ranking_latest(spark, root), inputs.station_rows(spark, root),
+                                   read_table(spark, root, "country_codes"), inputs.station_profiles(spark, root))
+
+
+def cohort_substitutes(spark: SparkSession, root: str) -> DataFrame:
+    """For each labelled station without complete climate data, the nearest unlisted one that has it."""
+    stations = stored(inputs.station_rows(spark, root).select("station", "latitude", "longitude"), "stations")
+    complete = stored(complete_rows(inputs.station_profiles(spark, root)).select("station").distinct(), "complete")
+    gaps = (inputs.members(spark, root).select("station", "cohort")
+            .join(stations, "station", "left_semi").join(complete, "station", "left_anti"))
+    listed = read_table(spark, root, "cohort_members").select("station")
+    return nearest_substitutes(gaps, complete.join(listed, "station", "left_anti"), stations)

@@ -1,3 +1,4 @@
+from cohortclimate.operators import cities
 from cohortclimate.operators.ranking import clean_ranking, latest_ranking, ranking_rejects
 from cohortclimate.sources.pages import extract_ranking_cells
 
@@ -62,3 +63,20 @@ def test_a_table_inside_a_cell_changes_nothing_else(spark):
     assert [(r.row_number, r.rank_text, r.city, r.country.split()[0], r.arrivals_text)
             for r in cells.orderBy("row_number").collect()] == [
         (1, "1", "Rome", "Italy", "9"), (2, "2", "Oslo", "Norway", "8"), (3, "3", "Lima", "Peru", "7")]
+
+
+def test_proposed_stations_share_the_citys_words_in_order(spark):
+    ranked = spark.createDataFrame(
+        [(1, "Zürich", "Schweiz"), (2, "London", "England"), (3, "New York", "U.S.A."), (4, "--", None), (5, None, "X"),
+         (6, "Oslo", "Norge"), (6, "Oslo", "Norge")], "rank long, city string, country string")
+    stations = spark.createDataFrame(
+        [("SZ1", "ZURICH-KLOTEN"), ("SZ1", "ZURICH-KLOTEN"), ("UK1", "LONDONDERRY"), ("US1", "NEW YORK, new york"),
+         ("US2", "YORK NEW"), ("US3", "NEW"), ("XX1", "Zürich"), ("XX2", ""), ("XX3", None)],
+        "station string, name string")
+    countries = spark.createDataFrame([("SZ", "SCHWEIZ"), ("US", "Canada"), (None, None)], "code string, name string")
+    profiles = spark.createDataFrame([("ZURICH-KLOTEN", "SZ1"), ("OTHER", "US1")], "name string, station string")
+    found = cities.propose_stations(ranked, stations, countries, profiles).collect()
+    assert sorted((r["rank"], r.station or "", r.name, r.same_country, r.has_profile) for r in found) == [
+        (1, "SZ1", "ZURICH-KLOTEN", True, True), (1, "XX1", "Zürich", None, False),
+        (2, "", None, None, None), (3, "US1", "NEW YORK, new york", False, False), (4, "", None, None, None),
+        (5, "", None, None, None), (6, "", None, None, None), (6, "", None, None, None)]
