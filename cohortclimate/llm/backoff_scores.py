@@ -1,65 +1,105 @@
 """Score documents with a stupid-backoff language model of the whole corpus.
 
-The model is a table of word-pair counts and a table of word counts. A document's
-own pairs are taken off their counts, so that it is scored by what the *other*
-documents contain. A word scores the frequency of its pair relative to the word
-before it; where no other document has the pair it scores ``BACKOFF`` times the
-word's share of all words.
-
-Every pair of every document goes once to the partition of its hash. There it
-meets its count, and only sums per document leave again. What the step from the
-backed-off to the full score needs of the word counts travels with the pair, in
-hundredths.
+A word scores how often it follows the word before it, relative to how often that
+word occurs. A document's own pairs are taken off their counts, so that it is scored
+by what the *other* documents contain. Where no other document has the pair, the word
+scores ``BACKOFF`` times its share of all words.
+
+Every pair of every document is shuffled once, to the place where its count is summed.
+That place is chosen so that the counts of its words are at hand there too: words
+with a share of at least 1 in ``COMMON`` are known everywhere (there cannot be more than
+``COMMON`` of them), and pairs with a rarer word go to the place of that word, where all
+its occurrences meet. Only if both words are rare and another document has the pair,
+the count of the first is looked up afterwards.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortclimate.llm.keys import KEY, document_key, join_keyed
 from cohortclimate.llm.storage import written
 from cohortclimate.llm.text import normalised_words
-from cohortclimate.operators.joins import bounded_broadcast
 
 BACKOFF = 0.4
-MAX_BROADCAST_WORDS = 5_000_000
+COMMON = 500_000
+# Numbers of common words start at 1 and stay below this; 0 stands for the start of a text.
+_IDS = 1 << 20
 
 
-def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
     """One row per input row: document key, ``n_words``, ``n_seen`` and ``score``.
 
     ``n_seen`` counts the words whose pair another document has. ``score`` is the
-    mean natural logarithm per word, null for a text without words. Repeated
-    rows of a document are one document whose words all count; they are scored
-    together, so their ``n_words`` and ``n_seen`` are those of all rows.
+    mean natural logarithm per word, null for a text without words. Repeated rows of
+    a document get equal results and are not each other's evidence.
     """
+    if not 0 < common < _IDS:
+        raise ValueError(f"common must lie between 1 and {_IDS - 1}")
     words = docs.select(*document_key(doc_id, text), F.transform(
         normalised_words(F.col(text)), lambda w: F.xxhash64(w)).alias("words"))
     counts = written(words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 1
-    frequency = bounded_broadcast(counts.select("word", F.log("n").alias("log_n")), MAX_BROADCAST_WORDS)
+    known = written(counts.where(F.col("n") * common >= total).coalesce(1).select(
+        "word", (F.monotonically_increasing_id() + 1).alias("id"), F.log("n").alias("log_n")))
+
+    sums = written(_scored_pairs(_placed_pairs(words, known), known, math.log(BACKOFF / total))
+                   .groupBy(*KEY, "pending")
+                   .agg(F.sum("own").alias("n_words"), F.sum("seen").alias("n_seen"), F.sum("score").alias("score")))
+    late = (sums.where("pending is not null").join(counts, F.col("pending") == F.col("word"))
+            .withColumn("score", F.col("score") - F.col("n_seen") * F.log("n")).select(sums.columns))
+    per_document = sums.where("pending is null").unionByName(late).groupBy(*KEY).agg(
+        *(F.sum(c).alias(c) for c in ("n_words", "n_seen", "score")))
+    every = docs.select(*document_key(doc_id, text)).withColumn("copies", F.count("*").over(Window.partitionBy(*KEY)))
+    return join_keyed(every, per_document).select(
+        *KEY, *(F.coalesce((F.col(c) / F.col("copies")).cast("long"), F.lit(0)).alias(c) for c in ("n_words", "n_seen")),
+        (F.col("score") / F.col("n_words")).alias("score"))
+
 
+def _placed_pairs(words: DataFrame, known: DataFrame) -> DataFrame:
+    """Document key, ``place`` and ``other`` of every word with the word before it.
+
+    Two common words: both numbers in ``place``, null in ``other``. One rare word: that
+    word in ``place``, the number of the common one in ``other``, negative if it comes
+    second. Two rare words: the second in ``place``, the first in ``other``.
+    """
     followed = F.transform("words", lambda w, i: F.struct(F.get("words", i - 1).alias("before"), w.alias("word")))
-    placed = (words.select(*KEY, F.explode(followed).alias("p")).select(*KEY, "p.*")
-              .join(frequency, "word"))
-    backed_off = F.col("log_n") + F.lit(math.log(BACKOFF / total))
-    plain = placed.groupBy(*KEY).agg(F.sum(backed_off).alias("backed_off"), F.count("*").alias("n_words"))
-
-    before = frequency.select(F.col("word").alias("before"), F.col("log_n").alias("log_before"))
-    pairs = (placed.join(before, "before")
-             .select(*KEY, F.round(-100 * (F.col("log_before") + backed_off)).cast("short").alias("gain"),
-                     F.xxhash64("before", "word").alias("pair"))
-             .repartition("pair"))
-    own = pairs.groupBy("pair", *KEY).agg(F.count("*").alias("own"), F.first("gain").alias("gain"))
-    others = F.sum("own").over(Window.partitionBy("pair")) - F.col("own")
-    seen = (own.withColumn("others", others).where("others > 0").groupBy(*KEY)
-            .agg(F.sum("own").alias("n_seen"),
-                 F.sum(F.col("own") * (F.log("others") + F.col("gain") / 100)).alias("gained")))
-    every = docs.select(*document_key(doc_id, text))
-    scored = join_keyed(join_keyed(every, plain), seen)
-    return scored.select(
-        *KEY, F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("n_seen", F.lit(0)).alias("n_seen"),
-        ((F.col("backed_off") + F.coalesce("gained", F.lit(0.0))) / F.col("n_words")).alias("score"))
+    second = F.broadcast(known.select("word", F.col("id").alias("second")))
+    first = F.broadcast(known.select(F.col("word").alias("before"), F.col("id").alias("first")))
+    pairs = (words.select(*KEY, F.explode(followed).alias("p")).select(*KEY, "p.*")
+             .join(second, "word", "left").join(first, "before", "left")
+             .withColumn("first", F.when(F.col("before").isNull(), 0).otherwise(F.col("first"))))
+    both = F.col("first") * _IDS + F.col("second")  # null unless both are common
+    place = F.coalesce(both, F.when(F.col("second").isNull(), F.col("word")).otherwise(F.col("before")))
+    other = F.when(both.isNull(), F.coalesce(-F.col("second"), F.col("first"), F.col("before")))
+    return pairs.select(*KEY, place.alias("place"), other.alias("other"))
+
+
+def _scored_pairs(placed: DataFrame, known: DataFrame, log_share: float) -> DataFrame:
+    """Per document and pair its number, how many of them are ``seen``, and their summed ``score``.
+
+    ``pending`` holds the first word where the score still lacks the logarithm of its count.
+    """
+    own = placed.repartition("place").groupBy("place", "other", *KEY).agg(F.count("*").alias("own"))
+    other = F.col("other")
+    comes_first = other.isNotNull() & (other > -_IDS) & (other < 0)  # the rare word does
+    at_place = F.sum(F.when(comes_first, 0).otherwise(F.col("own"))).over(Window.partitionBy("place"))
+    judged = own.withColumns({
+        "others": F.sum("own").over(Window.partitionBy("place", "other")) - F.col("own"), "at_place": at_place,
+        "first": F.when(other.isNull(), F.shiftright("place", 20)).when(other.between(0, _IDS - 1), other),
+        "second": F.when(other.isNull(), F.col("place").bitwiseAND(F.lit(_IDS - 1))).when(comes_first, -other)})
+
+    def logs(of: str) -> DataFrame:
+        return F.broadcast(known.select(F.col("id").alias(of), F.col("log_n").alias(f"log_{of}")))
+
+    rare = F.log("at_place")
+    seen = (F.col("others") > 0) & F.coalesce(F.col("first") != 0, F.lit(True))
+    pending = seen & F.col("first").isNull() & F.col("second").isNull()
+    log_first: Column = F.coalesce("log_first", F.when(comes_first, rare), F.lit(0.0))
+    score = F.when(seen, F.log("others") - log_first).otherwise(F.coalesce("log_second", rare) + log_share)
+    return (judged.join(logs("first"), "first", "left").join(logs("second"), "second", "left")
+            .select(*KEY, "own", F.when(seen, F.col("own")).otherwise(0).alias("seen"),
+                    (F.col("own") * score).alias("score"), F.when(pending, other).alias("pending")))

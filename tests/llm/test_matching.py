@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+import pytest
+
 from cohortclimate.llm import (backoff_scores, decontamination, license_scan, line_dedup, ngram_join,
                                suffix_dedup)
 from cohortclimate.llm.components import connected_components
@@ -157,11 +159,12 @@ def test_similar_licences_are_told_apart(spark):
     assert {text: got[i][0] for i, text in enumerate(expected)} == expected
 
 
-def test_backoff_scores_equal_brute_force(spark):
+@pytest.mark.parametrize("common", [1, 30, 200, 500_000])
+def test_backoff_scores_equal_brute_force(spark, common):
     corpus = [words(t) for t in texts()]
     single = Counter(w for doc in corpus for w in doc)
     pairs = Counter(p for doc in corpus for p in zip(doc, doc[1:]))
-    got = keyed(backoff_scores.backoff_scores(documents(spark)), "n_words", "n_seen", "score")
+    got = keyed(backoff_scores.backoff_scores(documents(spark), common=common), "n_words", "n_seen", "score")
     for i, doc in enumerate(corpus):
         own, total, seen = Counter(zip(doc, doc[1:])), 0.0, 0
         for before, word in zip([None, *doc], doc):
@@ -170,7 +173,15 @@ def test_backoff_scores_equal_brute_force(spark):
             total += math.log(others / single[before]) if others > 0 else \
                 math.log(0.4 * single[word] / single.total())
         assert got[i][:2] == (len(doc), seen)
-        assert got[i][2] is None if not doc else abs(got[i][2] - total / len(doc)) < 0.01
+        assert got[i][2] is None if not doc else abs(got[i][2] - total / len(doc)) < 1e-9
+
+
+def test_repeated_rows_are_scored_singly(spark):
+    docs = frame(spark, [(1, "one two three four"), (1, "one two three four"), (None, "one two"), (None, None)])
+    rows = sorted((r[2], r[3], round(r[4], 9) if r[4] else None) for r in backoff_scores.backoff_scores(docs).collect())
+    assert [r[:2] for r in rows] == [(0, 0), (2, 1), (4, 1), (4, 1)]
+    assert rows[2] == rows[3]
+    assert backoff_scores.backoff_scores(docs.limit(0)).count() == 0
 
 
 def test_repeated_strings_equal_brute_force(spark):
