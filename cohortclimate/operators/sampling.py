@@ -61,3 +61,21 @@ def exact_split(df: DataFrame, keys: list[str], fraction: float = 0.2, seed: int
                 | ((F.col("_bucket") == cut_bucket) & (rank <= remaining)))
     return (drawn.withColumn(col, F.when(is_small, F.lit(small)).otherwise(F.lit(large)))
             .drop("_u", "_bucket"))
+
+
+def balanced_folds(df: DataFrame, keys: list[str], folds: int, seed: int = 42, col: str = "fold") -> DataFrame:
+    """Deal rows into ``folds`` parts, numbered from 0, whose sizes differ by at most one, larger ones first.
+
+    Rows are dealt in the order of a draw fixed by seed and key. They are ranked
+    within buckets of draws only; the sizes of earlier buckets are added from one small table.
+    """
+    draw = seeded_uniform(seed, "folds", *[F.col(k) for k in keys])
+    drawn = df.withColumn("_u", draw).withColumn(
+        "_bucket", F.least(F.floor(F.col("_u") * SPLIT_BUCKETS), F.lit(SPLIT_BUCKETS - 1)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = drawn.groupBy("_bucket").agg(F.count("*").alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy("_u", *keys)) - 1
+    return (drawn.join(F.broadcast(starts), "_bucket")
+            .withColumn(col, F.pmod(F.col("_start") + rank, F.lit(folds)).cast("int"))
+            .drop("_u", "_bucket", "_start"))

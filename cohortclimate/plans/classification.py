@@ -17,8 +17,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from cohortclimate.functions.numeric import round_half_even
 from cohortclimate.operators import classify as C
 from cohortclimate.operators import cohorts
-from cohortclimate.operators.sampling import seeded_sample
-from cohortclimate.operators.sampling import exact_split
+from cohortclimate.operators.sampling import balanced_folds, exact_split, seeded_sample
 from cohortclimate.plans import inputs
 from cohortclimate.plans.outputs import publish
 from cohortclimate.schemas import MEASURES, PROFILE_KEY, PROFILE_SCHEMA
@@ -30,6 +29,9 @@ KEYS = list(PROFILE_KEY)
 MEMBER_COLUMNS = ("nb_pred", "knn_pred", "svm_pred", "tree_depth_pred", "tree_leaf_pred")
 TREES = ("tree_max_depth", "tree_min_leaf")
 SVM_C = 0.1
+FOLDS = 5
+# Models as reports name them, with the column that holds their predictions.
+MODELS = dict(zip(("gaussian_nb", "knn_classify", "linear_svm", *TREES, "vote"), (*MEMBER_COLUMNS, "is_popular")))
 
 
 def split_profiles(labelled: DataFrame, seed: int = 42, fraction: float = 0.2) -> DataFrame:
@@ -139,6 +141,31 @@ def fit_ensemble(labelled: DataFrame, unlabelled: DataFrame) -> Ensemble:
     return Ensemble(split, members, stored(scored, "scored_profiles"))
 
 
+def cross_validation(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Accuracy of every member and of their vote per fold, each fitted on the other folds only.
+
+    One row per fold and model; ``accuracy`` is null where the fold or the rest is empty.
+    Profiles with a null feature take no part.
+    """
+    spark = labelled.sparkSession
+    dealt = stored(balanced_folds(C.complete_rows(labelled), KEYS, folds), "folds")
+    results = spark.createDataFrame([], "fold int, model string, correct double")
+    for fold in range(folds):
+        train = dealt.where(F.col("fold") != fold).drop("fold")
+        held_out = dealt.where(F.col("fold") == fold).withColumnRenamed("is_popular", "truth")
+        if train.isEmpty() or held_out.isEmpty():
+            continue
+        voted = member_votes(fit_members(stored(C.right_size(train, train.count()), "training_rows")), held_out)
+        right = F.explode(F.array(*(F.struct(F.lit(model).alias("model"), (F.col(c) == F.col("truth")).alias("right"))
+                                    for model, c in MODELS.items()))).alias("m")
+        results = results.unionByName(voted.select("fold", right).groupBy("fold", "m.model").agg(
+            F.avg(F.col("m.right").cast("double")).alias("correct")))
+    every = spark.createDataFrame([(k, m) for k in range(folds) for m in MODELS], "fold int, model string")
+    sizes = dealt.groupBy("fold").agg(F.count("*").alias("n"))
+    return (every.join(sizes, "fold", "left").join(results, ["fold", "model"], "left")
+            .select("fold", "model", F.coalesce("n", F.lit(0)).alias("n"), F.col("correct").alias("accuracy")))
+
+
 @dataclass
 class ProfileSets:
     """Station profiles computed once, and the sets the classifier uses."""
@@ -260,6 +287,11 @@ def model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return accuracy(ensemble_for(spark, root))
 
 
+def cross_validate_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the classifier and its members on every labelled profile, in five folds."""
+    return cross_validation(profile_sets(spark, root).labelled)
+
+
 def class_counts_query(spark: SparkSession, root: str) -> DataFrame:
     return class_counts(ensemble_for(spark, root))
 

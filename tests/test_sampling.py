@@ -1,6 +1,6 @@
 import math
 
-from cohortclimate.operators.sampling import exact_split, seeded_sample
+from cohortclimate.operators.sampling import balanced_folds, exact_split, seeded_sample
 
 
 def _profiles(spark, n, parts=3):
@@ -32,3 +32,15 @@ def test_sample_without_seed_draws_anew(spark):
     df = spark.range(2000)
     draws = [{r.id for r in seeded_sample(df, ["id"], 0.1).collect()} for _ in range(2)]
     assert draws[0] != draws[1] and all(100 < len(draw) < 300 for draw in draws)
+
+
+def test_folds_are_balanced_and_follow_the_keys_only(spark):
+    rows = [(f"n{i % 50}", f"s{i}", i % 3 == 0) for i in range(1003)]
+    schema = "name string, station string, label boolean"
+    keys = ["name", "station"]
+    first = balanced_folds(spark.createDataFrame(rows, schema), keys, 5).collect()
+    changed = [(n, s, not label) for n, s, label in reversed(rows)]
+    second = balanced_folds(spark.createDataFrame(changed, schema).repartition(7), keys, 5).collect()
+    assert [sum(r.fold == k for r in first) for k in range(5)] == [201, 201, 201, 200, 200]
+    assert {(r.station, r.fold) for r in first} == {(r.station, r.fold) for r in second}
+    assert balanced_folds(spark.createDataFrame([], schema), keys, 5).count() == 0
