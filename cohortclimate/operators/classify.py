@@ -4,7 +4,7 @@ Five members are fitted on the same training rows: Gaussian naive Bayes,
 5-nearest-neighbour vote, a linear soft-margin SVM and two Gini decision
 trees. Their hard vote is the ensemble prediction. Naive Bayes, the
 neighbour search and the SVM's Newton steps are DataFrame aggregates and
-joins; the trees use Spark MLlib's distributed trainer.
+joins; the trees are in ``trees``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -219,28 +218,3 @@ def linear_predict(df: DataFrame, weights: list[tuple[str, float]], out: str) ->
         if f != "intercept":
             score = score + F.col(f) * F.lit(v)
     return df.withColumn(out, score > 0)
-
-
-def tree_fit(train: DataFrame, max_depth: int = 4, min_leaf: int = 1,
-             features: list[str] = FEATURES, label: str = LABEL, max_bins: int = 256,
-             seed: int = 42):
-    """Gini decision tree grown greedily; leaf ids come out in ``leaf``."""
-    data = assemble(train, features).withColumn("_y", F.col(label).cast("double"))
-    tree = DecisionTreeClassifier(featuresCol="features", labelCol="_y", impurity="gini",
-                                  maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                                  maxBins=max_bins, seed=seed, leafCol="leaf")
-    return tree.fit(data)
-
-
-def tree_predict(df: DataFrame, model, out: str, leaf_out: str | None = None,
-                 features: list[str] = FEATURES) -> DataFrame:
-    """Add the tree's prediction (and optionally its leaf id)."""
-    scored = model.transform(assemble(df, features))
-    pred = F.col("prediction") > 0.5
-    leaf = F.col("leaf").cast("int")
-    scored = scored.withColumn("_pred", pred).withColumn("_leaf", leaf).drop(
-        "features", "rawPrediction", "probability", "prediction", "leaf")
-    scored = scored.withColumnRenamed("_pred", out)
-    if leaf_out:
-        return scored.withColumnRenamed("_leaf", leaf_out)
-    return scored.drop("_leaf")

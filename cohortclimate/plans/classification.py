@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -18,6 +17,7 @@ from cohortclimate.functions.numeric import round_half_even
 from cohortclimate.operators import classify as C
 from cohortclimate.operators import cohorts
 from cohortclimate.operators.sampling import balanced_folds, exact_split, seeded_sample
+from cohortclimate.operators.trees import Tree, tree_fit, tree_predict
 from cohortclimate.plans import inputs
 from cohortclimate.plans.outputs import publish
 from cohortclimate.schemas import MEASURES, PROFILE_KEY, PROFILE_SCHEMA
@@ -52,7 +52,7 @@ class Members:
     train: DataFrame
     nb_model: DataFrame
     svm_weights: list[tuple[str, float]]
-    trees: tuple[DecisionTreeClassificationModel, ...]
+    trees: tuple[Tree, ...]
 
 
 @dataclass
@@ -76,14 +76,14 @@ def _tree(train: DataFrame, rows: DataFrame, depth: int, min_leaf: int, out: str
           leaf: str) -> DataFrame:
     if train.limit(1).count() == 0:
         return rows.withColumn(out, F.lit(False)).withColumn(leaf, F.lit(0))
-    model = C.tree_fit(train, max_depth=depth, min_leaf=min_leaf)
-    return C.tree_predict(rows, model, out, leaf)
+    model = tree_fit(train, max_depth=depth, min_leaf=min_leaf)
+    return tree_predict(rows, model, out, leaf)
 
 
 def fit_members(train: DataFrame) -> Members:
     """Fit every member on the same complete, labelled rows."""
-    trees = () if train.isEmpty() else (C.tree_fit(train, max_depth=4, min_leaf=1),
-                                        C.tree_fit(train, max_depth=30, min_leaf=10))
+    trees = () if train.isEmpty() else (tree_fit(train, max_depth=4, min_leaf=1),
+                                        tree_fit(train, max_depth=30, min_leaf=10))
     return Members(train, stored(C.gaussian_nb_fit(train), "naive_bayes"), _svm(train), trees)
 
 
@@ -94,14 +94,14 @@ def save_members(members: Members, path: str) -> None:
     spark = members.train.sparkSession
     spark.createDataFrame(members.svm_weights, "feature string, weight double").write.parquet(f"{path}/svm")
     for name, tree in zip(TREES, members.trees):
-        tree.save(f"{path}/{name}")
+        tree.save(spark, f"{path}/{name}")
 
 
 def load_members(spark: SparkSession, path: str) -> Members:
     """Read back what ``save_members`` wrote."""
     train = spark.read.parquet(f"{path}/neighbours")
     trees = () if train.isEmpty() else tuple(
-        DecisionTreeClassificationModel.load(f"{path}/{name}") for name in TREES)
+        Tree.load(spark, f"{path}/{name}") for name in TREES)
     weights = [(r["feature"], r["weight"]) for r in spark.read.parquet(f"{path}/svm").collect()]
     return Members(train, spark.read.parquet(f"{path}/naive_bayes"), weights, trees)
 
@@ -120,7 +120,7 @@ def member_votes(members: Members, rows: DataFrame) -> DataFrame:
     judged = C.gaussian_nb_predict(points, members.nb_model, "nb_pred").join(near, "_point")
     judged = C.linear_predict(judged, members.svm_weights, "svm_pred")
     for i, out in enumerate(("tree_depth_pred", "tree_leaf_pred")):
-        judged = (C.tree_predict(judged, members.trees[i], out) if members.trees
+        judged = (tree_predict(judged, members.trees[i], out) if members.trees
                   else judged.withColumn(out, F.lit(False)))
     votes = sum(F.col(c).cast("int") for c in MEMBER_COLUMNS)
     judged = judged.select("_point", *MEMBER_COLUMNS, votes.alias("votes"), (votes >= 3).alias("is_popular"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortclimate.operators import classify as C
+from cohortclimate.operators.trees import tree_fit, tree_predict
 from cohortclimate.plans import classification
 
 
@@ -74,8 +75,8 @@ def test_trees_obey_their_laws(spark):
     df = spark.createDataFrame([(f"s{i}", *map(float, x[i]), bool(y[i])) for i in range(n)],
                                "station string, avg_tmax double, avg_tmin double, avg_prcp double, is_popular boolean")
     for depth, min_leaf in ((4, 1), (30, 10)):
-        model = C.tree_fit(df, max_depth=depth, min_leaf=min_leaf)
-        out = C.tree_predict(df, model, "pred", "leaf").toPandas()
+        model = tree_fit(df, max_depth=depth, min_leaf=min_leaf)
+        out = tree_predict(df, model, "pred", "leaf").toPandas()
         leaves = out.groupby("leaf")
         if depth == 4:
             assert out["leaf"].nunique() <= 16
