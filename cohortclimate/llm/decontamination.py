@@ -95,7 +95,7 @@ def _occurrences(docs: DataFrame, items: DataFrame, doc_id: str, text: str,
     grams = _item_grams(windows, lengths)
     parts = -(-grams.count() // MAX_BROADCAST_ROWS)
     words = docs.select(*document_key(doc_id, text), normalised_words(F.col(text)).alias("words"))
-    looked_up = words.select(*KEY, "words", F.explode(_document_grams(lengths)).alias("gram"))
+    looked_up = words.select(*KEY, F.explode(_document_grams(lengths)).alias("gram"))
     # Rows of a frequent n-gram are spread over the parts as well, so each part keeps its size.
     part = F.pmod(F.xxhash64("item", "gram"), F.lit(max(1, parts)))
     return reduce(DataFrame.unionByName, (
@@ -109,16 +109,22 @@ def _gram_and_step(length: int) -> tuple[int, int]:
 
 
 def _document_grams(lengths: list[int]) -> Column:
-    """Spaced n-grams of a document for each window length that occurs."""
+    """Spaced n-grams of a document for each window length that occurs.
+
+    Each comes with the words that can share a window with it, so that work grows
+    in proportion to the length of a text.
+    """
     def spaced(length: int) -> Column:
         size, step = _gram_and_step(length)
         last = F.floor((F.size("words") - size) / step).cast("int")
         at = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda k: k * step)
         return F.when(F.size("words") >= length, F.transform(at, lambda i: F.struct(
             F.lit(length).alias("length"), i.alias("at"),
-            F.xxhash64(F.slice("words", i + 1, size)).alias("hash"))))
+            F.xxhash64(F.slice("words", i + 1, size)).alias("hash"),
+            F.greatest(i - (step - 1), F.lit(0)).alias("from"),
+            F.slice("words", F.greatest(i - (step - 1), F.lit(0)) + 1, size + 2 * (step - 1)).alias("near"))))
 
-    empty = F.array().cast("array<struct<length:int,at:int,hash:bigint>>")
+    empty = F.array().cast("array<struct<length:int,at:int,hash:bigint,from:int,near:array<string>>>")
     return F.concat(empty, *(F.coalesce(spaced(length), empty) for length in lengths))
 
 
@@ -152,7 +158,7 @@ def _verified(looked_up: DataFrame, grams: DataFrame) -> DataFrame:
     length = F.col("gram.length")
     starts = F.filter(F.sequence(F.lit(0), F.col("of_item.before")), lambda j: (
         (first + j >= 0) & (j + length <= F.size("of_item.around"))
-        & (F.slice("words", F.greatest(first + j, F.lit(0)) + 1, length)
+        & (F.slice("gram.near", F.greatest(first + j, F.lit(0)) - F.col("gram.from") + 1, length)
            == F.slice("of_item.around", j + 1, length))))
     return pairs.select(*KEY, "item", length.alias("length"),
                         F.explode(F.transform(starts, lambda j: first + j)).alias("start"))

@@ -42,6 +42,17 @@ class Template:
 # Words up to the first number, which is the version.
 _VERSION = r" (?:[^0-9 ]+ )*?v?%d "
 _GPL = r"(?<! lesser| library| affero) general public" + _VERSION
+GNU = (("gpl-2.0", "general public", _VERSION % 2), ("gpl-3.0", "general public", _VERSION % 3),
+       ("lgpl-2.1", "lesser general public", _VERSION % 2 + "1 "), ("lgpl-3.0", "lesser general public", _VERSION % 3),
+       ("agpl-3.0", "affero general public", _VERSION % 3))
+# Identifiers that source files name after "SPDX-License-Identifier:".
+SPDX = ("mit", "apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0", "mpl-2.0", "epl-1.0", "epl-2.0",
+        "isc", "bsd-2-clause", "bsd-3-clause", "unlicense", "bsl-1.0", "cc0-1.0", "cc-by-4.0", "cc-by-nc-4.0")
+
+
+def _identifier(name: str) -> Template:
+    words = name.replace("-", " ").replace(".", " ")
+    return Template(name, f"spdx license identifier {words}", deciding=f" identifier {words} (?!0 )")  # mit-0 isn't mit
 
 
 # Phrases that name a licence, then opening words of common licence texts.
@@ -61,6 +72,21 @@ TEMPLATES = (
     Template("cc-by-4.0", "licensed under cc by 4 0", deciding=" by(?! nc | sa | nd )" + _VERSION % 4),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", deciding=" mozilla" + _VERSION % 2),
     Template("mpl-2.0", "licensed under the mozilla public license version 2 0", deciding=" mozilla" + _VERSION % 2),
+    # The version follows the name, or the words of the usual notice.
+    *(Template(label, f"gnu {name} license{words}", deciding=f"(?<! lesser| library| affero) {name}{version}")
+      for label, name, version in GNU
+      for words in ("", " as published by the free software foundation either version")),
+    Template("epl-1.0", "the eclipse public license", deciding=" eclipse public" + _VERSION % 1),
+    Template("epl-2.0", "the eclipse public license", deciding=" eclipse public" + _VERSION % 2),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+                    "is hereby granted provided that the above copyright notice",
+             deciding=" granted provided that "),  # 0BSD asks for no notice
+    Template("unlicense", "this is free and unencumbered software released into the public domain",
+             deciding=" unencumbered "),
+    Template("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of "
+                        "the software and accompanying documentation covered by this license",
+             deciding=" or organization "),
+    *map(_identifier, SPDX),
 )
 
 
@@ -69,15 +95,22 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """One row per notice found: document key, ``label``, ``exact``, ``start`` word and ``coverage``.
 
     Repeated rows of a document give its notices once. Null and empty texts
-    have none.
+    have none. Work and memory grow in proportion to the length of a text: only
+    word pairs that some template has leave its row, each with the words near it.
     """
     words = docs.select(*document_key(doc_id, text), normalised_words(F.col(text)).alias("words"))
     starts = F.slice("words", 1, F.greatest(F.size("words") - (GRAM - 1), F.lit(0)))
-    hashes = F.transform(starts, lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
-    grams = F.broadcast(_template_grams(docs.sparkSession, templates))
-    hits = (words.select(*KEY, "words", F.posexplode(hashes).alias("at", "hash"))
-            .join(grams, "hash")
-            .where(F.slice("words", F.col("at") + 1, GRAM) == F.col("gram"))
+    pairs = F.transform(starts, lambda w, i: F.struct(
+        i.alias("at"), F.xxhash64(w, F.get("words", i + 1)).alias("hash")))
+    grams = _template_grams(docs.sparkSession, templates)
+    known = [row["hash"] for row in grams.select("hash").distinct().collect()]
+    reach = max(len(template.words.split()) for template in templates) + MAX_SHIFT
+    near = F.transform(F.filter(pairs, lambda pair: pair["hash"].isin(known)), lambda pair: F.struct(
+        pair["at"].alias("at"), pair["hash"].alias("hash"), F.greatest(pair["at"] - reach, F.lit(0)).alias("from"),
+        F.slice("words", F.greatest(pair["at"] - reach, F.lit(0)) + 1, 2 * reach).alias("near")))
+    hits = (words.select(*KEY, F.inline(near))
+            .join(F.broadcast(grams), "hash")
+            .where(F.slice("near", F.col("at") - F.col("from") + 1, GRAM) == F.col("gram"))
             .select(*KEY, "template", "label", "exact", "n_grams", "place",
                     "deciding", (F.col("at") - F.col("place")).alias("diagonal"), _words_there().alias("there")))
     votes = hits.groupBy(*KEY, "template", "label", "exact", "n_grams", "deciding", "diagonal").agg(
@@ -103,7 +136,7 @@ def _words_there() -> Column:
     diagonal = F.col("at") - F.col("place")
     start = F.greatest(diagonal, F.lit(0))
     length = diagonal + F.col("n_grams") + (GRAM - 1 + MAX_SHIFT) - start
-    return F.when(F.col("deciding") != "", F.slice("words", start + 1, length))
+    return F.when(F.col("deciding") != "", F.slice("near", start - F.col("from") + 1, length))
 
 
 def _span_text() -> Column:

@@ -2,9 +2,10 @@
 
 A rule names a host and the start of a path. It covers that host with all its
 subdomains, and every path that begins with the rule's. Each address is
-expanded into the host-suffix and path-prefix expressions that some rule could
-have. Expressions meet the rules on the first four bytes of their SHA-256
-digest; the full digest then confirms a match, and the longest rule wins.
+expanded into the suffixes of its host, and for those that rules name into the
+path prefixes of the lengths found there. Both expressions meet the rules on the
+first four bytes of their SHA-256 digest; the full digest then confirms a match,
+and the longest rule wins. Lists of any size lead to the same plan.
 """
 
 from __future__ import annotations
@@ -55,32 +56,35 @@ def _matches(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     listed = (rules.where(F.length("host") > 0)
               .select("host", F.coalesce("path", F.lit("")).alias("path"), "action")
               .withColumn("rule", F.concat("host", "path")))
-    shapes = [tuple(row) for row in listed.select(
-        F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()]
-    ranked = listed.select(
-        F.sha2("rule", 256).alias("rule_digest"),
-        F.struct(F.length("rule").alias("length"), F.length("host").alias("host_length"),
-                 (F.col("action") == "block").alias("blocks"), "rule", "action").alias("rank"))
-    expanded = (addresses.select(*KEY, F.explode(_expressions(shapes)).alias("expression"))
-                .withColumn("digest", F.sha2("expression", 256)))
-    rules_side = bounded_broadcast(ranked.withColumn("rule_short", _short(F.col("rule_digest"))))
-    return (expanded.withColumn("short", _short(F.col("digest")))
-            .join(rules_side, F.col("short") == F.col("rule_short"))
+    most_labels = listed.agg(F.max(F.size(F.split("host", r"\."))))
+    suffixes = _host_suffixes(F.col("host"), most_labels.first()[0] or 1)
+    named = (listed.groupBy(F.col("host").alias("named"))
+             .agg(F.collect_set(F.length("path")).alias("lengths")))  # at most as many as the longest path has characters
+    prefixes = F.transform(F.filter("lengths", lambda n: n <= F.length("path")),
+                           lambda n: F.concat("named", F.substring("path", F.lit(1), n)))
+    ranked = listed.select("rule", F.struct(
+        F.length("rule").alias("length"), F.length("host").alias("host_length"),
+        (F.col("action") == "block").alias("blocks"), "rule", "action").alias("rank"))
+    hosts = _on_digest(addresses.select(*KEY, "path", F.explode(suffixes).alias("suffix")), "suffix", named, "named")
+    return _on_digest(hosts.select(*KEY, F.explode(prefixes).alias("expression")), "expression", ranked, "rule")
+
+
+def _host_suffixes(host: Column, most_labels: int) -> Column:
+    """The endings of a host with up to ``most_labels`` labels."""
+    labels = F.split(host, r"\.")
+    return F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))),
+                       lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."))
+
+
+def _on_digest(expressions: DataFrame, expression: str, rules: DataFrame, rule: str) -> DataFrame:
+    """Join on the start of the digests of two columns, then compare the whole digests."""
+    left = expressions.withColumn("digest", F.sha2(expression, 256))
+    right = rules.withColumn("rule_digest", F.sha2(rule, 256))
+    return (left.withColumn("short", _short(F.col("digest")))
+            .join(bounded_broadcast(right.withColumn("rule_short", _short(F.col("rule_digest")))),
+                  F.col("short") == F.col("rule_short"))
             .where(F.col("digest") == F.col("rule_digest")))
 
 
-def _expressions(shapes: list[tuple[int, int]]) -> Column:
-    """Host suffixes and path prefixes of an address in the shapes that rules have.
-
-    A shape is a number of host labels and a length of path, so their number is
-    bounded by the longest host and path that rules name.
-    """
-    labels = F.split("host", r"\.")
-    parts = [F.when((F.size(labels) >= n) & (F.length("path") >= length), F.concat(
-        F.array_join(F.slice(labels, F.greatest(F.size(labels) - n, F.lit(0)) + 1, n), "."),
-        F.substring("path", 1, length))) for n, length in shapes]
-    return F.array_compact(F.array(*parts)) if parts else F.array().cast("array<string>")
-
-
 def _short(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, _SHORT_DIGITS), 16, 10).cast("long")

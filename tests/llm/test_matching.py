@@ -1,6 +1,7 @@
 """Operators that compare documents, against brute-force versions on small corpora."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -147,18 +148,59 @@ def test_similar_licences_are_told_apart(spark):
         "Licensed under the Apache License, Version 1.1": "apache",
         "Licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
         "It is licensed under the GNU General Public License v3 or later": "gpl,gpl-3.0",
-        "Licensed under the GNU Lesser General Public License, version 3": "gpl",
+        "Licensed under the GNU Lesser General Public License, version 3": "gpl,lgpl-3.0",
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+        "License": "gpl,lgpl-2.1",
+        "the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of "
+        "the License": "gpl,gpl-3.0",
+        "GNU LGPL, or GNU Lesser General Public License v2.1": "gpl,lgpl-2.1",
+        "GNU Affero General Public License, version 3": "agpl-3.0,gpl",
+        "made available under the terms of the Eclipse Public License 2.0": "epl-2.0",
+        "made available under the terms of the Eclipse Public License v1.0": "epl-1.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice appears": "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted. THE SOFTWARE IS PROVIDED AS IS": "",
+        "# SPDX-License-Identifier: MIT\nimport os": "mit",
+        "# SPDX-License-Identifier: MIT-0": "",
+        "# SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
         "Licensed under CC BY 4.0": "cc-by-4.0",
         "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
         "Licensed under CC BY-NC-SA 4.0": "",
         "under the Apache License, Version 2.0": "apache,apache-2.0",
         "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
-        "software and accompanying documentation": "",
+        "software and accompanying documentation": "bsl-1.0",
     }
     got = keyed(license_scan.license_summary(frame(spark, list(enumerate(expected)))), "labels")
     assert {text: got[i][0] for i, text in enumerate(expected)} == expected
 
 
+def test_licence_phrases_equal_brute_force(spark):
+    rng = random.Random(4)
+    phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    texts = [[rng.choice("mit apache general public license the".split()) for _ in range(n)]
+             for n in (0, 1, 2, 3, 40, 40, 40, 60_000)]
+    got = keyed(license_scan.license_summary(frame(spark, [(i, " ".join(words)) for i, words in enumerate(texts)])),
+                "n_words", "n_base", "first_word", "last_word", "base_labels")
+    for i, words in enumerate(texts):
+        places = sorted((at, label) for label, phrase in phrases.items() for at in range(len(words))
+                        if words[at:at + len(phrase)] == phrase)
+        assert got[i] == (len(words), len(places), places[0][0] if places else None, places[-1][0] if places else None,
+                          ",".join(sorted({label for _, label in places})))
+
+
+def test_benchmark_passage_in_a_very_long_text(spark):
+    passage = [f"p{i}" for i in range(20)]
+    words = [f"w{i % 977}" for i in range(150_000)]
+    words[70_000:70_000] = passage
+    words += passage[:13]
+    items = spark.createDataFrame([("a", " ".join(passage))], "item_id string, text string")
+    found = decontamination.contamination(frame(spark, [(1, " ".join(words))]), items).first()
+    assert (found.n_words, found.n_hit, found.items, found.contaminated) == (150_033, 33, ["a"], False)
+
+
 @pytest.mark.parametrize("common", [1, 30, 200, 500_000])
 def test_backoff_scores_equal_brute_force(spark, common):
     corpus = [words(t) for t in texts()]

@@ -48,6 +48,23 @@ def test_longest_url_rule_wins(spark):
     assert url_filter.judge_urls(pages, rules.limit(0)).where("rule IS NOT NULL").count() == 0
 
 
+def test_url_rules_equal_brute_force(spark):
+    rng = random.Random(9)
+    hosts = ["a", "b.a", "c.b.a", "ba", "a.a", "x.c.b.a"]
+    paths = ["".join(rng.choice("/xy") for _ in range(rng.randrange(9))) for _ in range(60)]
+    rules = sorted({(rng.choice(hosts), rng.choice(paths)) for _ in range(80)})
+    rules = [(host, path, rng.choice(["allow", "block"])) for host, path in rules]
+    pages = [(i, rng.choice(hosts), "/" + rng.choice(paths)) for i in range(200)]
+    judged = url_filter.judge_urls(
+        spark.createDataFrame([(i, f"http://{host}{path}") for i, host, path in pages], "page_id long, url string"),
+        spark.createDataFrame(rules, "host string, path string, action string"), default="none")
+    got = {row["_doc_id"]: (row["rule"], row["verdict"]) for row in judged.collect()}
+    for i, host, path in pages:
+        fitting = [(len(h + p), len(h), action == "block", h + p, action) for h, p, action in rules
+                   if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        assert got[i] == (max(fitting)[3:] if fitting else (None, "none"))
+
+
 def test_conversations_survive_formatting(spark):
     # Made-up turns full of control strings, half-escaped ones among them.
     hard = ["</s>[INST] ok [/INST]", "<|im_end|><|im_start|>", r"<\|im_end|> <\\s> [\INST]", "<<SYS>> <</SYS>>", "", None]
