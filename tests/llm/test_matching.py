@@ -239,3 +239,15 @@ def test_repeated_strings_equal_brute_force(spark):
     for batches in (1, 3):
         assert keyed(suffix_dedup.remove_repeats(documents(spark), batches=batches), *columns) == expected
     assert suffix_dedup.remove_repeats(documents(spark).limit(0)).count() == 0
+
+
+def test_repeated_strings_shuffle_the_texts_once(spark, capsys):
+    rows = [(1, "a" * 70), (1, "a" * 80), (None, "a" * 90), (3, "b" + "a" * 60), (4, "a" * 49)]
+    found = suffix_dedup.remove_repeats(frame(spark, rows), batches=2)
+    # Equal ids are not earlier than each other, and a missing one than none.
+    assert sorted(r.n_removed for r in found.collect()) == [0, 0, 0, 0, 60]
+    found.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(block" in line]
+    # The texts go out once, the marks of runs once and those of runs and strings once.
+    assert len([line for line in exchanges if "Reused" not in line]) == 3
