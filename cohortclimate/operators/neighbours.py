@@ -11,10 +11,12 @@ touches, which holds all its nearest neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortclimate.operators.joins import DEFAULT_BROADCAST_ROWS
+from cohortclimate.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from cohortclimate.sources.tables import stored
 
 LEAF = 64
@@ -54,9 +56,11 @@ def nearest_points(queries: DataFrame, points: DataFrame, query_keys: list[str],
 
 def candidate_pairs(queries: DataFrame, train: DataFrame, query_keys: list[str], train_keys: list[str],
                     take: int, features: list[str], label: str, leaf: int = LEAF, slack: float = 0.0) -> DataFrame:
-    """Every query with all training points that can be among its ``take`` nearest, and their squared ``distance``.
+    """Every query with the training points that can be among its ``take`` nearest, and their squared ``distance``.
 
     With ``slack``, points that are up to that much farther away are among them too.
+    Other pairs are dropped as they are joined, so what is sorted later grows with the
+    queries and not with their product with the points.
     """
     at = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
     key = F.struct(*(F.col(c).alias(f"k{i}") for i, c in enumerate(train_keys))).alias("key")
@@ -65,18 +69,30 @@ def candidate_pairs(queries: DataFrame, train: DataFrame, query_keys: list[str],
         queries.select(*at, F.struct(*query_keys).alias("query")), allowMissingColumns=True)
     placed, cells = _index(rows, len(features), take, leaf)
 
-    points = placed.where("point is not null").select("cell", "point", *(F.col(x).alias(f"p{x}") for x in _xs(features)))
+    points = bounded_broadcast(placed.where("point is not null").select(
+        "cell", "point", *(F.col(x).alias(f"p{x}") for x in _xs(features))))
     asked = placed.where("query is not null").select("cell", "query", "reach", *_xs(features))
-    own = _nearest(_measured(asked, points, len(features)), take).groupBy("query").agg(
-        F.when(F.count("*") == take, F.max("distance")).alias("found"))
     # Least skips nulls, so a cell with too few points leaves the radius as it was.
-    reach = F.least("reach", "found")
+    reach = F.least("reach", _distance_within_cell(len(features), take))
     if slack:
         reach = F.pow(F.sqrt(reach) + slack, 2)
-    asked = stored(asked.join(own, "query", "left").withColumn("reach", reach).drop("found", "cell"), "neighbours")
+    asked = stored(asked.join(_points_of_cells(points, len(features)), "cell", "left")
+                   .select("query", reach.alias("reach"), *_xs(features)), "neighbours")
     return _measured(_touched_cells(asked, cells, len(features)), points, len(features))
 
 
+def _points_of_cells(points: DataFrame, width: int) -> DataFrame:
+    """One row per cell with the places of its points, which are few."""
+    return bounded_broadcast(points.groupBy("cell").agg(
+        F.collect_list(F.struct(*(f"px{i}" for i in range(width)))).alias("places")), DEFAULT_BROADCAST_ROWS // LEAF)
+
+
+def _distance_within_cell(width: int, take: int) -> Column:
+    """Squared distance of a query to the ``take``-th nearest of ``places``, null if there are fewer."""
+    distances = F.transform("places", lambda place: _squared_distance(width, lambda i: place[f"px{i}"]))
+    return F.get(F.sort_array(distances), F.lit(take - 1))
+
+
 def _xs(features: list[str]) -> list[str]:
     return [f"x{i}" for i in range(len(features))]
 
@@ -164,9 +180,14 @@ def _touched_cells(asked: DataFrame, cells: DataFrame, width: int) -> DataFrame:
 
 
 def _measured(asked: DataFrame, points: DataFrame, width: int) -> DataFrame:
-    """Pairs of a query and a point of its cell with their squared distance."""
-    distance = sum(((F.col(f"x{i}") - F.col(f"px{i}")) ** 2 for i in range(width)), F.lit(0.0))
-    return asked.join(points, "cell").select("query", "point", distance.alias("distance"))
+    """Pairs of a query and a point of its cell within its reach, with their squared distance."""
+    distance = _squared_distance(width, lambda i: F.col(f"px{i}"))
+    return (asked.join(points, "cell").where(distance <= F.col("reach"))
+            .select("query", "point", distance.alias("distance")))
+
+
+def _squared_distance(width: int, place: Callable[[int], Column]) -> Column:
+    return sum(((F.col(f"x{i}") - place(i)) ** 2 for i in range(width)), F.lit(0.0))
 
 
 def _nearest(pairs: DataFrame, take: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from cohortclimate.operators import neighbours
 
 COLUMNS = "key string, a double, b double, c double"
@@ -23,3 +25,16 @@ def test_outliers_do_not_widen_dense_cells(spark):
         assert votes[key] == sum(label for *_, label in near)
     # All pairs would be 403,407.
     assert neighbours.candidate_pairs(*arguments).count() < 100_000
+
+
+def test_pairs_grow_with_queries_and_not_with_the_points_of_a_cell(spark):
+    """Sixty points share one cell, and each query keeps only those that can be its nearest."""
+    points = spark.createDataFrame([(f"P{i:02}", float(i), 0.0, 0.0, 0) for i in range(60)], f"{COLUMNS}, label int")
+    queries = spark.createDataFrame([(f"Q{i:03}", i * 0.06 + 0.01, 1.0, 0.0) for i in range(900)], COLUMNS)
+    pairs = neighbours.candidate_pairs(queries, points, ["key"], ["key"], 1, ["a", "b", "c"], "label")
+    # All pairs would be 54,000.
+    assert pairs.count() == 900
+    nearest = neighbours.nearest_points(queries.select(F.col("key").alias("asked"), "a", "b", "c"), points,
+                                        ["asked"], ["key"], ["a", "b", "c"])
+    assert {r.asked: r.key for r in nearest.collect()} == {
+        f"Q{i:03}": f"P{min(59, round(i * 0.06 + 0.01)):02}" for i in range(900)}
