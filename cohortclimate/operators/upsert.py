@@ -4,7 +4,9 @@ The winner per (station, date, observation) is the row with the latest
 ``received_at``; ties go to the greatest value, then qflag, mflag, sflag and
 obstime, nulls lowest. The choice is a max over a struct, an associative and
 commutative reduction, so merging batches in any order or merging one twice
-gives the same table, and partial aggregation combines rows map-side.
+gives the same table. Few readings are delivered twice, so combining rows before
+the shuffle would sort every input split, and spill it, for little. Rows are dealt
+out by key first and sorted once, in their share.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ TABLE_COLUMNS = ("station", "date", "observation", "value", "mflag", "qflag", "s
 
 def _latest(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in PREFERENCE])).alias("_best")
-    return (rows.groupBy(*KEY).agg(best)
+    return (rows.repartition(*KEY).groupBy(*KEY).agg(best)
             .select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in PREFERENCE])
             .select(*TABLE_COLUMNS))
 

@@ -37,3 +37,10 @@ def test_batches_in_any_order_and_repeated_give_same_table(spark):
         for batch in order:
             table = merge_batch(table, spark.createDataFrame(batch, SCHEMA))
         assert _rows(table) == full
+
+
+def test_readings_are_sorted_only_in_their_share(spark, capsys):
+    """Input splits are dealt out as they are, so a large one never spills to be sorted first."""
+    latest_per_key(spark.createDataFrame(ROWS, SCHEMA)).explain()
+    after, before = capsys.readouterr().out.split("Exchange", 1)
+    assert "Sort" in after and "Sort" not in before
