@@ -51,4 +51,4 @@ def latest_observations(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def quarantined_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
     """Deliveries whose date is not a calendar day written as yyyyMMdd, unchanged."""
-    return read_appended(spark, table_dir, _STORED_SCHEMA).where(~is_compact_date(F.col("date")))
+    return read_appended(spark, table_dir, _STORED_SCHEMA).where(~is_compact_date(F.col("date"))).select(*_COLUMNS)
