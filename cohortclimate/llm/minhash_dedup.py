@@ -126,9 +126,11 @@ def _links(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, percent: in
     crowded = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
     met = written(salted_join(members, crowded, ["bucket"]))
     full = written(join_keyed(
-        docs.select(*document_key(doc_id, text), _word_hashes(text).alias("words")),
+        # Texts take less room on their way than the hashes of their words.
+        docs.select(*document_key(doc_id, text), F.col(text).alias("_text")),
         sets.join(met.select("node").distinct(), "node", "left_semi").select("node", "minima", "place.*"),
-        "inner").dropDuplicates(["node"]).select("node", "minima", _shingle_bytes("words").alias("shingles")))
+        "inner").dropDuplicates(["node"])
+        .select("node", "minima", _shingle_bytes(_word_hashes("_text")).alias("shingles")))
 
     with_leader = written(_linked_to_leader(met, full, percent))
     groups = connected_components(with_leader)
@@ -142,13 +144,25 @@ def _linked_to_leader(met: DataFrame, full: DataFrame, percent: int) -> DataFram
         return pd.Series([_alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
                           for x, y in zip(a, b)], dtype=bool)
 
-    pairs = met.where("node <> leader").select("node", "leader").distinct()
-    leaders = (full.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
-               .join(pairs.select("leader").distinct(), "leader", "left_semi"))
-    both = salted_join(pairs.join(full.select("node", "shingles"), "node"), leaders, ["leader"])
+    pairs, leaders = _dealt_pairs(met)
+    leading = leaders.join(full.select(F.col("node").alias("leader"), F.col("shingles").alias("leading")), "leader")
+    both = pairs.join(full.select("node", "shingles"), "node").join(
+        leading.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))), ["leader", "part"])
     return both.where(alike("shingles", "leading")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
 
+def _dealt_pairs(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every set with each of its first sets, as (node, leader, part), and (leader, parts).
+
+    A first set has one part per ``BLOCK`` sets of its largest bucket. It is sent out
+    once per part, so most are sent once and none brings all its pairs to one task.
+    """
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    pairs = met.where("node <> leader").groupBy("node", "leader").agg(F.max(parts).alias("parts"))
+    return (pairs.select("node", "leader", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")),
+            pairs.groupBy("leader").agg(F.max("parts").alias("parts")))
+
+
 def _linked_in_blocks(met: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links between sets of a bucket that are not connected through first sets."""
     others = written(met.where("node <> leader").select("bucket", "node")

@@ -49,3 +49,22 @@ def test_chains_are_found_across_blocks(spark, monkeypatch):
     result = components(frame(spark, rows))
     assert result == expected(rows)
     assert {c for i, _, c in result if i < 12} == {0}
+
+
+def test_first_sets_are_repeated_only_for_large_buckets(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 4)
+    small, large = [(1, 100, k, 3) for k in (100, 101, 102)], [(2, 200, k, 10) for k in range(200, 210)]
+    met = spark.createDataFrame(small + large, "bucket long, leader long, node long, n long")
+    pairs, leaders = minhash_dedup._dealt_pairs(met)
+    parts = {r.leader: r.parts for r in leaders.collect()}
+    assert parts == {100: 1, 200: 3}
+    found = pairs.collect()
+    assert sorted((r.leader, r.node) for r in found) == [(lead, k) for _, lead, k, _ in small + large if k != lead]
+    assert all(0 <= r.part < parts[r.leader] for r in found)
+
+
+def test_many_near_copies_of_one_text(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 3)
+    words = [f"w{k}" for k in range(150)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(20)] + [(30, "another text with other words")]
+    assert components(frame(spark, rows)) == expected(rows)
