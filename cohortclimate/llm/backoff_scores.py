@@ -6,6 +6,8 @@ by what the *other* documents contain. Where no other document has the pair, the
 scores ``BACKOFF`` times its share of all words.
 
 Every pair of every document is shuffled once, to the place where its count is summed.
+It travels as three numbers that compress well: one for its document, and small ones for
+frequent words.
 That place is chosen so that the counts of its words are at hand there too: words
 with a share of at least 1 in ``COMMON`` are known everywhere (there cannot be more than
 ``COMMON`` of them), and pairs with a rarer word go to the place of that word, where all
@@ -20,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortclimate.llm.keys import KEY, document_key, join_keyed
+from cohortclimate.llm.keys import KEY, document_key
 from cohortclimate.llm.storage import written
 from cohortclimate.llm.text import normalised_words
 
@@ -28,6 +30,8 @@ BACKOFF = 0.4
 COMMON = 500_000
 # Numbers of common words start at 1 and stay below this; 0 stands for the start of a text.
 _IDS = 1 << 20
+# One number for a document's key, which is two columns.
+_DOCUMENT = "_document"
 
 
 def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
@@ -39,43 +43,49 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     if not 0 < common < _IDS:
         raise ValueError(f"common must lie between 1 and {_IDS - 1}")
-    words = docs.select(*document_key(doc_id, text), F.transform(
-        normalised_words(F.col(text)), lambda w: F.xxhash64(w)).alias("words"))
+    number = F.xxhash64(*document_key(doc_id, text)).alias(_DOCUMENT)
+    words = docs.select(number, F.transform(normalised_words(F.col(text)), lambda w: F.xxhash64(w)).alias("words"))
     counts = written(words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 1
-    known = written(counts.where(F.col("n") * common >= total).coalesce(1).select(
-        "word", (F.monotonically_increasing_id() + 1).alias("id"), F.log("n").alias("log_n")))
+    known = written(_numbered(counts.where(F.col("n") * common >= total)))
 
     sums = written(_scored_pairs(_placed_pairs(words, known), known, math.log(BACKOFF / total))
-                   .groupBy(*KEY, "pending")
+                   .groupBy(_DOCUMENT, "pending")
                    .agg(F.sum("own").alias("n_words"), F.sum("seen").alias("n_seen"), F.sum("score").alias("score")))
     late = (sums.where("pending is not null").join(counts, F.col("pending") == F.col("word"))
             .withColumn("score", F.col("score") - F.col("n_seen") * F.log("n")).select(sums.columns))
-    per_document = sums.where("pending is null").unionByName(late).groupBy(*KEY).agg(
+    per_document = sums.where("pending is null").unionByName(late).groupBy(_DOCUMENT).agg(
         *(F.sum(c).alias(c) for c in ("n_words", "n_seen", "score")))
-    every = docs.select(*document_key(doc_id, text)).withColumn("copies", F.count("*").over(Window.partitionBy(*KEY)))
-    return join_keyed(every, per_document).select(
+    every = docs.select(*document_key(doc_id, text), number).withColumn(
+        "copies", F.count("*").over(Window.partitionBy(_DOCUMENT)))
+    return every.join(per_document, _DOCUMENT, "left").select(
         *KEY, *(F.coalesce((F.col(c) / F.col("copies")).cast("long"), F.lit(0)).alias(c) for c in ("n_words", "n_seen")),
         (F.col("score") / F.col("n_words")).alias("score"))
 
 
+def _numbered(counts: DataFrame) -> DataFrame:
+    """(word, id, log_n) of the common words, numbered from the most frequent one on."""
+    return counts.coalesce(1).sortWithinPartitions(F.desc("n")).select(
+        "word", (F.monotonically_increasing_id() + 1).alias("id"), F.log("n").alias("log_n"))
+
+
 def _placed_pairs(words: DataFrame, known: DataFrame) -> DataFrame:
-    """Document key, ``place`` and ``other`` of every word with the word before it.
+    """Document number, ``place`` and ``other`` of every word with the word before it.
 
     Two common words: both numbers in ``place``, null in ``other``. One rare word: that
-    word in ``place``, the number of the common one in ``other``, negative if it comes
+    word in ``place``, the number of the common one in ``other``, plus ``_IDS`` if it comes
     second. Two rare words: the second in ``place``, the first in ``other``.
     """
     followed = F.transform("words", lambda w, i: F.struct(F.get("words", i - 1).alias("before"), w.alias("word")))
     second = F.broadcast(known.select("word", F.col("id").alias("second")))
     first = F.broadcast(known.select(F.col("word").alias("before"), F.col("id").alias("first")))
-    pairs = (words.select(*KEY, F.explode(followed).alias("p")).select(*KEY, "p.*")
+    pairs = (words.select(_DOCUMENT, F.explode(followed).alias("p")).select(_DOCUMENT, "p.*")
              .join(second, "word", "left").join(first, "before", "left")
              .withColumn("first", F.when(F.col("before").isNull(), 0).otherwise(F.col("first"))))
     both = F.col("first") * _IDS + F.col("second")  # null unless both are common
     place = F.coalesce(both, F.when(F.col("second").isNull(), F.col("word")).otherwise(F.col("before")))
-    other = F.when(both.isNull(), F.coalesce(-F.col("second"), F.col("first"), F.col("before")))
-    return pairs.select(*KEY, place.alias("place"), other.alias("other"))
+    other = F.when(both.isNull(), F.coalesce(F.col("second") + _IDS, F.col("first"), F.col("before")))
+    return pairs.select(_DOCUMENT, place.alias("place"), other.alias("other"))
 
 
 def _scored_pairs(placed: DataFrame, known: DataFrame, log_share: float) -> DataFrame:
@@ -83,14 +93,14 @@ def _scored_pairs(placed: DataFrame, known: DataFrame, log_share: float) -> Data
 
     ``pending`` holds the first word where the score still lacks the logarithm of its count.
     """
-    own = placed.repartition("place").groupBy("place", "other", *KEY).agg(F.count("*").alias("own"))
+    own = placed.repartition("place").groupBy("place", "other", _DOCUMENT).agg(F.count("*").alias("own"))
     other = F.col("other")
-    comes_first = other.isNotNull() & (other > -_IDS) & (other < 0)  # the rare word does
+    comes_first = other.isNotNull() & other.between(_IDS, 2 * _IDS - 1)  # the rare word does
     at_place = F.sum(F.when(comes_first, 0).otherwise(F.col("own"))).over(Window.partitionBy("place"))
     judged = own.withColumns({
         "others": F.sum("own").over(Window.partitionBy("place", "other")) - F.col("own"), "at_place": at_place,
         "first": F.when(other.isNull(), F.shiftright("place", 20)).when(other.between(0, _IDS - 1), other),
-        "second": F.when(other.isNull(), F.col("place").bitwiseAND(F.lit(_IDS - 1))).when(comes_first, -other)})
+        "second": F.when(other.isNull(), F.col("place").bitwiseAND(F.lit(_IDS - 1))).when(comes_first, other - _IDS)})
 
     def logs(of: str) -> DataFrame:
         return F.broadcast(known.select(F.col("id").alias(of), F.col("log_n").alias(f"log_{of}")))
@@ -101,5 +111,5 @@ def _scored_pairs(placed: DataFrame, known: DataFrame, log_share: float) -> Data
     log_first: Column = F.coalesce("log_first", F.when(comes_first, rare), F.lit(0.0))
     score = F.when(seen, F.log("others") - log_first).otherwise(F.coalesce("log_second", rare) + log_share)
     return (judged.join(logs("first"), "first", "left").join(logs("second"), "second", "left")
-            .select(*KEY, "own", F.when(seen, F.col("own")).otherwise(0).alias("seen"),
+            .select(_DOCUMENT, "own", F.when(seen, F.col("own")).otherwise(0).alias("seen"),
                     (F.col("own") * score).alias("score"), F.when(pending, other).alias("pending")))

@@ -226,6 +226,18 @@ def test_repeated_rows_are_scored_singly(spark):
     assert backoff_scores.backoff_scores(docs.limit(0)).count() == 0
 
 
+def test_word_pairs_travel_as_three_numbers(spark):
+    counts = spark.createDataFrame([(7, 2), (8, 90), (9, 30)], "word long, n long").repartition(3)
+    known = backoff_scores._numbered(counts)
+    assert {r.word: r.id for r in known.collect()} == {8: 1, 9: 2, 7: 3}
+    words = spark.createDataFrame([(5, [8, 9, 50, 7, 60, 61])], "_document long, words array<long>")
+    placed = backoff_scores._placed_pairs(words, known)
+    assert [kind for _, kind in placed.dtypes] == ["bigint"] * 3
+    ids = backoff_scores._IDS
+    assert {(r.place, r.other) for r in placed.collect()} == {
+        (1, None), (ids + 2, None), (50, 2), (50, ids + 3), (60, 3), (61, 60)}
+
+
 def test_repeated_strings_equal_brute_force(spark):
     seen, expected = set(), {}
     for i, text in enumerate(texts()):
