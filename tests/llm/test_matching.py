@@ -3,12 +3,16 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from cohortclimate.llm import (backoff_scores, decontamination, license_scan, line_dedup, ngram_join,
                                suffix_dedup)
 from cohortclimate.llm.components import connected_components
+from cohortclimate.llm.sieve import sieved
+from cohortclimate.session import work_root
 from tests.llm.corpus import documents, frame, texts, words
 
 
@@ -100,6 +104,33 @@ def test_long_lines_of_few_words_go_when_repeated(spark):
     assert (first, second) == (lines, again[6:])
 
 
+def test_lines_within_one_edit_share_an_end():
+    rng = random.Random(5)
+    for n in [*range(2, 40), 63, 64, 65, 200]:
+        line = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        edited = [line[:k] + change + line[k + 1:] for k in range(n) for change in ([], ["new"], ["new", line[k]])]
+        others = [" ".join(e) for e in edited if len(e) > 1]
+        first, *rest = line_dedup._end_keys(pa.array([", ".join(line).upper(), *others])).to_pylist()
+        assert all(set(first) & set(keys) for keys in rest)
+    assert line_dedup._end_keys(pa.array([None, "", "one", "..."])).to_pylist() == [[]] * 4
+
+
+def test_different_lines_are_not_stored_with_their_text(spark):
+    rng = random.Random(6)
+    rows = [(i, "\n".join(" ".join(f"{rng.getrandbits(40):x}" for _ in range(60)) for _ in range(20))) for i in range(100)]
+    stored = lambda: sum(f.stat().st_size for f in Path(work_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    assert line_dedup.repeated_lines(frame(spark, rows)).count() == 0
+    assert stored() - before < sum(len(text) for _, text in rows) / 4
+
+
+def test_sieve_keeps_every_match_and_drops_most_others(spark):
+    many, few = spark.range(20_000), spark.range(0, 20_000, 40)
+    passed = {r.id for r in sieved(many, few, "id").collect()}
+    assert set(range(0, 20_000, 40)) <= passed and len(passed) < 600
+    assert sieved(many, few.limit(0), "id").count() == 0
+
+
 def test_similar_documents_equal_brute_force(spark):
     sets = [frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) if w else frozenset()
             for w in map(words, texts())]
