@@ -51,7 +51,7 @@ def backoff_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     sums = written(_scored_pairs(_placed_pairs(words, known), known, math.log(BACKOFF / total))
                    .groupBy(_DOCUMENT, "pending")
-                   .agg(F.sum("own").alias("n_words"), F.sum("seen").alias("n_seen"), F.sum("score").alias("score")))
+                   .agg(F.count("*").alias("n_words"), F.count_if("seen").alias("n_seen"), F.sum("score").alias("score")))
     late = (sums.where("pending is not null").join(counts, F.col("pending") == F.col("word"))
             .withColumn("score", F.col("score") - F.col("n_seen") * F.log("n")).select(sums.columns))
     per_document = sums.where("pending is null").unionByName(late).groupBy(_DOCUMENT).agg(
@@ -89,16 +89,20 @@ def _placed_pairs(words: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _scored_pairs(placed: DataFrame, known: DataFrame, log_share: float) -> DataFrame:
-    """Per document and pair its number, how many of them are ``seen``, and their summed ``score``.
+    """Document number and ``score`` of every pair, and whether another document has it (``seen``).
 
     ``pending`` holds the first word where the score still lacks the logarithm of its count.
     """
-    own = placed.repartition("place").groupBy("place", "other", _DOCUMENT).agg(F.count("*").alias("own"))
     other = F.col("other")
     comes_first = other.isNotNull() & other.between(_IDS, 2 * _IDS - 1)  # the rare word does
-    at_place = F.sum(F.when(comes_first, 0).otherwise(F.col("own"))).over(Window.partitionBy("place"))
-    judged = own.withColumns({
-        "others": F.sum("own").over(Window.partitionBy("place", "other")) - F.col("own"), "at_place": at_place,
+    # All three counts follow this one order, so a task holds its pairs once.
+    pair = ["place", "other"]
+    ordered = placed.repartition("place").sortWithinPartitions(*pair, _DOCUMENT)
+    own = F.count("*").over(Window.partitionBy(*pair, _DOCUMENT))
+    counted = ordered.withColumns({
+        "others": F.count("*").over(Window.partitionBy(*pair)) - own,
+        "at_place": F.count_if(~comes_first).over(Window.partitionBy("place"))})
+    judged = counted.withColumns({
         "first": F.when(other.isNull(), F.shiftright("place", 20)).when(other.between(0, _IDS - 1), other),
         "second": F.when(other.isNull(), F.col("place").bitwiseAND(F.lit(_IDS - 1))).when(comes_first, other - _IDS)})
 
@@ -111,5 +115,4 @@ def _scored_pairs(placed: DataFrame, known: DataFrame, log_share: float) -> Data
     log_first: Column = F.coalesce("log_first", F.when(comes_first, rare), F.lit(0.0))
     score = F.when(seen, F.log("others") - log_first).otherwise(F.coalesce("log_second", rare) + log_share)
     return (judged.join(logs("first"), "first", "left").join(logs("second"), "second", "left")
-            .select(_DOCUMENT, "own", F.when(seen, F.col("own")).otherwise(0).alias("seen"),
-                    (F.col("own") * score).alias("score"), F.when(pending, other).alias("pending")))
+            .select(_DOCUMENT, seen.alias("seen"), score.alias("score"), F.when(pending, other).alias("pending")))

@@ -269,6 +269,20 @@ def test_word_pairs_travel_as_three_numbers(spark):
         (1, None), (ids + 2, None), (50, 2), (50, ids + 3), (60, 3), (61, 60)}
 
 
+def test_word_pairs_are_counted_from_one_sort(spark):
+    known = spark.createDataFrame([(8, 1, 0.5)], "word long, id long, log_n double")
+    # Two documents have the common pair 1, 1, one of them twice; one has a rare word twice.
+    pair = backoff_scores._IDS + 1
+    placed = spark.createDataFrame([(5, pair, None), (5, pair, None), (6, pair, None), (6, 50, 1), (6, 50, 1)],
+                                   "_document long, place long, other long")
+    scored = backoff_scores._scored_pairs(placed, known, -1.0)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Sort ["), plan.count("Aggregate(")) == (1, 0)
+    assert sorted((r._document, r.seen, round(r.score, 9)) for r in scored.collect()) == [
+        (5, True, -0.5), (5, True, -0.5), (6, False, round(math.log(2) - 1, 9)), (6, False, round(math.log(2) - 1, 9)),
+        (6, True, round(math.log(2) - 0.5, 9))]
+
+
 def test_repeated_strings_equal_brute_force(spark):
     seen, expected = set(), {}
     for i, text in enumerate(texts()):
