conflicting_revisions: find disagreeing readings first, so that far less is spilled

Symptom: Over 82 million readings the audit spilled 3823 MB to disk and used 1084 CPU seconds.
Evidence: Both stages that group every reading by its full key and value spilled, 1947 MB while reading and 1876 MB after the first shuffle, although few readings disagree.
Fix: A narrow grouping by a hash of the key finds readings whose lowest and highest value differ. A semi join passes only their rows to the full grouping, which still counts exactly. The feed is read twice for this.
Effect: at 1 GB of input CPU 957 -> 623 s, shuffle 5.08 -> 4.59 GB, spill 1.59 -> 0.00 GB, read 0.90 -> 1.26 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 4364 -> 2570 s, shuffle 30.74 -> 27.10 GB, spill 9.70 -> 0.00 GB, read 5.43 -> 7.58 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 872 -> 570 MB; with hot keys, at 1 GB of input CPU 915 -> 641 s, shuffle 5.05 -> 4.63 GB, spill 1.59 -> 0.00 GB, read 0.90 -> 1.25 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -14,6 +14,8 @@ from cohortclimate.schemas import PRCP, TMAX, TMIN
 DAY_SECONDS = 86400
 # Stands for a missing value where a flag should.
 MISSING_CODE = -9999
+# Larger than every reading's value, which is a 32-bit integer.
+ABOVE_INT = 1 << 31
 
 
 def element_overview(readings: DataFrame, units: DataFrame) -> DataFrame:
@@ -68,15 +70,23 @@ def conflicting_revisions(readings: DataFrame) -> DataFrame:
     """Readings delivered more than once with disagreeing values.
 
     Groups by (station, date text, observation); a null counts as one
-    distinct value. Distinct values come from a first grouping that includes
-    the value, so no group gathers its copies in one task.
+    distinct value. Few readings disagree, so these are found first from a hash
+    of the key and the lowest and highest value; only their rows are grouped in
+    full. Distinct values come from a first grouping that includes the value, so
+    no group gathers its copies in one task.
     """
-    per_value = (readings.where(F.col("date").isNotNull())
-                 .groupBy("station", "date", "observation", "value")
+    reading = ["station", "date", "observation"]
+    dated = readings.where(F.col("date").isNotNull()).withColumn("_key", F.xxhash64(*reading))
+    value = F.coalesce(F.col("value").cast("long"), F.lit(ABOVE_INT))
+    # Readings that share a hash by chance may pass; the full grouping drops them.
+    disputed = dated.groupBy("_key").agg(F.min(value).alias("low"), F.max(value).alias("high")).where("low < high")
+    # Hashing the few keys, each once, lets readings pass unsorted however often one is repeated.
+    per_value = (dated.join(disputed.hint("shuffle_hash"), "_key", "left_semi")
+                 .groupBy(*reading, "value")
                  .agg(F.count(F.lit(1)).alias("copies"),
                       F.min("received_at").alias("first_received"),
                       F.max("received_at").alias("last_received")))
-    return (per_value.groupBy("station", "date", "observation")
+    return (per_value.groupBy(*reading)
             .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("distinct_values"),
                  F.min("first_received").alias("first_received"),
                  F.max("last_received").alias("last_received"),

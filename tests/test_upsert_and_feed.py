@@ -1,5 +1,6 @@
 import datetime as dt
 
+from cohortclimate.operators.feed import conflicting_revisions
 from cohortclimate.operators.upsert import latest_per_key, merge_batch
 
 ROWS = [
@@ -44,3 +45,21 @@ def test_readings_are_sorted_only_in_their_share(spark, capsys):
     latest_per_key(spark.createDataFrame(ROWS, SCHEMA)).explain()
     after, before = capsys.readouterr().out.split("Exchange", 1)
     assert "Sort" in after and "Sort" not in before
+
+
+def test_only_disputed_readings_are_grouped_in_full(spark):
+    late = dt.datetime(2016, 5, 1)
+    rows = [*ROWS,
+            # The largest value beside a null, nulls alone, and a missing element; made up for the test.
+            ("S3", "20160105", "PRCP", 2**31 - 1, None, None, "a", None, late),
+            ("S3", "20160105", "PRCP", None, None, None, "a", None, dt.datetime(2016, 1, 6)),
+            ("S4", "20160105", "PRCP", None, None, None, "a", None, late),
+            ("S4", "20160105", "PRCP", None, None, None, "a", None, late),
+            ("S5", "2016x", None, -1, None, None, "a", None, late),
+            ("S5", "2016x", None, -2, None, None, "a", None, late)]
+    found = conflicting_revisions(spark.createDataFrame(rows, SCHEMA))
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {
+        "S1": ("20160101", "TMAX", 4, 4, dt.datetime(2016, 1, 2), dt.datetime(2016, 3, 1), 10, 12),
+        "S3": ("20160105", "PRCP", 2, 2, dt.datetime(2016, 1, 6), late, 2**31 - 1, 2**31 - 1),
+        "S5": ("2016x", None, 2, 2, late, late, -2, -1)}
